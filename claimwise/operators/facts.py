@@ -154,8 +154,13 @@ def fct_denials(denials: DataFrame, keyed_lines: DataFrame, reason_codes: DataFr
     )
 
 
-def fct_payments(payments: DataFrame, keyed_lines: DataFrame, dim_payers: DataFrame) -> DataFrame:
-    """Payment fact: each current payment once per current line of its claim (once with NULLs if none)."""
+def fct_payments(
+    payments: DataFrame, keyed_lines: DataFrame, dim_payers: DataFrame, keep_payer_id: bool = False
+) -> DataFrame:
+    """Payment fact: each current payment once per current line of its claim (once with NULLs if none).
+
+    ``keep_payer_id`` also keeps the payment's own payer id, for per-payer analytics.
+    """
     claim_ctx = keyed_lines.select(
         "claim_id", "claim_line_id", "provider_key", "service_date", "submission_date", "billed_amount"
     )
@@ -164,8 +169,9 @@ def fct_payments(payments: DataFrame, keyed_lines: DataFrame, dim_payers: DataFr
     paid, billed, rate = F.col("paid_amount"), F.col("billed_amount"), F.col("contracted_rate_pct")
     ratio = paid.cast("decimal(20,2)") * F.lit(100) / billed.cast("decimal(20,2)")
     variance = F.when((billed > 0) & (rate > 0), F.round(ratio - rate, 2)).cast(MONEY)
+    extra = ["payer_id"] if keep_payer_id else []
     return j.select(
-        "payment_id", "claim_id", "claim_line_id", "payer_key", "provider_key", "payment_date",
+        "payment_id", "claim_id", "claim_line_id", *extra, "payer_key", "provider_key", "payment_date",
         "paid_amount", "allowed_amount", "adjustment_amount", "patient_responsibility",
         "total_expected_collection", "payment_method", "check_eft_number",
         "service_date", "submission_date", "billed_amount",

@@ -268,3 +268,97 @@ def new_rows_since_mark(spark, location, mark=None, table: str = "claims"):
     if table == "claims":
         out = out.select("claim_id", "claim_line_id", "claim_status", "billed_amount", "_loaded_at")
     return out
+
+
+# -------------------------------------------------------------- analytics
+def claim_status_history(spark, location):
+    from claimwise.operators.analytics import claim_status_history as run
+
+    return run(_wh(spark, location).stg_claims)
+
+
+def duplicate_payment_detection(spark, location):
+    from claimwise.operators.analytics import duplicate_payment_detection as run
+
+    return run(_wh(spark, location).payments)
+
+
+def coverage_gap_claims(spark, location):
+    from claimwise.operators.analytics import coverage_gap_claims as run
+
+    wh = _wh(spark, location)
+    return run(wh.claim_lines, wh.dim_patients)
+
+
+def payer_mismatch_claims(spark, location):
+    from claimwise.operators.analytics import payer_mismatch_claims as run
+
+    wh = _wh(spark, location)
+    return run(wh.claim_lines, wh.dim_patients)
+
+
+def contract_rate_at_payment(spark, location):
+    from claimwise.operators.analytics import contract_rate_at_payment as run
+
+    wh = _wh(spark, location)
+    return run(wh.payments, wh.claim_lines, wh.payer_contracts)
+
+
+def late_arrival_profile(spark, location, late_days: int = 7):
+    from claimwise.operators.analytics import late_arrival_profile as run
+
+    return run(_wh(spark, location).raw, late_days)
+
+
+def payer_billing_rollup(spark, location):
+    from claimwise.operators.analytics import payer_billing_rollup as run
+
+    wh = _wh(spark, location)
+    return run(wh.fct_claims, wh.dim_payers)
+
+
+def top_denial_reasons_per_payer(spark, location, top_n: int = 5):
+    from claimwise.operators.analytics import top_denial_reasons_per_payer as run
+
+    wh = _wh(spark, location)
+    return run(wh.denials, wh.claim_lines, top_n)
+
+
+def billed_amount_outliers(spark, location):
+    from claimwise.operators.analytics import billed_amount_outliers as run
+
+    return run(_wh(spark, location).claim_lines)
+
+
+def ar_rollforward_monthly(spark, location):
+    from claimwise.operators.analytics import ar_rollforward_monthly as run
+
+    wh = _wh(spark, location)
+    return run(wh.claim_lines, wh.payments)
+
+
+# ----------------------------------------------------------- approximate
+def approx_distinct_patients_by_payer_month(spark, location):
+    from claimwise.operators.approx import approx_distinct_patients_by_payer_month as run
+
+    return run(_wh(spark, location).claim_lines)
+
+
+def approx_billed_quantiles_by_procedure(spark, location):
+    from claimwise.operators.approx import approx_billed_quantiles_by_procedure as run
+
+    return run(_wh(spark, location).claim_lines)
+
+
+def approx_days_to_payment_quantiles(spark, location):
+    from claimwise.operators.approx import approx_days_to_payment_quantiles as run
+    from claimwise.operators.facts import fct_payments as build
+
+    wh = _wh(spark, location)
+    return run(build(wh.payments, wh.keyed_lines, wh.dim_payers, keep_payer_id=True))
+
+
+def approx_top_denial_codes(spark, location):
+    from claimwise.operators.approx import approx_top_denial_codes as run
+
+    return run(_wh(spark, location).denials)
