@@ -130,8 +130,13 @@ def fct_claims(
     )
 
 
-def fct_denials(denials: DataFrame, keyed_lines: DataFrame, reason_codes: DataFrame) -> DataFrame:
-    """Denial fact: each current denial once per current line of its claim (once with NULLs if none)."""
+def fct_denials(
+    denials: DataFrame, keyed_lines: DataFrame, reason_codes: DataFrame, keep_loaded_at: bool = False
+) -> DataFrame:
+    """Denial fact: each current denial once per current line of its claim (once with NULLs if none).
+
+    ``keep_loaded_at`` also keeps the denial's load time, which an incrementally merged table needs.
+    """
     claim_ctx = keyed_lines.select(
         "claim_id", "claim_line_id", "patient_key", "provider_key", "payer_key", "procedure_key",
         "service_date", "submission_date", "billed_amount",
@@ -151,15 +156,21 @@ def fct_denials(denials: DataFrame, keyed_lines: DataFrame, reason_codes: DataFr
         days_between("denial_date", "appeal_date").alias("days_denial_to_appeal"),
         days_between("appeal_date", "appeal_resolution_date").alias("days_appeal_to_resolution"),
         tier("denied_amount", DENIAL_IMPACT_TIERS, "low").alias("denial_impact_tier"),
+        *(["_loaded_at"] if keep_loaded_at else []),
     )
 
 
 def fct_payments(
-    payments: DataFrame, keyed_lines: DataFrame, dim_payers: DataFrame, keep_payer_id: bool = False
+    payments: DataFrame,
+    keyed_lines: DataFrame,
+    dim_payers: DataFrame,
+    keep_payer_id: bool = False,
+    keep_loaded_at: bool = False,
 ) -> DataFrame:
     """Payment fact: each current payment once per current line of its claim (once with NULLs if none).
 
-    ``keep_payer_id`` also keeps the payment's own payer id, for per-payer analytics.
+    ``keep_payer_id`` also keeps the payment's own payer id, for per-payer analytics;
+    ``keep_loaded_at`` keeps its load time for incremental merging.
     """
     claim_ctx = keyed_lines.select(
         "claim_id", "claim_line_id", "provider_key", "service_date", "submission_date", "billed_amount"
@@ -183,6 +194,7 @@ def fct_payments(
         .when(paid > 0, F.lit("partial_payment"))
         .otherwise(F.lit("zero_payment"))
         .alias("payment_classification"),
+        *(["_loaded_at"] if keep_loaded_at else []),
     )
 
 

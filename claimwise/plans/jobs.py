@@ -362,3 +362,65 @@ def approx_top_denial_codes(spark, location):
     from claimwise.operators.approx import approx_top_denial_codes as run
 
     return run(_wh(spark, location).denials)
+
+
+# ------------------------------------------------------------ incremental
+def fct_claims_incremental_merge(spark, location, cutoffs=None, as_of: dt.date = DEFAULT_AS_OF):
+    """Claim-line fact after one merge run per cutoff (default: up to the split time, then all rows)."""
+    from claimwise.plans import runs
+
+    out = runs.incremental_fact_merge(spark, location, "fct_claims", cutoffs or (runs.DEFAULT_SPLIT, None), as_of)
+    return out.select("claim_id", "claim_line_id", "claim_status", "billed_amount", "paid_amount", "denied_amount",
+                      "payment_count", "denial_count", "outstanding_balance", "days_to_first_payment", "_loaded_at")
+
+
+def fct_payments_incremental_merge(spark, location, cutoffs=None):
+    """Payment fact after one merge run per cutoff (default: up to the split time, then all rows)."""
+    from claimwise.plans import runs
+
+    out = runs.incremental_fact_merge(spark, location, "fct_payments", cutoffs or (runs.DEFAULT_SPLIT, None))
+    return out.select("payment_id", "claim_id", "claim_line_id", "paid_amount", "billed_amount",
+                      "reimbursement_rate_pct", "payment_classification", "_loaded_at")
+
+
+def fct_denials_incremental_merge(spark, location, cutoffs=None):
+    """Denial fact after one merge run per cutoff (default: up to the split time, then all rows)."""
+    from claimwise.plans import runs
+
+    out = runs.incremental_fact_merge(spark, location, "fct_denials", cutoffs or (runs.DEFAULT_SPLIT, None))
+    return out.select("denial_id", "claim_id", "claim_line_id", "appeal_status", "is_appealed",
+                      "is_appeal_overturned", "denied_amount", "denial_category", "_loaded_at")
+
+
+def incremental_vs_full_drift(spark, location, mark=None, as_of: dt.date = DEFAULT_AS_OF):
+    from claimwise.plans import runs
+
+    return runs.incremental_vs_full_drift(spark, location, mark or runs.DEFAULT_SPLIT, as_of)
+
+
+def warehouse_full_build(spark, location, as_of: dt.date = DEFAULT_AS_OF, aging_edges=DEFAULT_AGING_EDGES,
+                         run_ts: dt.datetime | None = None, root: str | None = None):
+    """Rebuild and publish staging views, dimensions, facts, aging and marts; one row per table."""
+    from claimwise.plans import runs
+
+    _, counts = runs.full_build(spark, location, root, as_of, aging_edges, run_ts)
+    return counts
+
+
+def warehouse_incremental_run(spark, location, as_of: dt.date = DEFAULT_AS_OF, aging_edges=DEFAULT_AGING_EDGES,
+                              run_ts: dt.datetime | None = None, root: str | None = None, prior_load=None):
+    """Scheduled run over the store at ``root``.
+
+    Without a ``root`` a new store is first built from the rows loaded up to
+    ``prior_load`` (default: the split time), so the run has earlier tables
+    to merge into.
+    """
+    from claimwise.plans import runs
+    from claimwise.plans.storage import TableStore
+
+    if root is None:
+        store, _ = runs.full_build(spark, location, None, as_of, aging_edges, run_ts,
+                                   loaded_until=prior_load or runs.DEFAULT_SPLIT)
+    else:
+        store = TableStore(spark, root)
+    return runs.incremental_run(spark, location, store, as_of, aging_edges, run_ts)
