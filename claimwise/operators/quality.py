@@ -338,3 +338,15 @@ def run_rules(tables: Mapping[str, DataFrame], rules: Sequence[Rule], extra: Map
         "table_name", "rule", F.col("failures").cast("bigint").alias("failures"),
         F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")).alias("status"),
     )
+
+
+class QualityFailure(AssertionError):
+    """Raised when a quality run has failing rules."""
+
+
+def assert_passed(results: DataFrame) -> None:
+    """Raise :class:`QualityFailure` naming the failing rules of a :func:`run_rules` result."""
+    failing = results.where(F.col("status") == "fail").select("table_name", "rule", "failures").collect()
+    if failing:
+        listed = "; ".join(f"{r.table_name}.{r.rule}={r.failures}" for r in failing)
+        raise QualityFailure(f"{len(failing)} quality rule(s) failed: {listed}")

@@ -67,3 +67,15 @@ def as_timestamp(value) -> dt.datetime | None:
     if isinstance(value, dt.date):
         return dt.datetime.combine(value, dt.time())
     return dt.datetime.fromisoformat(str(value))
+
+
+def evolve_and_merge(target: DataFrame, batch: DataFrame, keys: Sequence[str], order_col: str = "_loaded_at") -> DataFrame:
+    """Upsert a batch whose columns changed: the result has exactly the batch's columns and types.
+
+    The batch is first reduced to its latest version per key; target rows
+    with a key in the batch are replaced, the others keep their values cast to
+    the new types, with NULL in columns they did not have.
+    """
+    from claimwise.operators.versions import latest_versions
+
+    return merge_upsert(target, latest_versions(batch, keys, order_col), keys)

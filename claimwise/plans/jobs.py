@@ -424,3 +424,84 @@ def warehouse_incremental_run(spark, location, as_of: dt.date = DEFAULT_AS_OF, a
     else:
         store = TableStore(spark, root)
     return runs.incremental_run(spark, location, store, as_of, aging_edges, run_ts)
+
+
+# --------------------------------------------------------- publish + check
+def quality_test_run(spark, location, as_of: dt.date = DEFAULT_AS_OF, root: str | None = None):
+    """Evaluate the full rule set over every layer; the results table is written and returned.
+
+    Use :func:`claimwise.operators.quality.assert_passed` to fail a pipeline when any rule fails.
+    """
+    from claimwise.plans.storage import TableStore, fresh_root
+
+    wh = _wh(spark, location, as_of)
+    tables = {
+        **wh.raw,
+        **{f"stg_{n}" if n != "procedure_codes" else "stg_procedures": df for n, df in wh.staged().items()},
+        "dim_providers": wh.dim_providers, "dim_payers": wh.dim_payers,
+        "dim_patients": wh.dim_patients, "dim_procedures": wh.dim_procedures,
+        "fct_claims": wh.fct_claims, "fct_denials": wh.fct_denials, "fct_payments": wh.fct_payments,
+        "fct_aging": wh.fct_aging, "mart_denial_summary": wh.mart_denial_summary,
+        "mart_payer_performance": wh.mart_payer_performance, "mart_revenue_kpis": wh.mart_revenue_kpis,
+    }
+    extra = {
+        "check_overpayment": quality.check_overpayment(wh.fct_claims),
+        "check_service_before_submission": quality.check_service_before_submission(wh.fct_claims),
+        "check_denial_after_submission": quality.check_denial_after_submission(wh.fct_denials),
+        "check_denied_have_denials": quality.check_denied_have_denials(wh.fct_claims, wh.fct_denials),
+        "check_aging_only_open": quality.check_aging_only_open(wh.fct_aging, wh.fct_claims),
+    }
+    results = quality.run_rules(quality.with_rule_keys(tables), quality.default_rules(), extra)
+    store = TableStore(spark, root or fresh_root(spark, "quality"))
+    return store.publish(results, "quality_results")
+
+
+def lookup_seed_load(spark, location, root: str | None = None, fmt: str = "parquet"):
+    """Typed load of the two reference lookups, published as reference tables; one summary row each."""
+    from claimwise.plans.storage import TableStore, fresh_root, new_run_id
+
+    store = TableStore(spark, root or fresh_root(spark, "reference"))
+    run_id = new_run_id()
+    seeds = {}
+    for name in ("denial_reason_codes", "payer_contracts"):
+        df = raw_sources.load_seed(spark, name, location, fmt=fmt)
+        try:
+            store.write(df, name, run_id)
+        except Exception as e:
+            raise raw_sources.ContractError(f"table {name}: load failed: {e}") from e
+        seeds[name] = spark.read.parquet(store.version_path(name, run_id))
+    store.commit(run_id, list(seeds))
+    return raw_sources.seed_summary(seeds)
+
+
+def dashboard_refresh(spark, location, as_of: dt.date = DEFAULT_AS_OF, root: str | None = None):
+    """Rebuild the dashboard's report tables and headline figures and publish them together.
+
+    Returns one row per published report with its row count.
+    """
+    from claimwise.plans.storage import TableStore, fresh_root, new_run_id
+
+    wh = _wh(spark, location, as_of)
+    store = TableStore(spark, root or fresh_root(spark, "dashboard"))
+    run_id = new_run_id()
+    built = {}
+
+    def put(name, df):
+        store.write(df, name, run_id)
+        built[name] = spark.read.parquet(store.version_path(name, run_id))
+        return built[name]
+
+    trend = put("revenue_trend", reports.revenue_trend(wh.mart_revenue_kpis))
+    card = put("payer_scorecard", reports.payer_scorecard(wh.mart_payer_performance))
+    put("denials_by_category_month", reports.denials_by_category_month(wh.mart_denial_summary))
+    aging = put("aging_distribution", reports.aging_distribution(wh.fct_aging))
+    board = put("provider_leaderboard", reports.provider_leaderboard(wh.mart_revenue_kpis))
+    put("headline_kpis", reports.headline_kpis(trend, aging))
+    put("filter_options", reports.filter_options(board, card))
+    store.commit(run_id, list(built))
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("report_name"), "row_count")
+             for n, df in built.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
