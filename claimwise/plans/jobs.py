@@ -505,3 +505,52 @@ def dashboard_refresh(spark, location, as_of: dt.date = DEFAULT_AS_OF, root: str
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ------------------------------------------------------ network and models
+def provider_shared_patient_components(spark, location):
+    from claimwise.operators.network import provider_shared_patient_components as run
+
+    return run(_wh(spark, location).claim_lines)
+
+
+def denial_risk_classifier(spark, location, train_end: dt.date | None = None, root: str | None = None):
+    """Train the denial-risk model on earlier claims, save it and its feature table, score later claims."""
+    from claimwise.operators import modeling
+    from claimwise.plans.storage import TableStore, fresh_root
+
+    wh = _wh(spark, location)
+    store = TableStore(spark, root or fresh_root(spark, "denial_risk"))
+    feats = store.publish(modeling.claim_features(wh.claim_lines, wh.dim_providers, wh.dim_procedures), "claim_features")
+    model, scored = modeling.denial_risk_model(feats, wh.denials.select("claim_id"), train_end or modeling.DEFAULT_TRAIN_END)
+    modeling.save_model(model, f"{store.root}/model")
+    return scored
+
+
+def payment_delay_regression(spark, location, train_end: dt.date | None = None, root: str | None = None):
+    """Train the payment-delay model on earlier paid claims, save it, predict days for later ones."""
+    from claimwise.operators import modeling
+    from claimwise.plans.storage import TableStore, fresh_root
+
+    wh = _wh(spark, location)
+    store = TableStore(spark, root or fresh_root(spark, "payment_delay"))
+    feats = store.publish(modeling.claim_features(wh.claim_lines, wh.dim_providers, wh.dim_procedures), "claim_features")
+    first = wh.payments.where(F.col("claim_id").isNotNull()).groupBy("claim_id").agg(
+        F.min("payment_date").alias("first_payment_date"))
+    model, pred = modeling.payment_delay_model(feats, first, train_end or modeling.DEFAULT_TRAIN_END)
+    modeling.save_model(model, f"{store.root}/model")
+    return pred
+
+
+def monthly_collections_forecast(spark, location, horizon: int = 3):
+    from claimwise.operators.modeling import monthly_collections_forecast as run
+
+    wh = _wh(spark, location)
+    return run(wh.payments, wh.claim_lines, horizon)
+
+
+def provider_billing_anomaly_scores(spark, location):
+    from claimwise.operators.modeling import provider_billing_anomaly_scores as run
+
+    wh = _wh(spark, location)
+    return run(wh.claim_lines, wh.dim_providers, wh.dim_procedures)
