@@ -8,12 +8,21 @@ from pyspark.sql import functions as F
 from claimwise.config import BROADCAST_ROW_LIMIT
 
 
+_checked: dict[tuple, bool] = {}
+
+
 def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows of the (small) lookup.  A
+    The check counts at most ``max_rows + 1`` rows of the (small) lookup.  A
     larger side is returned unchanged, so Spark falls back to a shuffled join
-    (and adaptive execution may still broadcast it if its runtime size is small).
+    (and adaptive execution may still broadcast it if its runtime size is
+    small).  The outcome is remembered per plan and set of input files, so a
+    lookup is counted once per process until its files change.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    small = _checked.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _checked[key] = small
+    return F.broadcast(df) if small else df

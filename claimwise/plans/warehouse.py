@@ -16,9 +16,28 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwise.config import DEFAULT_AGING_EDGES, DEFAULT_AS_OF, validate_aging_edges
+from claimwise.config import DEFAULT_AGING_EDGES, DEFAULT_AS_OF, RAW_TABLES, SEED_TABLES, validate_aging_edges
 from claimwise.operators import dimensions, facts, marts, staging
-from claimwise.sources.raw import load_raw_tables, load_seed
+from claimwise.sources.raw import load_seed, read_source
+
+
+class LazyTables(Mapping):
+    """Tables read on first use, so a job only lists and opens the feeds it needs."""
+
+    def __init__(self, loaders):
+        self._loaders = dict(loaders)
+        self._loaded: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._loaded:
+            self._loaded[name] = self._loaders[name]()
+        return self._loaded[name]
+
+    def __iter__(self):
+        return iter(self._loaders)
+
+    def __len__(self) -> int:
+        return len(self._loaders)
 
 
 class Warehouse:
@@ -38,8 +57,8 @@ class Warehouse:
         seeds: Mapping[str, DataFrame] | None = None,
     ):
         self.spark = spark
-        self.raw = dict(tables)
-        self.seeds = dict(seeds or {})
+        self.raw = tables if isinstance(tables, LazyTables) else dict(tables)
+        self.seeds = seeds if isinstance(seeds, LazyTables) else dict(seeds or {})
         self.as_of = as_of
         self.aging_edges = validate_aging_edges(aging_edges)
 
@@ -58,13 +77,12 @@ class Warehouse:
         ``loaded_until`` keeps only rows with ``_loaded_at <= loaded_until``,
         i.e. the feeds as a run at that time would have seen them.
         """
-        tables = load_raw_tables(spark, location, prefix)
-        if loaded_until is not None:
-            tables = {n: df.where(F.col("_loaded_at") <= F.lit(loaded_until)) for n, df in tables.items()}
-        seeds = {
-            "denial_reason_codes": load_seed(spark, "denial_reason_codes", location, prefix),
-            "payer_contracts": load_seed(spark, "payer_contracts", location, prefix),
-        }
+        def feed(name):
+            df = read_source(spark, name, location, prefix)
+            return df if loaded_until is None else df.where(F.col("_loaded_at") <= F.lit(loaded_until))
+
+        tables = LazyTables({n: (lambda n=n: feed(n)) for n in RAW_TABLES})
+        seeds = LazyTables({n: (lambda n=n: load_seed(spark, n, location, prefix)) for n in SEED_TABLES})
         return cls(spark, tables, as_of, aging_edges, seeds)
 
     # staging
