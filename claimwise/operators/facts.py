@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from claimwise.config import DEFAULT_AGING_EDGES, DEFAULT_AS_OF, validate_aging_edges
 from claimwise.functions.aging import aging_bucket_label, aging_bucket_sort
 from claimwise.functions.columns import MONEY, date_lit, days_between, flag, pct, surrogate_key, tier
-from claimwise.operators.joins import broadcast_if_bounded
+from claimwise.operators.joins import broadcast_if_bounded, lookup_join
 from claimwise.operators.versions import latest_versions
 
 DENIAL_IMPACT_TIERS = ((10000, "critical"), (5000, "high"), (1000, "medium"))
@@ -75,27 +75,43 @@ def attach_dimension_keys(
     dim_providers: DataFrame,
     dim_payers: DataFrame,
     dim_procedures: DataFrame,
+    hot_providers: list | None = None,
 ) -> DataFrame:
-    """Add patient, provider, payer and procedure keys by exact id; unmatched ids give NULL keys."""
+    """Add patient, provider, payer and procedure keys by exact id; unmatched ids give NULL keys.
+
+    Each lookup is broadcast when a row count proves it small.  Otherwise it
+    is a shuffled join; for the provider lookup, ids in ``hot_providers``
+    (a few organisations carry a large share of all lines) are salted so
+    their lines spread over many tasks.
+    """
     out = lines
-    for dim, id_col, key_col in (
-        (dim_payers, "payer_id", "payer_key"),
-        (dim_procedures, "procedure_code", "procedure_key"),
-        (dim_patients, "patient_id", "patient_key"),
-        (dim_providers, "provider_id", "provider_key"),
+    for dim, id_col, key_col, hot in (
+        (dim_payers, "payer_id", "payer_key", None),
+        (dim_procedures, "procedure_code", "procedure_key", None),
+        (dim_patients, "patient_id", "patient_key", None),
+        (dim_providers, "provider_id", "provider_key", hot_providers),
     ):
-        out = out.join(broadcast_if_bounded(_key_lookup(dim, id_col, key_col)), id_col, "left")
+        out = lookup_join(out, _key_lookup(dim, id_col, key_col), id_col, hot, ["claim_id", "claim_line_id"])
     return out
 
 
 def fct_claims(
-    keyed_lines: DataFrame,
+    lines: DataFrame,
     payment_rollup: DataFrame,
     denial_rollup: DataFrame,
     as_of: dt.date = DEFAULT_AS_OF,
+    add_keys=None,
 ) -> DataFrame:
-    """Claim-line fact: every line carries its whole claim's payment and denial totals."""
-    j = keyed_lines.join(payment_rollup, "claim_id", "left").join(denial_rollup, "claim_id", "left")
+    """Claim-line fact: every line carries its whole claim's payment and denial totals.
+
+    The rollups join first, while the lines are still partitioned by
+    ``claim_id`` (no shuffle of the lines); ``add_keys`` then attaches the
+    dimension keys (pass lines that already carry keys and no ``add_keys`` to
+    skip that step).
+    """
+    j = lines.join(payment_rollup, "claim_id", "left").join(denial_rollup, "claim_id", "left")
+    if add_keys is not None:
+        j = add_keys(j)
     zero = F.lit(0).cast(MONEY)
     paid = F.coalesce("total_paid_amount", zero)
     allowed = F.coalesce("total_allowed_amount", zero)

@@ -26,3 +26,57 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) ->
         small = df.limit(max_rows + 1).count() <= max_rows
         _checked[key] = small
     return F.broadcast(df) if small else df
+
+
+# Share of rows above which a join key counts as hot.
+HOT_KEY_SHARE = 0.001
+# Number of ways a hot key's rows are split across tasks.
+SALT_BUCKETS = 64
+
+
+def frequent_values(df: DataFrame, column: str, min_share: float = HOT_KEY_SHARE) -> list:
+    """Values of ``column`` holding more than ``min_share`` of the rows (at most ``1 / min_share`` values).
+
+    One narrow grouped count, combined map-side, so only (value, count) pairs
+    cross the network; the short list of hot values is returned to the driver.
+    """
+    total = df.agg(F.count(F.lit(1)).alias("_n"))
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_c"))
+    # ``total`` is a single-row global aggregate.
+    hot = counts.crossJoin(F.broadcast(total)).where(F.col("_c") > F.lit(min_share) * F.col("_n"))
+    return [r[0] for r in hot.select(column).collect()]
+
+
+def salted_left_join(
+    fact: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    hot_values: list,
+    salt_by: list[str],
+    buckets: int = SALT_BUCKETS,
+) -> DataFrame:
+    """Left join on ``key`` where rows of hot key values are spread over ``buckets`` tasks.
+
+    Fact rows of a hot value get a salt from a hash of ``salt_by``; the lookup
+    rows of hot values are repeated once per salt (a few rows each), all other
+    rows use salt 0.  The join runs on (key, salt), so one value holding a
+    third of the fact no longer lands in a single task.
+    """
+    if not hot_values:
+        return fact.join(lookup, key, "left")
+    hot = F.col(key).isin(hot_values)
+    salted_fact = fact.withColumn(
+        "_salt", F.when(hot, F.pmod(F.xxhash64(*salt_by), F.lit(buckets))).otherwise(F.lit(0)).cast("int")
+    )
+    salts = F.when(hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_lookup = lookup.withColumn("_salt", F.explode(salts))
+    return salted_fact.join(salted_lookup, [key, "_salt"], "left").drop("_salt")
+
+
+def lookup_join(fact: DataFrame, lookup: DataFrame, key: str, hot_values: list | None = None,
+                salt_by: list[str] | None = None, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Left join to a lookup: broadcast if it is proven small, else salted for hot keys, else shuffled."""
+    small = broadcast_if_bounded(lookup, max_rows)
+    if small is not lookup or not hot_values or not salt_by:
+        return fact.join(small, key, "left")
+    return salted_left_join(fact, lookup, key, hot_values, salt_by)

@@ -50,11 +50,10 @@ def claims_batch(wh: Warehouse, mark) -> DataFrame:
     """
     new_lines = latest_versions(incremental_filter(wh.stg_claims, mark).repartition("claim_id"),
                                 ["claim_id", "claim_line_id"])
-    keyed = facts.attach_dimension_keys(new_lines, wh.dim_patients, wh.dim_providers, wh.dim_payers, wh.dim_procedures)
     claim_ids = new_lines.select("claim_id").distinct()
     pays = facts.claim_payment_rollup(wh.payments.join(claim_ids, "claim_id", "left_semi"))
     dens = facts.claim_denial_rollup(wh.denials.join(claim_ids, "claim_id", "left_semi"))
-    return facts.fct_claims(keyed, pays, dens, wh.as_of)
+    return facts.fct_claims(new_lines, pays, dens, wh.as_of, add_keys=wh.add_dimension_keys)
 
 
 def payments_batch(wh: Warehouse, mark) -> DataFrame:
@@ -142,9 +141,10 @@ def full_build(
         return written[name].drop("built_at")
 
     dims = {name: put(name, wh.table(name)) for name in DIMENSION_TABLES}
-    keyed = facts.attach_dimension_keys(wh.claim_lines, dims["dim_patients"], dims["dim_providers"],
-                                        dims["dim_payers"], dims["dim_procedures"])
-    fct_claims = put("fct_claims", facts.fct_claims(keyed, wh.claim_payment_rollup, wh.claim_denial_rollup, as_of))
+    keyed = wh.add_dimension_keys(wh.claim_lines, dims)
+    fct_claims = put("fct_claims", facts.fct_claims(
+        wh.claim_lines, wh.claim_payment_rollup, wh.claim_denial_rollup, as_of,
+        add_keys=lambda lines: wh.add_dimension_keys(lines, dims)))
     fct_denials = put("fct_denials", facts.fct_denials(wh.denials, keyed, wh.denial_reason_codes, keep_loaded_at=True))
     put("fct_payments", facts.fct_payments(wh.payments, keyed, dims["dim_payers"], keep_loaded_at=True))
     _rebuild_downstream(put, fct_claims, fct_denials, dims, as_of, wh.aging_edges)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from claimwise.config import DEFAULT_AGING_EDGES, DEFAULT_AS_OF, RAW_TABLES, SEED_TABLES, validate_aging_edges
 from claimwise.operators import dimensions, facts, marts, staging
+from claimwise.operators.joins import frequent_values
 from claimwise.sources.raw import load_seed, read_source
 
 
@@ -169,14 +170,25 @@ class Warehouse:
         return facts.claim_denial_rollup(self.denials)
 
     @cached_property
-    def keyed_lines(self) -> DataFrame:
+    def hot_providers(self) -> list:
+        """Provider ids carrying an outsized share of claim lines (counted on the narrow raw column)."""
+        return frequent_values(self.raw["claims"].select("provider_id"), "provider_id")
+
+    def add_dimension_keys(self, lines: DataFrame, dims: Mapping[str, DataFrame] | None = None) -> DataFrame:
+        d = dims or {n: self.table(n) for n in ("dim_patients", "dim_providers", "dim_payers", "dim_procedures")}
         return facts.attach_dimension_keys(
-            self.claim_lines, self.dim_patients, self.dim_providers, self.dim_payers, self.dim_procedures
+            lines, d["dim_patients"], d["dim_providers"], d["dim_payers"], d["dim_procedures"],
+            hot_providers=self.hot_providers,
         )
 
+    @cached_property
+    def keyed_lines(self) -> DataFrame:
+        return self.add_dimension_keys(self.claim_lines)
+
     @cached_property
     def fct_claims(self) -> DataFrame:
-        return facts.fct_claims(self.keyed_lines, self.claim_payment_rollup, self.claim_denial_rollup, self.as_of)
+        return facts.fct_claims(self.claim_lines, self.claim_payment_rollup, self.claim_denial_rollup, self.as_of,
+                                add_keys=self.add_dimension_keys)
 
     @cached_property
     def fct_denials(self) -> DataFrame:

@@ -25,3 +25,23 @@ def test_scan_prunes_columns_and_pushes_filters(spark, small):
     claims_scan = [line for line in plan.splitlines() if "claims.parquet" in line][0]
     assert "IsNotNull(claim_id)" in claims_scan
     assert "diagnosis_code_primary" not in claims_scan and "place_of_service_code" not in claims_scan
+
+
+def test_salted_join_equals_plain_join_for_large_lookups(spark):
+    from pyspark.sql import functions as F
+
+    from claimwise.operators.joins import frequent_values, lookup_join
+
+    # one provider holds most lines; made up for the test
+    fact = spark.range(2000).select(
+        F.lit("C").alias("claim_id"), F.col("id").cast("string").alias("claim_line_id"),
+        F.when(F.col("id") % 10 < 7, F.lit("HOT")).when(F.col("id") % 10 < 9, F.lit("P2"))
+        .otherwise(F.lit(None)).alias("provider_id"))
+    lookup = spark.createDataFrame([("HOT", "k1"), ("P2", "k2"), ("P3", "k3")], "provider_id string, provider_key string")
+    hot = frequent_values(fact, "provider_id", 0.5)
+    assert hot == ["HOT"]
+    salted = lookup_join(fact, lookup, "provider_id", hot, ["claim_id", "claim_line_id"], max_rows=1)
+    assert "_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
+    plain = fact.join(lookup, "provider_id", "left")
+    assert salted.count() == 2000
+    assert salted.exceptAll(plain.select(*salted.columns)).count() == 0
