@@ -21,6 +21,13 @@ def pct_sql(a: str, b: str, money: bool = True) -> str:
     return f"(CASE WHEN ({b}) > 0 THEN CAST({r} AS DECIMAL(38,0)) * 0.01::DECIMAL(3,2) ELSE 0 END)::DECIMAL(18,2)"
 
 
+def ratio_sql(n: str, d: str, places: int) -> str:
+    """round(n / d, places) half away from zero for integer ``n`` and ``d > 0``, NULL when ``d`` is not positive."""
+    r = f"(sign({n}) * ((2 * abs({n}) + ({d})) // (2 * ({d}))))"
+    unit = "0." + "0" * (places - 1) + "1"
+    return f"(CASE WHEN ({d}) > 0 THEN CAST({r} AS DECIMAL(38,0)) * {unit}::DECIMAL({places + 1},{places}) END)"
+
+
 def mean1_sql(x: str) -> str:
     """Mean of the non-NULL integer values rounded to one place half away from zero, decimal(18,1)."""
     s, c = f"CAST(sum({x}) AS HUGEINT)", f"count({x})"
@@ -46,11 +53,16 @@ pays AS (
          round(paid_amount, 2)::DECIMAL(18,2) AS paid_amount,
          round(allowed_amount, 2)::DECIMAL(18,2) AS allowed_amount,
          round(adjustment_amount, 2)::DECIMAL(18,2) AS adjustment_amount,
-         round(patient_responsibility, 2)::DECIMAL(18,2) AS patient_responsibility, _loaded_at
+         round(patient_responsibility, 2)::DECIMAL(18,2) AS patient_responsibility,
+         lower(trim(payment_method)) AS payment_method, check_eft_number,
+         round(paid_amount + patient_responsibility, 2)::DECIMAL(18,2) AS total_expected_collection, _loaded_at
   FROM payments WHERE payment_id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY _loaded_at DESC) = 1),
 dens AS (
-  SELECT denial_id, claim_id, denial_date, round(denied_amount, 2)::DECIMAL(18,2) AS denied_amount,
+  SELECT denial_id, claim_id, denial_date, upper(trim(denial_reason_code)) AS denial_reason_code,
+         coalesce(upper(trim(remark_code)), '') AS remark_code,
+         round(denied_amount, 2)::DECIMAL(18,2) AS denied_amount,
+         coalesce(lower(trim(appeal_status)), 'none') AS appeal_status, appeal_date, appeal_resolution_date,
          (appeal_status IS NOT NULL AND lower(trim(appeal_status)) <> 'none') AS is_appealed,
          coalesce(lower(trim(appeal_status)) = 'overturned', false) AS is_appeal_overturned, _loaded_at
   FROM denials WHERE denial_id IS NOT NULL
@@ -178,3 +190,200 @@ SELECT claim_id, claim_line_id, billed_amount, paid_amount,
        {pct_sql("paid_amount - billed_amount", "billed_amount")} AS overpayment_pct
 FROM fct_claims WHERE billed_amount > 0 AND paid_amount > billed_amount * 1.05
 """
+
+
+# Denial fact: each current denial once per current line of its claim.
+FCT_DENIALS_BODY = """
+fct_denials AS (
+  SELECT d.denial_id, d.claim_id, f.claim_line_id, f.patient_key, f.provider_key, f.payer_key, f.procedure_key,
+         d.denial_date, d.denial_reason_code, coalesce(c.denial_description, 'Unknown') AS denial_description,
+         coalesce(c.denial_category, 'Uncategorized') AS denial_category, d.remark_code, d.denied_amount,
+         d.appeal_status, d.appeal_date, d.appeal_resolution_date, d.is_appealed, d.is_appeal_overturned,
+         f.service_date, f.submission_date, f.billed_amount,
+         datediff('day', f.submission_date, d.denial_date) AS days_submission_to_denial,
+         datediff('day', d.denial_date, d.appeal_date) AS days_denial_to_appeal,
+         datediff('day', d.appeal_date, d.appeal_resolution_date) AS days_appeal_to_resolution,
+         CASE WHEN d.denied_amount >= 10000 THEN 'critical' WHEN d.denied_amount >= 5000 THEN 'high'
+              WHEN d.denied_amount >= 1000 THEN 'medium' ELSE 'low' END AS denial_impact_tier
+  FROM dens d
+  LEFT JOIN fct_claims f ON f.claim_id = d.claim_id
+  LEFT JOIN denial_reason_codes c ON c.denial_code = d.denial_reason_code)
+"""
+
+FCT_DENIALS_SQL = f"WITH {CURRENT_CTES}, {FCT_CLAIMS_BODY}, {FCT_DENIALS_BODY} SELECT * FROM fct_denials"
+
+# Payer attributes of the current payer rows.
+DIM_PAYERS_BODY = """
+dim_payers AS (
+  SELECT md5(payer_id) AS payer_key, payer_id, trim(payer_name) AS payer_name, lower(trim(plan_type)) AS plan_type,
+         lower(trim(payer_category)) AS payer_category, contract_effective_date, contract_end_date,
+         round(contracted_rate_pct, 2)::DECIMAL(18,2) AS contracted_rate_pct,
+         coalesce(contract_end_date IS NULL OR contract_end_date >= DATE '2026-01-01', false) AS is_contract_active,
+         CASE WHEN round(contracted_rate_pct, 2) >= 80 THEN 'tier_1_high'
+              WHEN round(contracted_rate_pct, 2) >= 60 THEN 'tier_2_medium'
+              WHEN round(contracted_rate_pct, 2) >= 40 THEN 'tier_3_low' ELSE 'tier_4_minimal' END AS reimbursement_tier,
+         coalesce(lower(trim(payer_category)) = 'government', false) AS is_government_payer
+  FROM payers WHERE payer_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY payer_id ORDER BY _loaded_at DESC) = 1)
+"""
+
+DIM_PAYERS_SQL = f"WITH {DIM_PAYERS_BODY} SELECT * FROM dim_payers"
+
+_VARIANCE_N = "(10000 * CAST(p.paid_amount * 100 AS HUGEINT) - CAST(y.contracted_rate_pct * 100 AS HUGEINT) * CAST(f.billed_amount * 100 AS HUGEINT))"
+
+# Payment fact: each current payment once per current line of its claim.
+FCT_PAYMENTS_BODY = f"""
+fct_payments AS (
+  SELECT p.payment_id, p.claim_id, f.claim_line_id, y.payer_key, f.provider_key, p.payment_date, p.paid_amount,
+         p.allowed_amount, p.adjustment_amount, p.patient_responsibility, p.total_expected_collection,
+         p.payment_method, p.check_eft_number, f.service_date, f.submission_date, f.billed_amount,
+         CASE WHEN p.paid_amount IS NOT NULL THEN {pct_sql("p.paid_amount", "f.billed_amount")} END AS reimbursement_rate_pct,
+         CASE WHEN p.paid_amount IS NOT NULL THEN {pct_sql("p.paid_amount", "p.allowed_amount")} END AS paid_to_allowed_pct,
+         (CASE WHEN f.billed_amount > 0 AND y.contracted_rate_pct > 0
+               THEN {ratio_sql(_VARIANCE_N, "CAST(f.billed_amount * 100 AS HUGEINT)", 2)} END)::DECIMAL(18,2)
+           AS contract_variance_pct,
+         datediff('day', f.submission_date, p.payment_date) AS days_to_payment,
+         CASE WHEN p.paid_amount >= f.billed_amount THEN 'full_payment' WHEN p.paid_amount > 0 THEN 'partial_payment'
+              ELSE 'zero_payment' END AS payment_classification
+  FROM pays p
+  LEFT JOIN fct_claims f ON f.claim_id = p.claim_id
+  LEFT JOIN dim_payers y ON y.payer_id = p.payer_id)
+"""
+
+FCT_PAYMENTS_SQL = (f"WITH {CURRENT_CTES}, {FCT_CLAIMS_BODY}, {DIM_PAYERS_BODY}, {FCT_PAYMENTS_BODY} "
+                    "SELECT * FROM fct_payments")
+
+# Monthly denial analytics per payer and category.
+MART_DENIAL_SUMMARY_SQL = f"""WITH {CURRENT_CTES}, {FCT_CLAIMS_BODY}, {FCT_DENIALS_BODY},
+g AS (
+  SELECT payer_key, denial_category, date_trunc('month', denial_date)::DATE AS denial_month,
+         count(*) AS total_denials, count(DISTINCT claim_id) AS unique_claims_denied,
+         sum(denied_amount) AS s_denied, count(denied_amount) AS n_denied, max(denied_amount) AS max_denied_amount,
+         sum(billed_amount) AS s_billed,
+         count(*) FILTER (WHERE is_appealed) AS appeals_submitted,
+         count(*) FILTER (WHERE is_appeal_overturned) AS appeals_overturned,
+         coalesce(sum(CASE WHEN is_appeal_overturned THEN denied_amount ELSE 0 END), 0) AS recovered,
+         {mean1_sql("days_submission_to_denial")} AS avg_days_to_denial,
+         {mean1_sql("days_denial_to_appeal")} AS avg_days_to_appeal,
+         {mean1_sql("days_appeal_to_resolution")} AS avg_days_to_resolution,
+         count(*) FILTER (WHERE denial_impact_tier = 'critical') AS critical_denials,
+         count(*) FILTER (WHERE denial_impact_tier = 'high') AS high_impact_denials,
+         count(*) FILTER (WHERE denial_impact_tier = 'medium') AS medium_impact_denials,
+         count(*) FILTER (WHERE denial_impact_tier = 'low') AS low_impact_denials,
+         string_agg(DISTINCT denial_reason_code, ', ' ORDER BY denial_reason_code) AS denial_reason_codes_list
+  FROM fct_denials GROUP BY 1, 2, 3)
+SELECT payer_key, denial_category, denial_month, total_denials, unique_claims_denied,
+       s_denied::DECIMAL(18,2) AS total_denied_amount,
+       {ratio_sql("CAST(s_denied * 100 AS HUGEINT)", "n_denied", 2)}::DECIMAL(18,2) AS avg_denied_amount,
+       max_denied_amount::DECIMAL(18,2) AS max_denied_amount, s_billed::DECIMAL(18,2) AS total_billed_amount,
+       {pct_sql("s_denied", "s_billed")} AS denial_rate_pct, appeals_submitted, appeals_overturned,
+       {pct_sql("appeals_overturned", "appeals_submitted", money=False)} AS appeal_overturn_rate_pct,
+       recovered::DECIMAL(18,2) AS recovered_through_appeals, avg_days_to_denial, avg_days_to_appeal,
+       avg_days_to_resolution, critical_denials, high_impact_denials, medium_impact_denials, low_impact_denials,
+       denial_reason_codes_list
+FROM g
+"""
+
+_PAYER_METRICS_G = PAYER_MONTHLY_METRICS_SQL.split("WITH ", 1)[1]
+
+# Monthly payer scorecard with payer attributes, variance and score.
+MART_PAYER_PERFORMANCE_SQL = f"""WITH {DIM_PAYERS_BODY}, metrics AS (WITH {_PAYER_METRICS_G})
+SELECT m.payer_key, m.service_month, y.payer_name, y.plan_type, y.payer_category, y.contracted_rate_pct,
+       y.reimbursement_tier, y.is_government_payer, m.total_claims, m.total_billed, m.total_paid, m.total_denied,
+       m.collection_rate_pct, m.denial_rate_pct, m.avg_days_to_payment,
+       (CASE WHEN y.contracted_rate_pct > 0 THEN m.collection_rate_pct - y.contracted_rate_pct END)::DECIMAL(18,2)
+         AS contract_performance_variance_pct,
+       round(0.4 * m.collection_rate_pct + 0.3 * (100 - m.denial_rate_pct)
+             + 0.3 * CASE WHEN m.avg_days_to_payment <= 30 THEN 100 WHEN m.avg_days_to_payment <= 60 THEN 75
+                          WHEN m.avg_days_to_payment <= 90 THEN 50 ELSE 25 END, 1)::DECIMAL(18,1)
+         AS payer_performance_score
+FROM metrics m LEFT JOIN dim_payers y ON y.payer_key = m.payer_key
+"""
+
+# Provider monthly revenue measures.
+PROVIDER_REVENUE_BODY = f"""
+rev_g AS (
+  SELECT provider_key, date_trunc('month', service_date)::DATE AS revenue_month,
+         sum(billed_amount)::DECIMAL(18,2) AS gross_charges, sum(paid_amount)::DECIMAL(18,2) AS net_collections,
+         sum(allowed_amount)::DECIMAL(18,2) AS total_allowed,
+         sum(adjustment_amount)::DECIMAL(18,2) AS contractual_adjustments,
+         sum(denied_amount)::DECIMAL(18,2) AS denial_write_offs,
+         sum(patient_responsibility)::DECIMAL(18,2) AS patient_revenue,
+         count(DISTINCT claim_id) AS claim_volume, count(DISTINCT claim_line_id) AS line_item_volume,
+         count(*) FILTER (WHERE is_denied) AS denied_rows,
+         count(*) FILTER (WHERE is_paid AND NOT has_denial_history) AS first_pass_rows,
+         count(*) FILTER (WHERE is_paid AND NOT has_denial_history AND days_to_first_payment <= 30) AS clean_rows,
+         {mean1_sql("days_to_first_payment")} AS avg_days_in_ar
+  FROM fct_claims GROUP BY 1, 2),
+provider_monthly_revenue AS (
+  SELECT provider_key, revenue_month, gross_charges, net_collections, total_allowed, contractual_adjustments,
+         denial_write_offs, patient_revenue, claim_volume, line_item_volume,
+         {pct_sql("net_collections", "gross_charges")} AS gross_collection_rate,
+         {pct_sql("net_collections", "total_allowed")} AS net_collection_rate,
+         coalesce({ratio_sql("CAST(net_collections * 100 AS HUGEINT)", "claim_volume", 2)}, 0)::DECIMAL(18,2)
+           AS avg_revenue_per_claim,
+         {pct_sql("denied_rows", "claim_volume", money=False)} AS denial_rate,
+         {pct_sql("first_pass_rows", "claim_volume", money=False)} AS first_pass_resolution_rate,
+         {pct_sql("clean_rows", "claim_volume", money=False)} AS clean_claim_rate,
+         avg_days_in_ar
+  FROM rev_g)
+"""
+
+PROVIDER_MONTHLY_REVENUE_SQL = (f"WITH {CURRENT_CTES}, {FCT_CLAIMS_BODY}, {PROVIDER_REVENUE_BODY} "
+                                "SELECT * FROM provider_monthly_revenue")
+
+# Open receivables per provider, pivoted by aging bucket.
+PROVIDER_AR_BODY = f"""
+aging AS (
+  SELECT provider_key, outstanding_balance, datediff('day', submission_date, {AS_OF}) AS d
+  FROM fct_claims WHERE NOT is_paid AND NOT is_denied AND outstanding_balance > 0),
+provider_ar_summary AS (
+  SELECT provider_key, sum(outstanding_balance)::DECIMAL(18,2) AS total_ar_balance,
+         coalesce(sum(outstanding_balance) FILTER (WHERE d <= 30), 0)::DECIMAL(18,2) AS ar_0_30,
+         coalesce(sum(outstanding_balance) FILTER (WHERE d > 30 AND d <= 60), 0)::DECIMAL(18,2) AS ar_31_60,
+         coalesce(sum(outstanding_balance) FILTER (WHERE d > 60 AND d <= 90), 0)::DECIMAL(18,2) AS ar_61_90,
+         coalesce(sum(outstanding_balance) FILTER (WHERE d > 90 AND d <= 120), 0)::DECIMAL(18,2) AS ar_91_120,
+         coalesce(sum(outstanding_balance) FILTER (WHERE d > 120 OR d IS NULL), 0)::DECIMAL(18,2) AS ar_120_plus,
+         count(*) FILTER (WHERE d > 120) AS at_risk_claims,
+         {mean1_sql("d")} AS avg_days_outstanding
+  FROM aging GROUP BY provider_key)
+"""
+
+PROVIDER_AR_SUMMARY_SQL = (f"WITH {CURRENT_CTES}, {FCT_CLAIMS_BODY}, {PROVIDER_AR_BODY} "
+                           "SELECT * FROM provider_ar_summary")
+
+# Monthly provider KPIs with current receivables and the health score.
+MART_REVENUE_KPIS_SQL = f"""WITH {CURRENT_CTES}, {FCT_CLAIMS_BODY}, {PROVIDER_REVENUE_BODY}, {PROVIDER_AR_BODY},
+dim_providers AS (
+  SELECT md5(provider_id) AS provider_key, trim(provider_name) AS provider_name, trim(specialty) AS specialty,
+         CASE WHEN trim(specialty) IN ('Family Medicine', 'Internal Medicine', 'Pediatrics', 'General Practice')
+                THEN 'Primary Care'
+              WHEN trim(specialty) IN ('Cardiology', 'Orthopedics', 'Neurology', 'Oncology', 'Gastroenterology',
+                                       'Pulmonology', 'Endocrinology', 'Rheumatology', 'Nephrology', 'Dermatology')
+                THEN 'Specialty'
+              WHEN trim(specialty) IN ('General Surgery', 'Orthopedic Surgery', 'Cardiovascular Surgery',
+                                       'Neurosurgery') THEN 'Surgical'
+              WHEN trim(specialty) IN ('Emergency Medicine', 'Urgent Care') THEN 'Emergency'
+              WHEN trim(specialty) IN ('Radiology', 'Pathology', 'Anesthesiology') THEN 'Ancillary'
+              ELSE 'Other' END AS specialty_category,
+         trim(practice_name) AS practice_name
+  FROM providers WHERE provider_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY provider_id ORDER BY _loaded_at DESC) = 1)
+SELECT r.provider_key, r.revenue_month, p.provider_name, p.specialty, p.specialty_category, p.practice_name,
+       r.gross_charges, r.net_collections, r.claim_volume, r.net_collection_rate, r.denial_rate,
+       r.first_pass_resolution_rate, r.clean_claim_rate, r.avg_days_in_ar,
+       coalesce(a.total_ar_balance, 0)::DECIMAL(18,2) AS total_ar_balance,
+       coalesce(a.ar_91_120, 0)::DECIMAL(18,2) AS ar_91_120, coalesce(a.ar_120_plus, 0)::DECIMAL(18,2) AS ar_120_plus,
+       coalesce(a.at_risk_claims, 0) AS at_risk_claims,
+       coalesce(a.avg_days_outstanding, 0)::DECIMAL(18,1) AS avg_days_outstanding,
+       {pct_sql("coalesce(a.ar_91_120, 0) + coalesce(a.ar_120_plus, 0)", "coalesce(a.total_ar_balance, 0)")}
+         AS ar_over_90_pct,
+       round(0.25 * r.net_collection_rate + 0.25 * r.first_pass_resolution_rate + 0.20 * (100 - r.denial_rate)
+             + 0.15 * r.clean_claim_rate
+             + 0.15 * CASE WHEN r.avg_days_in_ar <= 25 THEN 100 WHEN r.avg_days_in_ar <= 40 THEN 80
+                           WHEN r.avg_days_in_ar <= 60 THEN 60 WHEN r.avg_days_in_ar <= 90 THEN 40 ELSE 20 END, 1)
+         ::DECIMAL(18,1) AS revenue_health_score
+FROM provider_monthly_revenue r
+LEFT JOIN dim_providers p ON p.provider_key = r.provider_key
+LEFT JOIN provider_ar_summary a ON a.provider_key = r.provider_key
+"""

@@ -9,7 +9,7 @@ import pytest
 from claimwise.operators import reference_sql as R
 from claimwise.plans import jobs
 
-TABLES = ("claims", "payments", "denials", "patients", "providers", "payers", "procedure_codes")
+TABLES = ("claims", "payments", "denials", "patients", "providers", "payers", "procedure_codes", "denial_reason_codes")
 
 
 def norm(v):
@@ -40,6 +40,14 @@ def duck(medium):
     ("aging_distribution", R.AGING_DISTRIBUTION_SQL),
     ("source_row_counts", R.SOURCE_ROW_COUNTS_SQL),
     ("check_overpayment", R.CHECK_OVERPAYMENT_SQL),
+    ("fct_denials", R.FCT_DENIALS_SQL),
+    ("dim_payers", R.DIM_PAYERS_SQL),
+    ("fct_payments", R.FCT_PAYMENTS_SQL),
+    ("mart_denial_summary", R.MART_DENIAL_SUMMARY_SQL),
+    ("mart_payer_performance", R.MART_PAYER_PERFORMANCE_SQL),
+    ("provider_monthly_revenue", R.PROVIDER_MONTHLY_REVENUE_SQL),
+    ("provider_ar_summary", R.PROVIDER_AR_SUMMARY_SQL),
+    ("mart_revenue_kpis", R.MART_REVENUE_KPIS_SQL),
 ])
 def test_job_matches_reference_sql(spark, medium, duck, job, sql):
     got = getattr(jobs, job)(spark, medium)
