@@ -387,3 +387,107 @@ FROM provider_monthly_revenue r
 LEFT JOIN dim_providers p ON p.provider_key = r.provider_key
 LEFT JOIN provider_ar_summary a ON a.provider_key = r.provider_key
 """
+
+
+# Staging views.
+STG_CLAIMS_SQL = f"WITH {CURRENT_CTES} SELECT * FROM stg_claims"
+
+STG_PAYMENTS_SQL = """
+SELECT payment_id, claim_id, payer_id, payment_date,
+       round(paid_amount, 2)::DECIMAL(18,2) AS paid_amount, round(allowed_amount, 2)::DECIMAL(18,2) AS allowed_amount,
+       round(adjustment_amount, 2)::DECIMAL(18,2) AS adjustment_amount,
+       round(patient_responsibility, 2)::DECIMAL(18,2) AS patient_responsibility,
+       lower(trim(payment_method)) AS payment_method, check_eft_number,
+       round(paid_amount + patient_responsibility, 2)::DECIMAL(18,2) AS total_expected_collection, _loaded_at
+FROM payments WHERE payment_id IS NOT NULL
+"""
+
+STG_DENIALS_SQL = """
+SELECT denial_id, claim_id, denial_date, upper(trim(denial_reason_code)) AS denial_reason_code,
+       coalesce(upper(trim(remark_code)), '') AS remark_code, round(denied_amount, 2)::DECIMAL(18,2) AS denied_amount,
+       coalesce(lower(trim(appeal_status)), 'none') AS appeal_status, appeal_date, appeal_resolution_date,
+       (appeal_status IS NOT NULL AND lower(trim(appeal_status)) <> 'none') AS is_appealed,
+       coalesce(lower(trim(appeal_status)) = 'overturned', false) AS is_appeal_overturned, _loaded_at
+FROM denials WHERE denial_id IS NOT NULL
+"""
+
+STG_PATIENTS_SQL = """
+SELECT patient_id, date_of_birth, lower(trim(gender)) AS gender, zip_code, primary_payer_id, secondary_payer_id,
+       coverage_start_date, coverage_end_date,
+       CASE WHEN 2026 - year(date_of_birth) < 18 THEN 'pediatric' WHEN 2026 - year(date_of_birth) < 40 THEN '18-39'
+            WHEN 2026 - year(date_of_birth) < 65 THEN '40-64' ELSE '65+' END AS age_group,
+       coalesce(coverage_end_date IS NULL OR coverage_end_date >= DATE '2026-01-01', false) AS has_active_coverage,
+       _loaded_at
+FROM patients WHERE patient_id IS NOT NULL
+"""
+
+STG_PROCEDURES_SQL = """
+SELECT upper(trim(procedure_code)) AS procedure_code, trim(procedure_description) AS procedure_description,
+       lower(trim(procedure_category)) AS procedure_category, lower(trim(code_type)) AS code_type,
+       round(standard_charge, 2)::DECIMAL(18,2) AS standard_charge,
+       round(coalesce(rvu_work, 0), 2)::DECIMAL(18,2) AS rvu_work,
+       round(coalesce(rvu_practice, 0), 2)::DECIMAL(18,2) AS rvu_practice,
+       round(coalesce(rvu_malpractice, 0), 2)::DECIMAL(18,2) AS rvu_malpractice,
+       round(coalesce(rvu_work, 0) + coalesce(rvu_practice, 0) + coalesce(rvu_malpractice, 0), 2)::DECIMAL(18,2)
+         AS rvu_total,
+       _loaded_at
+FROM procedure_codes WHERE procedure_code IS NOT NULL
+"""
+
+# Current patient dimension.
+DIM_PATIENTS_SQL = f"""WITH s AS ({STG_PATIENTS_SQL}),
+cur AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY _loaded_at DESC) = 1)
+SELECT md5(patient_id) AS patient_key, patient_id, date_of_birth, gender, zip_code, age_group, primary_payer_id,
+       secondary_payer_id, coverage_start_date, coverage_end_date, has_active_coverage,
+       secondary_payer_id IS NOT NULL AS has_secondary_insurance,
+       CAST(12 * (year(coalesce(coverage_end_date, DATE '2026-01-01')) - year(coverage_start_date))
+            + month(coalesce(coverage_end_date, DATE '2026-01-01')) - month(coverage_start_date) AS INTEGER)
+         AS coverage_duration_months
+FROM cur
+"""
+
+# Monthly revenue trend over the provider KPI rows.
+REVENUE_TREND_SQL = f"""WITH kpis AS (
+  WITH {CURRENT_CTES}, {FCT_CLAIMS_BODY}, {PROVIDER_REVENUE_BODY}, {PROVIDER_AR_BODY}
+  SELECT r.*, round(0.25 * r.net_collection_rate + 0.25 * r.first_pass_resolution_rate + 0.20 * (100 - r.denial_rate)
+             + 0.15 * r.clean_claim_rate
+             + 0.15 * CASE WHEN r.avg_days_in_ar <= 25 THEN 100 WHEN r.avg_days_in_ar <= 40 THEN 80
+                           WHEN r.avg_days_in_ar <= 60 THEN 60 WHEN r.avg_days_in_ar <= 90 THEN 40 ELSE 20 END, 1)
+             ::DECIMAL(18,1) AS revenue_health_score
+  FROM provider_monthly_revenue r)
+SELECT strftime(revenue_month, '%Y-%m') AS month,
+       round(sum(gross_charges), 2)::DOUBLE AS gross_charges, round(sum(net_collections), 2)::DOUBLE AS net_collections,
+       {ratio_sql("CAST(sum(gross_collection_rate) * 100 AS HUGEINT) * 10", "count(gross_collection_rate) * 100", 1)}::DOUBLE
+         AS collection_rate,
+       {ratio_sql("CAST(sum(denial_rate) * 100 AS HUGEINT) * 10", "count(denial_rate) * 100", 1)}::DOUBLE AS denial_rate,
+       {ratio_sql("CAST(sum(avg_days_in_ar) * 100 AS HUGEINT) * 10", "count(avg_days_in_ar) * 100", 1)}::DOUBLE
+         AS avg_days_in_ar,
+       {ratio_sql("CAST(sum(revenue_health_score) * 100 AS HUGEINT) * 10", "count(revenue_health_score) * 100", 1)}::DOUBLE
+         AS health_score
+FROM kpis GROUP BY 1 ORDER BY 1
+"""
+
+# Lines serviced after submission.
+CHECK_SERVICE_BEFORE_SUBMISSION_SQL = f"""WITH {CURRENT_CTES}, {FCT_CLAIMS_BODY}
+SELECT claim_id, claim_line_id, service_date, submission_date,
+       datediff('day', service_date, submission_date) AS days_diff
+FROM fct_claims WHERE service_date > submission_date
+"""
+
+# Denied lines whose claim has no denial row.
+CHECK_DENIED_HAVE_DENIALS_SQL = f"""WITH {CURRENT_CTES}, {FCT_CLAIMS_BODY}, {FCT_DENIALS_BODY}
+SELECT f.claim_id, f.claim_line_id, f.claim_status FROM fct_claims f
+WHERE f.is_denied AND NOT EXISTS (SELECT 1 FROM fct_denials d WHERE d.claim_id = f.claim_id)
+"""
+
+# Versions per feed and natural key.
+CURRENT_VERSIONS_SQL = """
+SELECT 'claims' AS source_table, coalesce(claim_id, '') || '|' || coalesce(claim_line_id, '') AS record_key,
+       count(*) AS versions, max(_loaded_at) AS latest_loaded_at
+FROM claims WHERE claim_id IS NOT NULL GROUP BY claim_id, claim_line_id
+UNION ALL SELECT 'payments', payment_id, count(*), max(_loaded_at) FROM payments WHERE payment_id IS NOT NULL GROUP BY 2
+UNION ALL SELECT 'denials', denial_id, count(*), max(_loaded_at) FROM denials WHERE denial_id IS NOT NULL GROUP BY 2
+UNION ALL SELECT 'patients', patient_id, count(*), max(_loaded_at) FROM patients WHERE patient_id IS NOT NULL GROUP BY 2
+UNION ALL SELECT 'providers', provider_id, count(*), max(_loaded_at) FROM providers WHERE provider_id IS NOT NULL GROUP BY 2
+UNION ALL SELECT 'payers', payer_id, count(*), max(_loaded_at) FROM payers WHERE payer_id IS NOT NULL GROUP BY 2
+"""

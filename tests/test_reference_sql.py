@@ -48,6 +48,16 @@ def duck(medium):
     ("provider_monthly_revenue", R.PROVIDER_MONTHLY_REVENUE_SQL),
     ("provider_ar_summary", R.PROVIDER_AR_SUMMARY_SQL),
     ("mart_revenue_kpis", R.MART_REVENUE_KPIS_SQL),
+    ("stg_claims", R.STG_CLAIMS_SQL),
+    ("stg_payments", R.STG_PAYMENTS_SQL),
+    ("stg_denials", R.STG_DENIALS_SQL),
+    ("stg_patients", R.STG_PATIENTS_SQL),
+    ("stg_procedures", R.STG_PROCEDURES_SQL),
+    ("dim_patients", R.DIM_PATIENTS_SQL),
+    ("revenue_trend", R.REVENUE_TREND_SQL),
+    ("check_service_before_submission", R.CHECK_SERVICE_BEFORE_SUBMISSION_SQL),
+    ("check_denied_have_denials", R.CHECK_DENIED_HAVE_DENIALS_SQL),
+    ("current_versions", R.CURRENT_VERSIONS_SQL),
 ])
 def test_job_matches_reference_sql(spark, medium, duck, job, sql):
     got = getattr(jobs, job)(spark, medium)
