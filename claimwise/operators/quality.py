@@ -292,12 +292,17 @@ def with_rule_keys(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return out
 
 
-def run_rules(tables: Mapping[str, DataFrame], rules: Sequence[Rule], extra: Mapping[str, DataFrame] | None = None) -> DataFrame:
+def run_rules(
+    tables: Mapping[str, DataFrame],
+    rules: Sequence[Rule],
+    extra: Mapping[str, tuple[str, DataFrame]] | None = None,
+) -> DataFrame:
     """One row per rule: table_name, rule, failures, status.
 
     Row rules count offending rows; unique and accepted-values rules count
-    offending distinct values.  ``extra`` maps a rule name to a violations
-    DataFrame (cross-table checks), whose row count is the failure count.
+    offending distinct values.  ``extra`` maps a rule name to the table it
+    inspects and its violations DataFrame (cross-table checks); the failure
+    count is the number of violation rows.
     """
     parts: list[DataFrame] = []
     by_table: dict[str, list[Rule]] = {}
@@ -329,9 +334,9 @@ def run_rules(tables: Mapping[str, DataFrame], rules: Sequence[Rule], extra: Map
             parts.append(agg.selectExpr(f"stack({len(row_aggs)}, {stack}) as (rule, failures)").select(
                 F.lit(table).alias("table_name"), "rule", "failures"
             ))
-    for name, violations in (extra or {}).items():
+    for name, (table, violations) in (extra or {}).items():
         parts.append(violations.agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit("checks").alias("table_name"), F.lit(name).alias("rule"), "failures"
+            F.lit(table).alias("table_name"), F.lit(name).alias("rule"), "failures"
         ))
     out = _union(parts)
     return out.select(

@@ -430,29 +430,166 @@ def warehouse_incremental_run(spark, location, as_of: dt.date = DEFAULT_AS_OF, a
 def quality_test_run(spark, location, as_of: dt.date = DEFAULT_AS_OF, root: str | None = None):
     """Evaluate the full rule set over every layer; the results table is written and returned.
 
-    Use :func:`claimwise.operators.quality.assert_passed` to fail a pipeline when any rule fails.
+    Dimensions, facts, aging and marts are the published tables under
+    ``root`` (built first when absent), so each is read once rather than
+    recomputed per rule.  Use :func:`claimwise.operators.quality.assert_passed`
+    to fail a pipeline when any rule fails.
     """
-    from claimwise.plans.storage import TableStore, fresh_root
+    from claimwise.plans.runs import published_warehouse
 
     wh = _wh(spark, location, as_of)
-    tables = {
-        **wh.raw,
-        **{f"stg_{n}" if n != "procedure_codes" else "stg_procedures": df for n, df in wh.staged().items()},
-        "dim_providers": wh.dim_providers, "dim_payers": wh.dim_payers,
-        "dim_patients": wh.dim_patients, "dim_procedures": wh.dim_procedures,
-        "fct_claims": wh.fct_claims, "fct_denials": wh.fct_denials, "fct_payments": wh.fct_payments,
-        "fct_aging": wh.fct_aging, "mart_denial_summary": wh.mart_denial_summary,
-        "mart_payer_performance": wh.mart_payer_performance, "mart_revenue_kpis": wh.mart_revenue_kpis,
+    store, built = published_warehouse(spark, location, root, as_of)
+    staged = {f"stg_{n}" if n != "procedure_codes" else "stg_procedures": df for n, df in wh.staged().items()}
+    tables = {**wh.raw, **staged, **built}
+    fc, fd, ag = built["fct_claims"], built["fct_denials"], built["fct_aging"]
+    extra = {
+        "check_overpayment": ("fct_claims", quality.check_overpayment(fc)),
+        "check_service_before_submission": ("fct_claims", quality.check_service_before_submission(fc)),
+        "check_denial_after_submission": ("fct_denials", quality.check_denial_after_submission(fd)),
+        "check_denied_have_denials": ("fct_claims", quality.check_denied_have_denials(fc, fd)),
+        "check_aging_only_open": ("fct_aging", quality.check_aging_only_open(ag, fc)),
     }
+    results = quality.run_rules(quality.with_rule_keys(tables), quality.default_rules(), extra)
+    return store.publish(results, "quality_results")
+
+
+def lookup_seed_load(spark, location, root: str | None = None, fmt: str = "parquet"):
+    """Typed load of the two reference lookups, published as reference tables; one summary row each."""
+    from claimwise.plans.storage import TableStore, fresh_root, new_run_id
+
+    store = TableStore(spark, root or fresh_root(spark, "reference"))
+    run_id = new_run_id()
+    seeds = {}
+    for name in ("denial_reason_codes", "payer_contracts"):
+        df = raw_sources.load_seed(spark, name, location, fmt=fmt)
+        try:
+            store.write(df, name, run_id)
+        except Exception as e:
+            raise raw_sources.ContractError(f"table {name}: load failed: {e}") from e
+        seeds[name] = spark.read.parquet(store.version_path(name, run_id))
+    store.commit(run_id, list(seeds))
+    return raw_sources.seed_summary(seeds)
+
+
+def dashboard_refresh(spark, location, as_of: dt.date = DEFAULT_AS_OF, root: str | None = None):
+    """Rebuild the dashboard's report tables and headline figures from the published marts; publish them together.
+
+    Returns one row per published report with its row count.
+    """
+    from claimwise.plans.runs import published_warehouse
+    from claimwise.plans.storage import new_run_id
+
+    store, built = published_warehouse(spark, location, root, as_of)
+    run_id = new_run_id()
+    out = {}
+
+    def put(name, df):
+        store.write(df, name, run_id)
+        out[name] = spark.read.parquet(store.version_path(name, run_id))
+        return out[name]
+
+    trend = put("revenue_trend", reports.revenue_trend(built["mart_revenue_kpis"]))
+    card = put("payer_scorecard", reports.payer_scorecard(built["mart_payer_performance"]))
+    put("denials_by_category_month", reports.denials_by_category_month(built["mart_denial_summary"]))
+    aging = put("aging_distribution", reports.aging_distribution(built["fct_aging"]))
+    board = put("provider_leaderboard", reports.provider_leaderboard(built["mart_revenue_kpis"]))
+    put("headline_kpis", reports.headline_kpis(trend, aging))
+    put("filter_options", reports.filter_options(board, card))
+    store.commit(run_id, list(out))
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("report_name"), "row_count")
+             for n, df in out.items()]
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
+
+
+# ------------------------------------------------------------ incremental
+def fct_claims_incremental_merge(spark, location, cutoffs=None, as_of: dt.date = DEFAULT_AS_OF):
+    """Claim-line fact after one merge run per cutoff (default: up to the split time, then all rows)."""
+    from claimwise.plans import runs
+
+    out = runs.incremental_fact_merge(spark, location, "fct_claims", cutoffs or (runs.DEFAULT_SPLIT, None), as_of)
+    return out.select("claim_id", "claim_line_id", "claim_status", "billed_amount", "paid_amount", "denied_amount",
+                      "payment_count", "denial_count", "outstanding_balance", "days_to_first_payment", "_loaded_at")
+
+
+def fct_payments_incremental_merge(spark, location, cutoffs=None):
+    """Payment fact after one merge run per cutoff (default: up to the split time, then all rows)."""
+    from claimwise.plans import runs
+
+    out = runs.incremental_fact_merge(spark, location, "fct_payments", cutoffs or (runs.DEFAULT_SPLIT, None))
+    return out.select("payment_id", "claim_id", "claim_line_id", "paid_amount", "billed_amount",
+                      "reimbursement_rate_pct", "payment_classification", "_loaded_at")
+
+
+def fct_denials_incremental_merge(spark, location, cutoffs=None):
+    """Denial fact after one merge run per cutoff (default: up to the split time, then all rows)."""
+    from claimwise.plans import runs
+
+    out = runs.incremental_fact_merge(spark, location, "fct_denials", cutoffs or (runs.DEFAULT_SPLIT, None))
+    return out.select("denial_id", "claim_id", "claim_line_id", "appeal_status", "is_appealed",
+                      "is_appeal_overturned", "denied_amount", "denial_category", "_loaded_at")
+
+
+def incremental_vs_full_drift(spark, location, mark=None, as_of: dt.date = DEFAULT_AS_OF):
+    from claimwise.plans import runs
+
+    return runs.incremental_vs_full_drift(spark, location, mark or runs.DEFAULT_SPLIT, as_of)
+
+
+def warehouse_full_build(spark, location, as_of: dt.date = DEFAULT_AS_OF, aging_edges=DEFAULT_AGING_EDGES,
+                         run_ts: dt.datetime | None = None, root: str | None = None):
+    """Rebuild and publish staging views, dimensions, facts, aging and marts; one row per table."""
+    from claimwise.plans import runs
+
+    _, counts = runs.full_build(spark, location, root, as_of, aging_edges, run_ts)
+    return counts
+
+
+def warehouse_incremental_run(spark, location, as_of: dt.date = DEFAULT_AS_OF, aging_edges=DEFAULT_AGING_EDGES,
+                              run_ts: dt.datetime | None = None, root: str | None = None, prior_load=None):
+    """Scheduled run over the store at ``root``.
+
+    Without a ``root`` a new store is first built from the rows loaded up to
+    ``prior_load`` (default: the split time), so the run has earlier tables
+    to merge into.
+    """
+    from claimwise.plans import runs
+    from claimwise.plans.storage import TableStore
+
+    if root is None:
+        store, _ = runs.full_build(spark, location, None, as_of, aging_edges, run_ts,
+                                   loaded_until=prior_load or runs.DEFAULT_SPLIT)
+    else:
+        store = TableStore(spark, root)
+    return runs.incremental_run(spark, location, store, as_of, aging_edges, run_ts)
+
+
+# --------------------------------------------------------- publish + check
+def quality_test_run(spark, location, as_of: dt.date = DEFAULT_AS_OF, root: str | None = None):
+    """Evaluate the full rule set over every layer; the results table is written and returned.
+
+    Dimensions, facts, aging and marts are the published tables under
+    ``root`` (built first when absent), so each is read once rather than
+    recomputed per rule.  Use :func:`claimwise.operators.quality.assert_passed`
+    to fail a pipeline when any rule fails.
+    """
+    from claimwise.plans.runs import published_warehouse
+
+    wh = _wh(spark, location, as_of)
+    store, built = published_warehouse(spark, location, root, as_of)
+    staged = {f"stg_{n}" if n != "procedure_codes" else "stg_procedures": df for n, df in wh.staged().items()}
+    tables = {**wh.raw, **staged, **built}
+    fc, fd, ag = built["fct_claims"], built["fct_denials"], built["fct_aging"]
     extra = {
-        "check_overpayment": quality.check_overpayment(wh.fct_claims),
-        "check_service_before_submission": quality.check_service_before_submission(wh.fct_claims),
-        "check_denial_after_submission": quality.check_denial_after_submission(wh.fct_denials),
-        "check_denied_have_denials": quality.check_denied_have_denials(wh.fct_claims, wh.fct_denials),
-        "check_aging_only_open": quality.check_aging_only_open(wh.fct_aging, wh.fct_claims),
+        "check_overpayment": ("fct_claims", quality.check_overpayment(fc)),
+        "check_service_before_submission": ("fct_claims", quality.check_service_before_submission(fc)),
+        "check_denial_after_submission": ("fct_denials", quality.check_denial_after_submission(fd)),
+        "check_denied_have_denials": ("fct_claims", quality.check_denied_have_denials(fc, fd)),
+        "check_aging_only_open": ("fct_aging", quality.check_aging_only_open(ag, fc)),
     }
     results = quality.run_rules(quality.with_rule_keys(tables), quality.default_rules(), extra)
-    store = TableStore(spark, root or fresh_root(spark, "quality"))
     return store.publish(results, "quality_results")
 
 

@@ -234,3 +234,22 @@ def incremental_vs_full_drift(
         a["claim_id"], a["claim_line_id"], "paid_incremental", "paid_full", "denials_incremental", "denials_full",
         "status_incremental", "status_full",
     )
+
+
+def published_warehouse(
+    spark: SparkSession,
+    location: str,
+    root: str | None = None,
+    as_of: dt.date = DEFAULT_AS_OF,
+    aging_edges=DEFAULT_AGING_EDGES,
+) -> tuple[TableStore, dict[str, DataFrame]]:
+    """The committed dimension, fact, aging and mart tables under ``root``, building them first if absent.
+
+    Checks and reports then read each table once from storage instead of
+    recomputing the lineage for every rule or report.
+    """
+    store = TableStore(spark, root or fresh_root(spark, "warehouse"))
+    names = DIMENSION_TABLES + FACT_TABLES + ("fct_aging",) + MART_TABLES
+    if any(n not in store.current_versions() for n in names):
+        full_build(spark, location, store.root, as_of, aging_edges)
+    return store, {n: store.read(n).drop("built_at") for n in names}
