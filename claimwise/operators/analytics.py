@@ -19,19 +19,18 @@ from claimwise.operators.joins import broadcast_if_bounded
 def claim_status_history(stg_claims: DataFrame) -> DataFrame:
     """Per claim line: distinct versions, first and current status, status changes and load span.
 
-    Claim lines are hash-partitioned by ``claim_id`` once; the de-duplication
-    window, the ordering window and the final aggregate all reuse it.
+    Exact copies (same line and load time) are collapsed by a grouped
+    aggregation first, which combines them map-side before any shuffle; the
+    ordering window and the final aggregate then share one partitioning.
     """
     key = ["claim_id", "claim_line_id"]
-    lines = stg_claims.select(*key, "claim_status", "_loaded_at").repartition("claim_id")
-    dedup = Window.partitionBy(*key, "_loaded_at").orderBy(F.col("claim_status").asc_nulls_last())
+    versions = stg_claims.groupBy(*key, "_loaded_at").agg(F.min("claim_status").alias("claim_status"))
     ordered = Window.partitionBy(*key).orderBy("_loaded_at")
-    v = (
-        lines.withColumn("_copy", F.row_number().over(dedup))
-        .where("_copy = 1")
-        .withColumn("_prev", F.lag("claim_status").over(ordered))
-        .withColumn("_pos", F.row_number().over(ordered))
-        .withColumn("_changed", F.when((F.col("_pos") > 1) & ~F.col("claim_status").eqNullSafe(F.col("_prev")), 1).otherwise(0))
+    v = versions.withColumn("_prev", F.lag("claim_status").over(ordered)).withColumn(
+        "_pos", F.row_number().over(ordered)
+    ).withColumn(
+        "_changed",
+        F.when((F.col("_pos") > 1) & ~F.col("claim_status").eqNullSafe(F.col("_prev")), 1).otherwise(0),
     )
     return v.groupBy(*key).agg(
         F.count(F.lit(1)).alias("versions"),

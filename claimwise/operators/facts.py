@@ -2,9 +2,8 @@
 
 Payments and denials are rolled up per claim *before* they meet the claim
 lines, which keeps the join one-to-one per line and stops payments x denials
-fan-out.  Current claim lines are hash-partitioned by ``claim_id`` once; the
-version window, both rollup joins and the later per-claim joins all reuse that
-partitioning.  Small lookups (payers, procedure codes, reason codes) are
+fan-out; both rollups are partitioned by ``claim_id`` and join the lines
+before any dimension lookup reshuffles them.  Small lookups (payers, procedure codes, reason codes) are
 broadcast after a row-count check; patients and providers grow with the data
 and are joined by shuffle unless they are proven small.
 """
@@ -28,8 +27,13 @@ CLAIM_LINE_KEY = ("claim_id", "claim_line_id")
 
 
 def current_claim_lines(stg_claims: DataFrame) -> DataFrame:
-    """Latest version of each claim line, hash-partitioned by ``claim_id`` for the per-claim joins."""
-    return latest_versions(stg_claims.repartition("claim_id"), list(CLAIM_LINE_KEY))
+    """Latest version of each claim line.
+
+    Spark keeps the newest row per line inside each input task before the
+    shuffle, so re-sent versions and exact double loads collapse map-side,
+    however many copies one line has.
+    """
+    return latest_versions(stg_claims, list(CLAIM_LINE_KEY))
 
 
 def current_payments(stg_payments: DataFrame) -> DataFrame:

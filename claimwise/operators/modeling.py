@@ -204,14 +204,17 @@ def provider_billing_anomaly_scores(lines: DataFrame, dim_providers: DataFrame,
     spec = dim_providers.select("provider_id", F.coalesce("specialty", F.lit("Unknown")).alias("specialty"))
     per = per.join(spec, "provider_id", "left").fillna({"specialty": "Unknown"})
     feats = ["avg_billed", "billed_spread"] + [f"share_{c}" for c in cats]
-    peer = Window.partitionBy("specialty")
-    out = per
+    # Peer statistics are one grouped aggregate per specialty (map-side combined), joined back.
+    peers = per.groupBy("specialty").agg(
+        F.count(F.lit(1)).alias("peer_count"),
+        *[F.avg(f).alias(f"_mu_{f}") for f in feats], *[F.stddev_pop(f).alias(f"_sd_{f}") for f in feats],
+    )
+    out = per.join(peers, "specialty")
     for f in feats:
-        mu, sd = F.avg(f).over(peer), F.stddev_pop(f).over(peer)
+        mu, sd = F.col(f"_mu_{f}"), F.col(f"_sd_{f}")
         out = out.withColumn(f"z_{f}", F.when(sd > 0, (F.coalesce(F.col(f), mu) - mu) / sd).otherwise(0.0))
     score = F.sqrt(sum(F.col(f"z_{f}") * F.col(f"z_{f}") for f in feats) / F.lit(len(feats)))
-    out = out.withColumn("anomaly_score", F.round(score, 4)).withColumn(
-        "peer_count", F.count(F.lit(1)).over(peer))
+    out = out.withColumn("anomaly_score", F.round(score, 4))
     rank = Window.partitionBy("specialty").orderBy(F.col("anomaly_score").desc(), "provider_id")
     return out.withColumn("rank_in_specialty", F.row_number().over(rank)).select(
         "provider_id", "specialty", "peer_count", "line_count", F.round("avg_billed", 2).alias("avg_billed"),

@@ -48,8 +48,7 @@ def claims_batch(wh: Warehouse, mark) -> DataFrame:
     Only claim rows newer than the mark are read (the mark is pushed to the
     scan); payment and denial rollups are recomputed for those claims alone.
     """
-    new_lines = latest_versions(incremental_filter(wh.stg_claims, mark).repartition("claim_id"),
-                                ["claim_id", "claim_line_id"])
+    new_lines = latest_versions(incremental_filter(wh.stg_claims, mark), ["claim_id", "claim_line_id"])
     claim_ids = new_lines.select("claim_id").distinct()
     pays = facts.claim_payment_rollup(wh.payments.join(claim_ids, "claim_id", "left_semi"))
     dens = facts.claim_denial_rollup(wh.denials.join(claim_ids, "claim_id", "left_semi"))

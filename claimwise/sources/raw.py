@@ -74,12 +74,8 @@ def read_source(
     """
     path = table_path(location, name, prefix, fmt)
     if fmt == "csv":
-        text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in _declared(name).fields])
-        reader = spark.read.option("header", True).option("mode", "FAILFAST")
-        if rename:
-            df = reader.csv(path)
-        else:
-            df = reader.schema(text_schema).csv(path)
+        # Every column is read as text (no inference) and matched by header name, not position.
+        df = spark.read.option("header", True).option("mode", "FAILFAST").option("inferSchema", False).csv(path)
     else:
         df = spark.read.format(fmt).load(path)
     if rename:
