@@ -353,7 +353,7 @@ PROVIDER_AR_SUMMARY_SQL = (f"WITH {CURRENT_CTES}, {FCT_CLAIMS_BODY}, {PROVIDER_A
                            "SELECT * FROM provider_ar_summary")
 
 # Monthly provider KPIs with current receivables and the health score.
-MART_REVENUE_KPIS_SQL = f"""WITH {CURRENT_CTES}, {FCT_CLAIMS_BODY}, {PROVIDER_REVENUE_BODY}, {PROVIDER_AR_BODY},
+DIM_PROVIDERS_BODY = """
 dim_providers AS (
   SELECT md5(provider_id) AS provider_key, trim(provider_name) AS provider_name, trim(specialty) AS specialty,
          CASE WHEN trim(specialty) IN ('Family Medicine', 'Internal Medicine', 'Pediatrics', 'General Practice')
@@ -369,6 +369,10 @@ dim_providers AS (
          trim(practice_name) AS practice_name
   FROM providers WHERE provider_id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY provider_id ORDER BY _loaded_at DESC) = 1)
+"""
+
+MART_REVENUE_KPIS_SQL = f"""WITH {CURRENT_CTES}, {FCT_CLAIMS_BODY}, {PROVIDER_REVENUE_BODY}, {PROVIDER_AR_BODY},
+{DIM_PROVIDERS_BODY}
 SELECT r.provider_key, r.revenue_month, p.provider_name, p.specialty, p.specialty_category, p.practice_name,
        r.gross_charges, r.net_collections, r.claim_volume, r.net_collection_rate, r.denial_rate,
        r.first_pass_resolution_rate, r.clean_claim_rate, r.avg_days_in_ar,
@@ -491,3 +495,198 @@ UNION ALL SELECT 'patients', patient_id, count(*), max(_loaded_at) FROM patients
 UNION ALL SELECT 'providers', provider_id, count(*), max(_loaded_at) FROM providers WHERE provider_id IS NOT NULL GROUP BY 2
 UNION ALL SELECT 'payers', payer_id, count(*), max(_loaded_at) FROM payers WHERE payer_id IS NOT NULL GROUP BY 2
 """
+
+
+def mean1_dec_sql(x: str) -> str:
+    """Mean of non-NULL decimals (at most two places) rounded to one place half away from zero."""
+    return ratio_sql(f"CAST(sum({x}) * 100 AS HUGEINT) * 10", f"count({x}) * 100", 1)
+
+
+# Open receivables snapshot with age, bucket and risk (default edges).
+FCT_AGING_SQL = f"""WITH {CURRENT_CTES}, {FCT_CLAIMS_BODY},
+a AS (SELECT *, datediff('day', submission_date, {AS_OF}) AS d FROM fct_claims
+      WHERE NOT is_paid AND NOT is_denied AND outstanding_balance > 0)
+SELECT claim_id, claim_line_id, patient_key, provider_key, payer_key, procedure_key, service_date, submission_date,
+       billed_amount, paid_amount, outstanding_balance, d AS days_outstanding,
+       CASE WHEN d <= 30 THEN '0-30 days' WHEN d <= 60 THEN '31-60 days' WHEN d <= 90 THEN '61-90 days'
+            WHEN d <= 120 THEN '91-120 days' ELSE '121+ days' END AS aging_bucket,
+       CASE WHEN d <= 30 THEN 1 WHEN d <= 60 THEN 2 WHEN d <= 90 THEN 3 WHEN d <= 120 THEN 4 ELSE 5 END
+         AS aging_bucket_sort,
+       coalesce(d > 120, false) AS is_at_risk,
+       CASE WHEN d > 120 AND outstanding_balance > 5000 THEN 'critical' WHEN d > 90 THEN 'high'
+            WHEN d > 30 THEN 'medium' ELSE 'low' END AS collection_risk_level
+FROM a
+"""
+
+# Current provider dimension with specialty group.
+DIM_PROVIDERS_SQL = """
+SELECT md5(provider_id) AS provider_key, provider_id, npi, trim(provider_name) AS provider_name,
+       lower(trim(provider_type)) AS provider_type, trim(specialty) AS specialty,
+       CASE WHEN trim(specialty) IN ('Family Medicine', 'Internal Medicine', 'Pediatrics', 'General Practice')
+              THEN 'Primary Care'
+            WHEN trim(specialty) IN ('Cardiology', 'Orthopedics', 'Neurology', 'Oncology', 'Gastroenterology',
+                                     'Pulmonology', 'Endocrinology', 'Rheumatology', 'Nephrology', 'Dermatology')
+              THEN 'Specialty'
+            WHEN trim(specialty) IN ('General Surgery', 'Orthopedic Surgery', 'Cardiovascular Surgery',
+                                     'Neurosurgery') THEN 'Surgical'
+            WHEN trim(specialty) IN ('Emergency Medicine', 'Urgent Care') THEN 'Emergency'
+            WHEN trim(specialty) IN ('Radiology', 'Pathology', 'Anesthesiology') THEN 'Ancillary'
+            ELSE 'Other' END AS specialty_category,
+       trim(practice_name) AS practice_name, upper(trim(practice_state)) AS practice_state, is_active
+FROM providers WHERE provider_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY provider_id ORDER BY _loaded_at DESC) = 1
+"""
+
+# Current procedure dimension: one row per normalised code.
+DIM_PROCEDURES_SQL = f"""WITH s AS ({STG_PROCEDURES_SQL}),
+cur AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY procedure_code ORDER BY _loaded_at DESC) = 1)
+SELECT md5(procedure_code) AS procedure_key, procedure_code, procedure_description, procedure_category, code_type,
+       standard_charge, rvu_work, rvu_practice, rvu_malpractice, rvu_total,
+       CASE WHEN standard_charge >= 5000 THEN 'high_cost' WHEN standard_charge >= 1000 THEN 'medium_cost'
+            WHEN standard_charge >= 250 THEN 'low_cost' ELSE 'minimal_cost' END AS cost_tier,
+       CASE WHEN rvu_total >= 10 THEN 'high_complexity' WHEN rvu_total >= 5 THEN 'medium_complexity'
+            WHEN rvu_total >= 1 THEN 'low_complexity' ELSE 'minimal_complexity' END AS rvu_complexity_tier
+FROM cur
+"""
+
+# Payments per payer, payment month and method.
+PAYMENT_METHOD_MIX_SQL = f"""WITH {CURRENT_CTES}, {FCT_CLAIMS_BODY}, {DIM_PAYERS_BODY}, {FCT_PAYMENTS_BODY}
+SELECT payer_key, date_trunc('month', payment_date)::DATE AS payment_month, payment_method,
+       count(*) AS payment_count, sum(paid_amount)::DECIMAL(18,2) AS method_total
+FROM fct_payments GROUP BY 1, 2, 3
+"""
+
+# Payer scorecard over all months, grouped by names.
+PAYER_SCORECARD_SQL = f"""WITH m AS ({MART_PAYER_PERFORMANCE_SQL})
+SELECT payer_name, plan_type, payer_category,
+       {mean1_dec_sql("payer_performance_score")}::DOUBLE AS performance_score,
+       {mean1_dec_sql("denial_rate_pct")}::DOUBLE AS denial_rate,
+       {mean1_dec_sql("collection_rate_pct")}::DOUBLE AS collection_rate,
+       {mean1_dec_sql("avg_days_to_payment")}::DOUBLE AS avg_days_to_payment,
+       round(sum(total_billed), 2)::DOUBLE AS total_billed, round(sum(total_paid), 2)::DOUBLE AS total_paid,
+       round(sum(total_denied), 2)::DOUBLE AS total_denied
+FROM m GROUP BY 1, 2, 3
+"""
+
+# Provider leaderboard over all months, grouped by names.
+PROVIDER_LEADERBOARD_SQL = f"""WITH {CURRENT_CTES}, {FCT_CLAIMS_BODY}, {PROVIDER_REVENUE_BODY}, {DIM_PROVIDERS_BODY},
+k AS (
+  SELECT p.provider_name, p.specialty, p.specialty_category, r.gross_collection_rate, r.denial_rate, r.claim_volume,
+         r.gross_charges, r.net_collections,
+         round(0.25 * r.net_collection_rate + 0.25 * r.first_pass_resolution_rate + 0.20 * (100 - r.denial_rate)
+               + 0.15 * r.clean_claim_rate
+               + 0.15 * CASE WHEN r.avg_days_in_ar <= 25 THEN 100 WHEN r.avg_days_in_ar <= 40 THEN 80
+                             WHEN r.avg_days_in_ar <= 60 THEN 60 WHEN r.avg_days_in_ar <= 90 THEN 40 ELSE 20 END, 1)
+           ::DECIMAL(18,1) AS revenue_health_score
+  FROM provider_monthly_revenue r LEFT JOIN dim_providers p ON p.provider_key = r.provider_key)
+SELECT provider_name, specialty, specialty_category,
+       {mean1_dec_sql("gross_collection_rate")}::DOUBLE AS collection_rate,
+       {mean1_dec_sql("denial_rate")}::DOUBLE AS denial_rate,
+       sum(claim_volume)::INTEGER AS claim_volume,
+       round(sum(gross_charges), 2)::DOUBLE AS gross_charges, round(sum(net_collections), 2)::DOUBLE AS net_collections,
+       {mean1_dec_sql("revenue_health_score")}::DOUBLE AS health_score
+FROM k GROUP BY 1, 2, 3
+"""
+
+# Denials per category and month.
+DENIALS_BY_CATEGORY_MONTH_SQL = f"""WITH m AS ({MART_DENIAL_SUMMARY_SQL})
+SELECT denial_category, strftime(denial_month, '%Y-%m') AS month, sum(total_denials) AS total_denials,
+       round(sum(total_denied_amount), 2)::DOUBLE AS denied_amount,
+       {mean1_dec_sql("appeal_overturn_rate_pct")}::DOUBLE AS overturn_rate,
+       sum(appeals_submitted) AS appeals_submitted, sum(appeals_overturned) AS appeals_overturned
+FROM m GROUP BY 1, 2
+"""
+
+# Status path of each claim line across loads.
+CLAIM_STATUS_HISTORY_SQL = f"""WITH {CURRENT_CTES},
+v AS (SELECT claim_id, claim_line_id, _loaded_at, min(claim_status) AS claim_status
+      FROM stg_claims GROUP BY 1, 2, 3),
+o AS (SELECT *, lag(claim_status) OVER w AS prev, row_number() OVER w AS pos
+      FROM v WINDOW w AS (PARTITION BY claim_id, claim_line_id ORDER BY _loaded_at))
+SELECT claim_id, claim_line_id, count(*) AS versions, first(claim_status ORDER BY _loaded_at) AS first_status,
+       first(claim_status ORDER BY _loaded_at DESC) AS current_status,
+       CAST(count(*) FILTER (WHERE pos > 1 AND claim_status IS DISTINCT FROM prev) AS INTEGER) AS status_changes,
+       min(_loaded_at) AS first_loaded_at, max(_loaded_at) AS last_loaded_at
+FROM o GROUP BY 1, 2
+"""
+
+# Load lag per feed and load month (late = more than 7 days).
+LATE_ARRIVAL_PROFILE_SQL = """
+WITH x AS (
+  SELECT 'claims' AS source_table, _loaded_at, datediff('day', submission_date, _loaded_at::DATE) AS lag
+  FROM claims WHERE submission_date IS NOT NULL
+  UNION ALL SELECT 'payments', _loaded_at, datediff('day', payment_date, _loaded_at::DATE)
+  FROM payments WHERE payment_date IS NOT NULL
+  UNION ALL SELECT 'denials', _loaded_at, datediff('day', denial_date, _loaded_at::DATE)
+  FROM denials WHERE denial_date IS NOT NULL)
+SELECT source_table, date_trunc('month', _loaded_at)::DATE AS load_month, count(*) AS row_count,
+       count(*) FILTER (WHERE lag > 7) AS late_rows, max(lag)::INTEGER AS max_lag_days
+FROM x GROUP BY 1, 2
+"""
+
+# Lines serviced outside the patient's coverage, or with an unknown patient.
+COVERAGE_GAP_CLAIMS_SQL = f"""WITH {CURRENT_CTES},
+p AS (SELECT patient_id, coverage_start_date, coverage_end_date FROM patients WHERE patient_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY _loaded_at DESC) = 1),
+j AS (SELECT l.claim_id, l.claim_line_id, l.patient_id, l.service_date, p.coverage_start_date, p.coverage_end_date,
+             CASE WHEN p.patient_id IS NULL THEN 'unknown_patient'
+                  WHEN p.coverage_start_date IS NOT NULL AND l.service_date < p.coverage_start_date THEN 'before_start'
+                  WHEN p.coverage_end_date IS NOT NULL AND l.service_date > p.coverage_end_date THEN 'after_end'
+             END AS reason
+      FROM lines l LEFT JOIN p ON p.patient_id = l.patient_id WHERE l.service_date IS NOT NULL)
+SELECT * FROM j WHERE reason IS NOT NULL
+"""
+
+# Lines billed to neither of the patient's payers.
+PAYER_MISMATCH_CLAIMS_SQL = f"""WITH {CURRENT_CTES},
+p AS (SELECT patient_id, primary_payer_id, secondary_payer_id FROM patients WHERE patient_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY _loaded_at DESC) = 1)
+SELECT l.claim_id, l.claim_line_id, l.patient_id, l.payer_id, p.primary_payer_id, p.secondary_payer_id
+FROM lines l JOIN p ON p.patient_id = l.patient_id
+WHERE l.payer_id IS NOT NULL AND NOT coalesce(l.payer_id = p.primary_payer_id, false)
+  AND NOT coalesce(l.payer_id = p.secondary_payer_id, false)
+"""
+
+# Billed and paid with every subtotal by payer category, plan and service month.
+PAYER_BILLING_ROLLUP_SQL = f"""WITH {CURRENT_CTES}, {FCT_CLAIMS_BODY}, {DIM_PAYERS_BODY},
+j AS (SELECT y.payer_category, y.plan_type, date_trunc('month', f.service_date)::DATE AS service_month,
+             f.billed_amount, f.paid_amount
+      FROM fct_claims f LEFT JOIN dim_payers y ON y.payer_key = f.payer_key)
+SELECT CAST(3 - (grouping(payer_category) + grouping(plan_type) + grouping(service_month)) AS INTEGER) AS grouping_level,
+       payer_category, plan_type, service_month, sum(billed_amount)::DECIMAL(18,2) AS billed,
+       sum(paid_amount)::DECIMAL(18,2) AS paid, count(*) AS lines
+FROM j GROUP BY ROLLUP (payer_category, plan_type, service_month)
+"""
+
+# Monthly receivables roll-forward with no missing month.
+AR_ROLLFORWARD_MONTHLY_SQL = f"""WITH {CURRENT_CTES},
+ch AS (SELECT date_trunc('month', submission_date)::DATE AS month, sum(billed_amount) AS c FROM lines
+       WHERE submission_date IS NOT NULL AND billed_amount IS NOT NULL GROUP BY 1),
+co AS (SELECT date_trunc('month', payment_date)::DATE AS month, sum(paid_amount) AS p FROM pays
+       WHERE payment_date IS NOT NULL AND paid_amount IS NOT NULL
+         AND claim_id IN (SELECT claim_id FROM lines) GROUP BY 1),
+span AS (SELECT min(month) AS lo, max(month) AS hi FROM (SELECT month FROM ch UNION ALL SELECT month FROM co)),
+months AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 MONTH))::DATE AS month FROM span WHERE lo IS NOT NULL),
+m AS (SELECT months.month, coalesce(ch.c, 0)::DECIMAL(18,2) AS new_charges,
+             coalesce(co.p, 0)::DECIMAL(18,2) AS collections
+      FROM months LEFT JOIN ch USING (month) LEFT JOIN co USING (month))
+SELECT month, new_charges, collections,
+       sum(new_charges - collections) OVER (ORDER BY month ROWS UNBOUNDED PRECEDING)::DECIMAL(18,2) AS closing_balance
+FROM m ORDER BY month
+"""
+
+# The contract period in force at each payment and the variance against its rate.
+CONTRACT_RATE_AT_PAYMENT_SQL = f"""WITH {CURRENT_CTES},
+billed AS (SELECT claim_id, sum(billed_amount) AS b FROM lines GROUP BY 1),
+cand AS (
+  SELECT p.payment_id, c.contract_rate_pct, c.effective_date
+  FROM pays p JOIN payer_contracts c ON c.payer_id = p.payer_id AND c.effective_date <= p.payment_date
+       AND (c.termination_date IS NULL OR c.termination_date >= p.payment_date)
+  QUALIFY row_number() OVER (PARTITION BY p.payment_id ORDER BY c.effective_date DESC,
+                             c.termination_date DESC NULLS FIRST, c.contract_rate_pct DESC) = 1)
+SELECT p.payment_id, p.payer_id, p.payment_date, c.contract_rate_pct, c.effective_date,
+       (CASE WHEN b.b > 0 AND c.contract_rate_pct IS NOT NULL
+             THEN {ratio_sql("(10000 * CAST(p.paid_amount * 100 AS HUGEINT) - CAST(c.contract_rate_pct * 100 AS HUGEINT) * CAST(b.b * 100 AS HUGEINT))", "CAST(b.b * 100 AS HUGEINT)", 2)} END)::DECIMAL(18,2)
+         AS rate_variance_pct
+FROM pays p LEFT JOIN cand c ON c.payment_id = p.payment_id LEFT JOIN billed b ON b.claim_id = p.claim_id
+"""

@@ -9,7 +9,7 @@ import pytest
 from claimwise.operators import reference_sql as R
 from claimwise.plans import jobs
 
-TABLES = ("claims", "payments", "denials", "patients", "providers", "payers", "procedure_codes", "denial_reason_codes")
+TABLES = ("claims", "payments", "denials", "patients", "providers", "payers", "procedure_codes", "denial_reason_codes", "payer_contracts")
 
 
 def norm(v):
@@ -58,6 +58,20 @@ def duck(medium):
     ("check_service_before_submission", R.CHECK_SERVICE_BEFORE_SUBMISSION_SQL),
     ("check_denied_have_denials", R.CHECK_DENIED_HAVE_DENIALS_SQL),
     ("current_versions", R.CURRENT_VERSIONS_SQL),
+    ("fct_aging", R.FCT_AGING_SQL),
+    ("dim_providers", R.DIM_PROVIDERS_SQL),
+    ("dim_procedures", R.DIM_PROCEDURES_SQL),
+    ("payment_method_mix", R.PAYMENT_METHOD_MIX_SQL),
+    ("payer_scorecard", R.PAYER_SCORECARD_SQL),
+    ("provider_leaderboard", R.PROVIDER_LEADERBOARD_SQL),
+    ("denials_by_category_month", R.DENIALS_BY_CATEGORY_MONTH_SQL),
+    ("claim_status_history", R.CLAIM_STATUS_HISTORY_SQL),
+    ("late_arrival_profile", R.LATE_ARRIVAL_PROFILE_SQL),
+    ("coverage_gap_claims", R.COVERAGE_GAP_CLAIMS_SQL),
+    ("payer_mismatch_claims", R.PAYER_MISMATCH_CLAIMS_SQL),
+    ("payer_billing_rollup", R.PAYER_BILLING_ROLLUP_SQL),
+    ("ar_rollforward_monthly", R.AR_ROLLFORWARD_MONTHLY_SQL),
+    ("contract_rate_at_payment", R.CONTRACT_RATE_AT_PAYMENT_SQL),
 ])
 def test_job_matches_reference_sql(spark, medium, duck, job, sql):
     got = getattr(jobs, job)(spark, medium)
