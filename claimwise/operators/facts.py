@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimwise.config import DEFAULT_AGING_EDGES, DEFAULT_AS_OF, validate_aging_edges
+from claimwise.config import BROADCAST_ROW_LIMIT, DEFAULT_AGING_EDGES, DEFAULT_AS_OF, validate_aging_edges
 from claimwise.functions.aging import aging_bucket_label, aging_bucket_sort
 from claimwise.functions.columns import MONEY, date_lit, days_between, flag, pct, surrogate_key, tier
 from claimwise.operators.joins import broadcast_if_bounded, lookup_join
@@ -79,14 +79,16 @@ def attach_dimension_keys(
     dim_providers: DataFrame,
     dim_payers: DataFrame,
     dim_procedures: DataFrame,
-    hot_providers: list | None = None,
+    hot_providers=None,
+    broadcast_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Add patient, provider, payer and procedure keys by exact id; unmatched ids give NULL keys.
 
     Each lookup is broadcast when a row count proves it small.  Otherwise it
-    is a shuffled join; for the provider lookup, ids in ``hot_providers``
-    (a few organisations carry a large share of all lines) are salted so
-    their lines spread over many tasks.
+    is a shuffled join; for the provider lookup, ids in ``hot_providers`` (a
+    list, or a function giving one, called only when the lookup is large; a
+    few organisations carry a large share of all lines) are salted so their
+    lines spread over many tasks.
     """
     out = lines
     for dim, id_col, key_col, hot in (
@@ -95,7 +97,8 @@ def attach_dimension_keys(
         (dim_patients, "patient_id", "patient_key", None),
         (dim_providers, "provider_id", "provider_key", hot_providers),
     ):
-        out = lookup_join(out, _key_lookup(dim, id_col, key_col), id_col, hot, ["claim_id", "claim_line_id"])
+        out = lookup_join(out, _key_lookup(dim, id_col, key_col), id_col, hot, ["claim_id", "claim_line_id"],
+                          max_rows=broadcast_rows)
     return out
 
 

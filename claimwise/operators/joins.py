@@ -73,10 +73,15 @@ def salted_left_join(
     return salted_fact.join(salted_lookup, [key, "_salt"], "left").drop("_salt")
 
 
-def lookup_join(fact: DataFrame, lookup: DataFrame, key: str, hot_values: list | None = None,
+def lookup_join(fact: DataFrame, lookup: DataFrame, key: str, hot_values=None,
                 salt_by: list[str] | None = None, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Left join to a lookup: broadcast if it is proven small, else salted for hot keys, else shuffled."""
+    """Left join to a lookup: broadcast if it is proven small, else salted for hot keys, else shuffled.
+
+    ``hot_values`` may be a list or a function returning one; the function is
+    only called when the lookup is too large to broadcast.
+    """
     small = broadcast_if_bounded(lookup, max_rows)
-    if small is not lookup or not hot_values or not salt_by:
+    if small is not lookup or hot_values is None or not salt_by:
         return fact.join(small, key, "left")
-    return salted_left_join(fact, lookup, key, hot_values, salt_by)
+    hot = hot_values() if callable(hot_values) else hot_values
+    return salted_left_join(fact, lookup, key, hot, salt_by)

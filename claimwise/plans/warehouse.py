@@ -16,7 +16,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwise.config import DEFAULT_AGING_EDGES, DEFAULT_AS_OF, RAW_TABLES, SEED_TABLES, validate_aging_edges
+from claimwise.config import (
+    BROADCAST_ROW_LIMIT, DEFAULT_AGING_EDGES, DEFAULT_AS_OF, RAW_TABLES, SEED_TABLES, validate_aging_edges,
+)
 from claimwise.operators import dimensions, facts, marts, staging
 from claimwise.operators.joins import frequent_values
 from claimwise.sources.raw import load_seed, read_source
@@ -56,8 +58,10 @@ class Warehouse:
         as_of: dt.date = DEFAULT_AS_OF,
         aging_edges=DEFAULT_AGING_EDGES,
         seeds: Mapping[str, DataFrame] | None = None,
+        broadcast_rows: int = BROADCAST_ROW_LIMIT,
     ):
         self.spark = spark
+        self.broadcast_rows = broadcast_rows
         self.raw = tables if isinstance(tables, LazyTables) else dict(tables)
         self.seeds = seeds if isinstance(seeds, LazyTables) else dict(seeds or {})
         self.as_of = as_of
@@ -72,6 +76,7 @@ class Warehouse:
         aging_edges=DEFAULT_AGING_EDGES,
         prefix: str = "",
         loaded_until=None,
+        broadcast_rows: int = BROADCAST_ROW_LIMIT,
     ) -> "Warehouse":
         """Read the seven feeds and two lookups from ``location``.
 
@@ -84,7 +89,7 @@ class Warehouse:
 
         tables = LazyTables({n: (lambda n=n: feed(n)) for n in RAW_TABLES})
         seeds = LazyTables({n: (lambda n=n: load_seed(spark, n, location, prefix)) for n in SEED_TABLES})
-        return cls(spark, tables, as_of, aging_edges, seeds)
+        return cls(spark, tables, as_of, aging_edges, seeds, broadcast_rows)
 
     # staging
     @cached_property
@@ -178,7 +183,7 @@ class Warehouse:
         d = dims or {n: self.table(n) for n in ("dim_patients", "dim_providers", "dim_payers", "dim_procedures")}
         return facts.attach_dimension_keys(
             lines, d["dim_patients"], d["dim_providers"], d["dim_payers"], d["dim_procedures"],
-            hot_providers=self.hot_providers,
+            hot_providers=lambda: self.hot_providers, broadcast_rows=self.broadcast_rows,
         )
 
     @cached_property

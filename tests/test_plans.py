@@ -45,3 +45,17 @@ def test_salted_join_equals_plain_join_for_large_lookups(spark):
     plain = fact.join(lookup, "provider_id", "left")
     assert salted.count() == 2000
     assert salted.exceptAll(plain.select(*salted.columns)).count() == 0
+
+
+def test_fact_without_broadcast_matches_broadcast_plan(spark, small):
+    from claimwise.operators.joins import frequent_values
+
+    plain = Warehouse.from_location(spark, small).fct_claims
+    wh = Warehouse.from_location(spark, small, broadcast_rows=0)
+    # PRV0000001 is the shared organisation provider that carries a large share of lines
+    assert "PRV0000001" in frequent_values(wh.raw["claims"].select("provider_id"), "provider_id")
+    shuffled = wh.fct_claims
+    plan = shuffled._jdf.queryExecution().optimizedPlan().toString()
+    assert "_salt" in plan
+    assert shuffled.count() == plain.count()
+    assert shuffled.exceptAll(plain).count() == 0
