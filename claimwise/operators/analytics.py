@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimwise.functions.columns import MONEY, first_of_month
+from claimwise.functions.columns import MONEY, first_of_month, pct
 from claimwise.operators.joins import broadcast_if_bounded
 
 
@@ -208,3 +208,29 @@ def ar_rollforward_monthly(lines: DataFrame, payments: DataFrame) -> DataFrame:
     w = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     bal = F.sum(F.col("new_charges") - F.col("collections")).over(w)
     return m.withColumn("closing_balance", bal.cast(MONEY)).orderBy("month")
+
+
+def appeal_outcome_by_reason(fct_denials: DataFrame) -> DataFrame:
+    """Per payer and reason code: denials, appeals filed, their outcomes and the amount recovered.
+
+    Counts each current denial once (the denial fact repeats a denial per
+    line of its claim, so it is first reduced to one row per denial and payer).
+    """
+    one = fct_denials.groupBy("denial_id", "payer_key").agg(
+        F.first("denial_reason_code").alias("denial_reason_code"),
+        F.first("appeal_status").alias("appeal_status"),
+        F.first("is_appealed").alias("is_appealed"),
+        F.first("denied_amount").alias("denied_amount"),
+    )
+    status = F.col("appeal_status")
+    g = one.groupBy("payer_key", "denial_reason_code").agg(
+        F.count(F.lit(1)).alias("denials"),
+        F.count(F.when(F.col("is_appealed"), 1)).alias("appeals_filed"),
+        F.count(F.when(status == "overturned", 1)).alias("overturned"),
+        F.count(F.when(status == "upheld", 1)).alias("upheld"),
+        F.count(F.when(status.isin("submitted", "in_review"), 1)).alias("pending"),
+        F.coalesce(F.sum(F.when(status == "overturned", F.col("denied_amount"))), F.lit(0)).cast(MONEY)
+        .alias("recovered_amount"),
+    )
+    decided = F.col("overturned") + F.col("upheld")
+    return g.withColumn("overturn_rate_pct", pct("overturned", decided, scale=0))

@@ -690,3 +690,18 @@ SELECT p.payment_id, p.payer_id, p.payment_date, c.contract_rate_pct, c.effectiv
          AS rate_variance_pct
 FROM pays p LEFT JOIN cand c ON c.payment_id = p.payment_id LEFT JOIN billed b ON b.claim_id = p.claim_id
 """
+
+# Appeal outcomes per payer and reason code, one row per current denial and payer.
+APPEAL_OUTCOME_BY_REASON_SQL = f"""WITH {CURRENT_CTES}, {FCT_CLAIMS_BODY}, {FCT_DENIALS_BODY},
+one AS (SELECT DISTINCT denial_id, payer_key, denial_reason_code, appeal_status, is_appealed, denied_amount
+        FROM fct_denials),
+g AS (SELECT payer_key, denial_reason_code, count(*) AS denials,
+             count(*) FILTER (WHERE is_appealed) AS appeals_filed,
+             count(*) FILTER (WHERE appeal_status = 'overturned') AS overturned,
+             count(*) FILTER (WHERE appeal_status = 'upheld') AS upheld,
+             count(*) FILTER (WHERE appeal_status IN ('submitted', 'in_review')) AS pending,
+             coalesce(sum(denied_amount) FILTER (WHERE appeal_status = 'overturned'), 0)::DECIMAL(18,2)
+               AS recovered_amount
+      FROM one GROUP BY 1, 2)
+SELECT *, {pct_sql("overturned", "overturned + upheld", money=False)} AS overturn_rate_pct FROM g
+"""

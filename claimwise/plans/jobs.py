@@ -691,3 +691,10 @@ def provider_billing_anomaly_scores(spark, location):
 
     wh = _wh(spark, location)
     return run(wh.claim_lines, wh.dim_providers, wh.dim_procedures)
+
+
+def appeal_outcome_by_reason(spark, location):
+    """Appeal outcomes per payer and reason code: filed, overturned, upheld, pending and recovered."""
+    from claimwise.operators.analytics import appeal_outcome_by_reason as run
+
+    return run(_wh(spark, location).fct_denials)

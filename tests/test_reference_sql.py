@@ -72,6 +72,7 @@ def duck(medium):
     ("payer_billing_rollup", R.PAYER_BILLING_ROLLUP_SQL),
     ("ar_rollforward_monthly", R.AR_ROLLFORWARD_MONTHLY_SQL),
     ("contract_rate_at_payment", R.CONTRACT_RATE_AT_PAYMENT_SQL),
+    ("appeal_outcome_by_reason", R.APPEAL_OUTCOME_BY_REASON_SQL),
 ])
 def test_job_matches_reference_sql(spark, medium, duck, job, sql):
     got = getattr(jobs, job)(spark, medium)
