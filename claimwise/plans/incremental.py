@@ -31,7 +31,8 @@ def incremental_filter(source: DataFrame, mark, col: str = "_loaded_at") -> Data
     return source.where(F.col(col) > F.lit(mark))
 
 
-def _null_safe_match(left: DataFrame, right: DataFrame, keys: Sequence[str]):
+def null_safe_match(left: DataFrame, right: DataFrame, keys: Sequence[str]):
+    """Join condition equating ``keys`` of both sides, with NULL equal to NULL."""
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
@@ -45,7 +46,7 @@ def merge_upsert(target: DataFrame | None, batch: DataFrame, replace_keys: Seque
         return batch
     target = sync_columns(target, batch)
     keys = batch.select(*replace_keys).distinct()
-    kept = target.join(keys, _null_safe_match(target, keys, replace_keys), "left_anti")
+    kept = target.join(keys, null_safe_match(target, keys, replace_keys), "left_anti")
     return kept.unionByName(batch)
 
 

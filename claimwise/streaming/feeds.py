@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwise.plans.incremental import merge_upsert
+from claimwise.plans.incremental import null_safe_match, merge_upsert
 from claimwise.plans.storage import TableStore
 from claimwise.schemas import RAW_SCHEMAS
 from claimwise.sources.raw import conform_source
@@ -46,7 +46,12 @@ def batch_run_id(batch_id: int) -> str:
 
 
 class UpsertSink:
-    """``foreachBatch`` sink that upserts each micro-batch into a versioned table by key."""
+    """``foreachBatch`` sink that upserts each micro-batch into a versioned table by key.
+
+    ``combine(touched, batch)`` merges the batch with the target rows of the
+    keys it touches (for example keeping the newer version, or adding deltas);
+    without it, batch rows simply replace target rows of the same key.
+    """
 
     def __init__(self, store: TableStore, table: str, keys: Sequence[str], combine=None):
         self.store, self.table, self.keys = store, table, list(keys)
@@ -58,7 +63,11 @@ class UpsertSink:
         if done is not None and done >= run_id:
             return
         target = self.store.read(self.table)
-        rows = batch if self.combine is None or target is None else self.combine(target, batch)
+        rows = batch
+        if self.combine is not None and target is not None:
+            keys = batch.select(*self.keys).distinct()
+            touched = target.join(keys, null_safe_match(target, keys, self.keys), "left_semi")
+            rows = self.combine(touched, batch)
         self.store.write(merge_upsert(target, rows, self.keys), self.table, run_id)
         self.store.commit(run_id, [self.table])
 
