@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from claimwise.functions.columns import MONEY, first_of_month, pct
 from claimwise.operators.joins import broadcast_if_bounded
+from claimwise.operators.quantiles import exact_group_quantiles
 
 
 def claim_status_history(stg_claims: DataFrame) -> DataFrame:
@@ -167,13 +168,17 @@ def top_denial_reasons_per_payer(denials: DataFrame, lines: DataFrame, top_n: in
 
 
 def billed_amount_outliers(lines: DataFrame, fence: float = 3.0, min_lines: int = 20) -> DataFrame:
-    """Lines billed above q3 + ``fence`` x IQR of their procedure code (codes with at least ``min_lines`` lines)."""
+    """Lines billed above q3 + ``fence`` x IQR of their procedure code (codes with at least ``min_lines`` lines).
+
+    Quartiles are exact (linear interpolation) but computed by bucketed
+    selection, so a procedure code with a huge share of lines is never sorted
+    or buffered in one task.
+    """
     p = lines.where((F.col("billed_amount") > 0) & F.col("procedure_code").isNotNull())
-    stats = p.groupBy("procedure_code").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile(F.col("billed_amount").cast("double"), F.array(F.lit(0.25), F.lit(0.75))).alias("_q"),
-    ).where(F.col("_n") >= min_lines).select(
-        "procedure_code", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3")
+    stats = exact_group_quantiles(p, "procedure_code", "billed_amount", [0.25, 0.75]).where(
+        F.col("_n") >= min_lines
+    ).select(
+        "procedure_code", F.col("q0").alias("q1"), F.col("q1").alias("q3")
     ).withColumn("upper_fence", F.col("q3") + F.lit(fence) * (F.col("q3") - F.col("q1")))
     return p.join(stats, "procedure_code", "inner").where(
         F.col("billed_amount").cast("double") > F.col("upper_fence")

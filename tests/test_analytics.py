@@ -176,3 +176,28 @@ def test_sketch_estimates_within_bounds(spark, medium):
             assert abs(top[code] - c) <= 0.001 * n
         if code is not None and c < 0.009 * n:
             assert code not in top
+
+
+def test_exact_group_quantiles_match_numpy(spark):
+    import random
+
+    from claimwise.operators.quantiles import exact_group_quantiles
+
+    rng = random.Random(7)
+    # one hot group with many ties, a few small groups and a NULL value, made up for the test
+    rows = [("hot", float(rng.choice(range(50)))) for _ in range(5000)]
+    rows += [(f"g{i}", float(rng.random() * 100)) for i in range(30) for _ in range(i + 1)]
+    rows += [("g0", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.0, 0.25, 0.5, 0.75, 0.99, 1.0]
+    got = {r.g: (r._n, [r[f"q{i}"] for i in range(len(probs))])
+           for r in exact_group_quantiles(df, "g", "v", probs, buckets=16).collect()}
+    by = defaultdict(list)
+    for g, v in rows:
+        if v is not None:
+            by[g].append(v)
+    assert set(got) == set(by)
+    for g, vals in by.items():
+        n, qs = got[g]
+        assert n == len(vals)
+        assert np.allclose(qs, np.percentile(vals, [p * 100 for p in probs]))
