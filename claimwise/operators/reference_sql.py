@@ -705,3 +705,48 @@ g AS (SELECT payer_key, denial_reason_code, count(*) AS denials,
       FROM one GROUP BY 1, 2)
 SELECT *, {pct_sql("overturned", "overturned + upheld", money=False)} AS overturn_rate_pct FROM g
 """
+
+# Reason code to category by the built-in code table.
+DENIAL_CATEGORY_BY_CODE_SQL = """
+SELECT denial_id, upper(trim(denial_reason_code)) AS denial_reason_code,
+       CASE WHEN upper(trim(denial_reason_code)) IN ('1', '2', '3') THEN 'Patient Responsibility'
+            WHEN upper(trim(denial_reason_code)) IN ('4', '5', '181', '182', '236') THEN 'Coding Error'
+            WHEN upper(trim(denial_reason_code)) IN ('16', '151', '226', '227') THEN 'Missing Information'
+            WHEN upper(trim(denial_reason_code)) IN ('18') THEN 'Duplicate'
+            WHEN upper(trim(denial_reason_code)) IN ('26', '27', '31', '32', '33', '109') THEN 'Eligibility'
+            WHEN upper(trim(denial_reason_code)) IN ('29') THEN 'Timely Filing'
+            WHEN upper(trim(denial_reason_code)) IN ('39', '55', '136', '197') THEN 'Authorization'
+            WHEN upper(trim(denial_reason_code)) IN ('49', '170') THEN 'Medical Necessity'
+            WHEN upper(trim(denial_reason_code)) IN ('50', '96', '167', '204') THEN 'Non-Covered Service'
+            WHEN upper(trim(denial_reason_code)) IN ('23', '45', '97') THEN 'Contractual'
+            WHEN upper(trim(denial_reason_code)) IN ('35', '119', '222') THEN 'Benefit Limit'
+            WHEN upper(trim(denial_reason_code)) IN ('234') THEN 'Bundling'
+            WHEN upper(trim(denial_reason_code)) IN ('242') THEN 'Out of Network'
+            ELSE 'Uncategorized' END AS mapped_category
+FROM denials WHERE denial_id IS NOT NULL
+"""
+
+# Denial rows dated before their claim's submission.
+CHECK_DENIAL_AFTER_SUBMISSION_SQL = f"""WITH {CURRENT_CTES}, {FCT_CLAIMS_BODY}, {FCT_DENIALS_BODY}
+SELECT denial_id, claim_id, claim_line_id, submission_date, denial_date,
+       datediff('day', submission_date, denial_date) AS days_diff
+FROM fct_denials WHERE denial_date < submission_date
+"""
+
+# Aging rows paired with each paid or denied line of the same claim.
+CHECK_AGING_ONLY_OPEN_SQL = f"""WITH {CURRENT_CTES}, {FCT_CLAIMS_BODY}
+SELECT a.claim_id, a.claim_line_id, c.claim_line_id AS matched_line_id, c.claim_status, c.is_paid, c.is_denied
+FROM fct_claims a JOIN fct_claims c ON c.claim_id = a.claim_id AND (c.is_paid OR c.is_denied)
+WHERE NOT a.is_paid AND NOT a.is_denied AND a.outstanding_balance > 0
+"""
+
+# Five most frequent reason codes per payer of the denied claim's lines.
+TOP_DENIAL_REASONS_PER_PAYER_SQL = f"""WITH {CURRENT_CTES},
+cp AS (SELECT DISTINCT claim_id, payer_id FROM lines),
+g AS (SELECT cp.payer_id, d.denial_reason_code, count(*) AS denial_count,
+             sum(d.denied_amount)::DECIMAL(18,2) AS denied_amount
+      FROM dens d JOIN cp ON cp.claim_id = d.claim_id GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY payer_id ORDER BY denial_count DESC,
+                                   denial_reason_code ASC NULLS LAST) AS rank FROM g)
+SELECT payer_id, denial_reason_code, CAST(rank AS INTEGER) AS rank, denial_count, denied_amount FROM r WHERE rank <= 5
+"""

@@ -73,6 +73,10 @@ def duck(medium):
     ("ar_rollforward_monthly", R.AR_ROLLFORWARD_MONTHLY_SQL),
     ("contract_rate_at_payment", R.CONTRACT_RATE_AT_PAYMENT_SQL),
     ("appeal_outcome_by_reason", R.APPEAL_OUTCOME_BY_REASON_SQL),
+    ("denial_category_by_code", R.DENIAL_CATEGORY_BY_CODE_SQL),
+    ("check_denial_after_submission", R.CHECK_DENIAL_AFTER_SUBMISSION_SQL),
+    ("check_aging_only_open", R.CHECK_AGING_ONLY_OPEN_SQL),
+    ("top_denial_reasons_per_payer", R.TOP_DENIAL_REASONS_PER_PAYER_SQL),
 ])
 def test_job_matches_reference_sql(spark, medium, duck, job, sql):
     got = getattr(jobs, job)(spark, medium)
