@@ -750,3 +750,62 @@ r AS (SELECT *, row_number() OVER (PARTITION BY payer_id ORDER BY denial_count D
                                    denial_reason_code ASC NULLS LAST) AS rank FROM g)
 SELECT payer_id, denial_reason_code, CAST(rank AS INTEGER) AS rank, denial_count, denied_amount FROM r WHERE rank <= 5
 """
+
+# Rows breaking a not-null rule: raw ids and the required staged columns.
+CHECK_NOT_NULL_SQL = f"""WITH {CURRENT_CTES}
+SELECT 'claims' AS table_name, 'claim_id' AS column_name, CAST(NULL AS VARCHAR) AS row_ref, _loaded_at AS loaded_at
+FROM claims WHERE claim_id IS NULL
+UNION ALL SELECT 'payments', 'payment_id', NULL, _loaded_at FROM payments WHERE payment_id IS NULL
+UNION ALL SELECT 'denials', 'denial_id', NULL, _loaded_at FROM denials WHERE denial_id IS NULL
+UNION ALL SELECT 'patients', 'patient_id', NULL, _loaded_at FROM patients WHERE patient_id IS NULL
+UNION ALL SELECT 'providers', 'provider_id', NULL, _loaded_at FROM providers WHERE provider_id IS NULL
+UNION ALL SELECT 'payers', 'payer_id', NULL, _loaded_at FROM payers WHERE payer_id IS NULL
+UNION ALL SELECT 'procedure_codes', 'procedure_code', NULL, _loaded_at FROM procedure_codes WHERE procedure_code IS NULL
+UNION ALL SELECT 'stg_claims', 'claim_line_id', claim_id, _loaded_at FROM stg_claims WHERE claim_line_id IS NULL
+UNION ALL SELECT 'stg_claims', 'billed_amount', claim_id, _loaded_at FROM stg_claims WHERE billed_amount IS NULL
+UNION ALL SELECT 'stg_claims', 'service_date', claim_id, _loaded_at FROM stg_claims WHERE service_date IS NULL
+UNION ALL SELECT 'stg_denials', 'claim_id', denial_id, _loaded_at FROM denials
+  WHERE denial_id IS NOT NULL AND claim_id IS NULL
+UNION ALL SELECT 'stg_denials', 'denied_amount', denial_id, _loaded_at FROM denials
+  WHERE denial_id IS NOT NULL AND denied_amount IS NULL
+UNION ALL SELECT 'stg_payments', 'paid_amount', payment_id, _loaded_at FROM payments
+  WHERE payment_id IS NOT NULL AND paid_amount IS NULL
+"""
+
+# Normalised status and method values outside their accepted lists.
+CHECK_ACCEPTED_VALUES_SQL = """
+SELECT 'stg_claims' AS table_name, 'claim_status' AS column_name, v AS value, count(*) AS occurrences
+FROM (SELECT lower(trim(claim_status)) AS v FROM claims WHERE claim_id IS NOT NULL)
+WHERE v IS NOT NULL AND v NOT IN ('submitted', 'accepted', 'denied', 'paid', 'appealed') GROUP BY v
+UNION ALL
+SELECT 'stg_denials', 'appeal_status', v, count(*)
+FROM (SELECT coalesce(lower(trim(appeal_status)), 'none') AS v FROM denials WHERE denial_id IS NOT NULL)
+WHERE v NOT IN ('none', 'submitted', 'in_review', 'overturned', 'upheld') GROUP BY v
+UNION ALL
+SELECT 'stg_payments', 'payment_method', v, count(*)
+FROM (SELECT lower(trim(payment_method)) AS v FROM payments WHERE payment_id IS NOT NULL)
+WHERE v IS NOT NULL AND v NOT IN ('eft', 'check', 'virtual_card') GROUP BY v
+"""
+
+# Staged amounts outside their inclusive bounds.
+CHECK_BETWEEN_SQL = """
+SELECT 'stg_claims' AS table_name, 'billed_amount' AS column_name, claim_line_id AS row_ref,
+       round(billed_amount, 2)::DECIMAL(18,2) AS value
+FROM claims WHERE claim_id IS NOT NULL AND (round(billed_amount, 2) < 0 OR round(billed_amount, 2) > 999999)
+UNION ALL SELECT 'stg_denials', 'denied_amount', denial_id, round(denied_amount, 2)::DECIMAL(18,2)
+FROM denials WHERE denial_id IS NOT NULL AND round(denied_amount, 2) < 0
+UNION ALL SELECT 'stg_payments', 'paid_amount', payment_id, round(paid_amount, 2)::DECIMAL(18,2)
+FROM payments WHERE payment_id IS NOT NULL AND round(paid_amount, 2) < 0
+"""
+
+# Distinct payment ids sharing claim, payment date and paid amount.
+DUPLICATE_PAYMENT_DETECTION_SQL = f"""WITH {CURRENT_CTES}
+SELECT claim_id, payment_date, paid_amount, count(DISTINCT payment_id) AS payment_count,
+       string_agg(payment_id, ', ' ORDER BY payment_id) AS payment_ids,
+       (paid_amount * count(DISTINCT payment_id))::DECIMAL(18,2) AS total_paid
+FROM pays WHERE claim_id IS NOT NULL AND payment_date IS NOT NULL AND paid_amount IS NOT NULL
+GROUP BY 1, 2, 3 HAVING count(DISTINCT payment_id) >= 2
+"""
+
+# Every claims row (no mark: first run or full refresh).
+NEW_ROWS_SINCE_MARK_SQL = "SELECT claim_id, claim_line_id, claim_status, billed_amount, _loaded_at FROM claims"

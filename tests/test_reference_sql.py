@@ -77,6 +77,11 @@ def duck(medium):
     ("check_denial_after_submission", R.CHECK_DENIAL_AFTER_SUBMISSION_SQL),
     ("check_aging_only_open", R.CHECK_AGING_ONLY_OPEN_SQL),
     ("top_denial_reasons_per_payer", R.TOP_DENIAL_REASONS_PER_PAYER_SQL),
+    ("check_not_null", R.CHECK_NOT_NULL_SQL),
+    ("check_accepted_values", R.CHECK_ACCEPTED_VALUES_SQL),
+    ("check_between", R.CHECK_BETWEEN_SQL),
+    ("duplicate_payment_detection", R.DUPLICATE_PAYMENT_DETECTION_SQL),
+    ("new_rows_since_mark", R.NEW_ROWS_SINCE_MARK_SQL),
 ])
 def test_job_matches_reference_sql(spark, medium, duck, job, sql):
     got = getattr(jobs, job)(spark, medium)
