@@ -809,3 +809,60 @@ GROUP BY 1, 2, 3 HAVING count(DISTINCT payment_id) >= 2
 
 # Every claims row (no mark: first run or full refresh).
 NEW_ROWS_SINCE_MARK_SQL = "SELECT claim_id, claim_line_id, claim_status, billed_amount, _loaded_at FROM claims"
+
+# Repeated values of the columns that must be unique.
+CHECK_UNIQUE_SQL = """
+WITH v AS (
+  SELECT 'claims' AS table_name, 'claim_id' AS column_name, claim_id AS value FROM claims
+  UNION ALL SELECT 'payments', 'payment_id', payment_id FROM payments
+  UNION ALL SELECT 'denials', 'denial_id', denial_id FROM denials
+  UNION ALL SELECT 'patients', 'patient_id', patient_id FROM patients
+  UNION ALL SELECT 'providers', 'provider_id', provider_id FROM providers
+  UNION ALL SELECT 'payers', 'payer_id', payer_id FROM payers
+  UNION ALL SELECT 'procedure_codes', 'procedure_code', procedure_code FROM procedure_codes
+  UNION ALL SELECT 'stg_denials', 'denial_id', denial_id FROM denials
+  UNION ALL SELECT 'stg_payments', 'payment_id', payment_id FROM payments
+  UNION ALL SELECT 'stg_patients', 'patient_id', patient_id FROM patients
+  UNION ALL SELECT 'stg_providers', 'provider_id', provider_id FROM providers
+  UNION ALL SELECT 'stg_payers', 'payer_id', payer_id FROM payers
+  UNION ALL SELECT 'stg_procedures', 'procedure_code', upper(trim(procedure_code)) FROM procedure_codes)
+SELECT table_name, column_name, value, count(*) AS occurrences FROM v WHERE value IS NOT NULL
+GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""
+
+# Newest load per feed, its age at 2026-01-01 00:00 and the freshness status.
+SOURCE_FRESHNESS_SQL = """
+WITH m AS (
+  SELECT 'claims' AS source_table, max(_loaded_at) AS max_loaded_at FROM claims
+  UNION ALL SELECT 'denials', max(_loaded_at) FROM denials
+  UNION ALL SELECT 'patients', max(_loaded_at) FROM patients
+  UNION ALL SELECT 'payers', max(_loaded_at) FROM payers
+  UNION ALL SELECT 'payments', max(_loaded_at) FROM payments
+  UNION ALL SELECT 'procedure_codes', max(_loaded_at) FROM procedure_codes
+  UNION ALL SELECT 'providers', max(_loaded_at) FROM providers),
+a AS (SELECT source_table, max_loaded_at,
+             CAST(epoch_us(TIMESTAMP '2026-01-01 00:00:00') - epoch_us(max_loaded_at) AS DOUBLE) / 3.6e9 AS age_hours
+      FROM m)
+SELECT source_table, max_loaded_at, age_hours,
+       CASE WHEN age_hours IS NULL OR age_hours > 48 THEN 'error' WHEN age_hours > 24 THEN 'warn' ELSE 'pass' END
+         AS status
+FROM a
+"""
+
+# Rows and declared columns of each raw feed.
+RAW_SOURCE_LOAD_SQL = """
+SELECT 'claims' AS source_table, count(*) AS row_count, 14 AS column_count FROM claims
+UNION ALL SELECT 'denials', count(*), 10 FROM denials
+UNION ALL SELECT 'patients', count(*), 9 FROM patients
+UNION ALL SELECT 'payers', count(*), 8 FROM payers
+UNION ALL SELECT 'payments', count(*), 11 FROM payments
+UNION ALL SELECT 'procedure_codes', count(*), 9 FROM procedure_codes
+UNION ALL SELECT 'providers', count(*), 10 FROM providers
+"""
+
+# Rows and distinct keys of the two lookups.
+LOOKUP_SEED_LOAD_SQL = """
+SELECT 'denial_reason_codes' AS seed_name, count(*) AS row_count, count(DISTINCT denial_code) AS distinct_keys
+FROM denial_reason_codes
+UNION ALL SELECT 'payer_contracts', count(*), count(DISTINCT payer_id) FROM payer_contracts
+"""

@@ -82,6 +82,10 @@ def duck(medium):
     ("check_between", R.CHECK_BETWEEN_SQL),
     ("duplicate_payment_detection", R.DUPLICATE_PAYMENT_DETECTION_SQL),
     ("new_rows_since_mark", R.NEW_ROWS_SINCE_MARK_SQL),
+    ("check_unique", R.CHECK_UNIQUE_SQL),
+    ("source_freshness", R.SOURCE_FRESHNESS_SQL),
+    ("raw_source_load", R.RAW_SOURCE_LOAD_SQL),
+    ("lookup_seed_load", R.LOOKUP_SEED_LOAD_SQL),
 ])
 def test_job_matches_reference_sql(spark, medium, duck, job, sql):
     got = getattr(jobs, job)(spark, medium)
