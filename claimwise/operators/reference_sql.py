@@ -866,3 +866,23 @@ SELECT 'denial_reason_codes' AS seed_name, count(*) AS row_count, count(DISTINCT
 FROM denial_reason_codes
 UNION ALL SELECT 'payer_contracts', count(*), count(DISTINCT payer_id) FROM payer_contracts
 """
+
+# Payer scorecard rows of government payers.
+FILTER_SEGMENTS_SQL = f"""WITH s AS ({PAYER_SCORECARD_SQL})
+SELECT payer_name, plan_type, payer_category, performance_score, denial_rate, collection_rate
+FROM s WHERE payer_category IN ('government')
+"""
+
+# Payers with a traffic-light band by performance score.
+PAYER_SCORE_BANDS_SQL = f"""WITH s AS ({PAYER_SCORECARD_SQL})
+SELECT payer_name, plan_type, payer_category, performance_score,
+       CASE WHEN performance_score < 40 THEN 'red' WHEN performance_score < 65 THEN 'amber' ELSE 'green' END AS band
+FROM s
+"""
+
+# Distinct specialty groups and payer categories offered as filters.
+FILTER_OPTIONS_SQL = f"""WITH s AS ({PAYER_SCORECARD_SQL}), b AS ({PROVIDER_LEADERBOARD_SQL})
+SELECT DISTINCT 'specialty' AS filter_name, specialty_category AS option FROM b WHERE specialty_category IS NOT NULL
+UNION
+SELECT DISTINCT 'payer_category', payer_category FROM s WHERE payer_category IS NOT NULL
+"""

@@ -86,6 +86,9 @@ def duck(medium):
     ("source_freshness", R.SOURCE_FRESHNESS_SQL),
     ("raw_source_load", R.RAW_SOURCE_LOAD_SQL),
     ("lookup_seed_load", R.LOOKUP_SEED_LOAD_SQL),
+    ("filter_segments", R.FILTER_SEGMENTS_SQL),
+    ("payer_score_bands", R.PAYER_SCORE_BANDS_SQL),
+    ("filter_options", R.FILTER_OPTIONS_SQL),
 ])
 def test_job_matches_reference_sql(spark, medium, duck, job, sql):
     got = getattr(jobs, job)(spark, medium)
