@@ -13,6 +13,8 @@ latest committed run.
 from __future__ import annotations
 
 import datetime as dt
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,14 +30,19 @@ _COMMIT_SCHEMA = T.StructType([
 
 
 def shared_work_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for intermediate tables: ``spark.checkpoint.dir``.
+    """The folder for intermediate tables that every executor can read: ``spark.checkpoint.dir``.
 
-    Falls back to the SQL warehouse folder when no checkpoint folder is set;
-    both are shared storage on a cluster, never a machine-local temp folder.
+    A session on one machine (``local[...]``) without that setting gets a new
+    temporary folder as its checkpoint folder.  A cluster without it is an
+    error, because files in a machine's own folder are lost to the others.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        d = spark.conf.get("spark.sql.warehouse.dir")
+        master = spark.sparkContext.master
+        if not re.match(r"local(\[|$)", master):
+            raise ValueError(f"set spark.checkpoint.dir to a folder shared by all executors (master is {master})")
+        d = tempfile.mkdtemp(prefix="claimwise-")
+        spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
 
 
@@ -50,6 +57,18 @@ def fresh_root(spark: SparkSession, job: str) -> str:
     return f"{shared_work_dir(spark)}/claimwise/{job}/{new_run_id()}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once under the shared work folder and return the table read back.
+
+    Cuts the lineage of a plan that several later steps use: a lost executor
+    re-reads the files instead of repeating the work, and column pruning and
+    filters reach them.
+    """
+    path = fresh_root(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class TableStore:
     """Versioned Parquet tables under ``root`` with an append-only commit log."""
 
