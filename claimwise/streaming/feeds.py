@@ -29,16 +29,17 @@ def read_feed_stream(
 ) -> DataFrame:
     """Stream the Parquet files of one raw feed in ``location``, conformed to its contract.
 
-    ``file_glob`` selects the feed's files inside a shared folder (default
-    ``<name>.parquet`` or ``<name>*.parquet``-style names); leave it None
-    when the folder holds only this feed.
+    By default the feed is ``<location>/<name>.parquet``, one file or a folder
+    of part files.  ``file_glob`` instead selects files directly in ``location``.
     """
     reader = spark.readStream.schema(RAW_SCHEMAS[name])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return conform_source(reader.parquet(location), name)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+        return conform_source(reader.parquet(location), name)
+    # The bracket makes this a pattern: Spark then accepts a file as well as a folder.
+    return conform_source(reader.parquet(f"{location.rstrip('/')}/{name}.parque[t]"), name)
 
 
 def batch_run_id(batch_id: int) -> str:
@@ -78,8 +79,3 @@ def run_to_completion(writer, checkpoint: str) -> None:
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-
-
-def as_iso_micros(c) -> F.Column:
-    """Timestamp as sortable text with microseconds, for exchange with Python state."""
-    return F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")

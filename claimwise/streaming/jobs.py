@@ -7,22 +7,15 @@ stateful step keeps the version with the greatest ``_loaded_at``.
 
 from __future__ import annotations
 
-import json
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from claimwise.functions.columns import MONEY
 from claimwise.operators import staging
+from claimwise.operators.facts import claim_payment_rollup
+from claimwise.operators.versions import latest_versions
 from claimwise.plans.storage import TableStore, fresh_root
-from claimwise.streaming.feeds import UpsertSink, as_iso_micros, read_feed_stream, run_to_completion
-
-
-def _glob(name: str, file_glob):
-    return f"{name}.parquet" if file_glob is None else (file_glob or None)
+from claimwise.streaming.feeds import UpsertSink, read_feed_stream, run_to_completion
 
 
 def _store(spark, root, job):
@@ -42,161 +35,54 @@ def streaming_claim_status_upsert(spark: SparkSession, location: str, root: str
     older row arriving late never wins, and exact copies change nothing.
     """
     store = _store(spark, root, "claim_status_stream")
-    staged = staging.stg_claims(read_feed_stream(spark, location, "claims", _glob("claims", file_glob),
+    staged = staging.stg_claims(read_feed_stream(spark, location, "claims", file_glob,
                                                  max_files_per_trigger))
     latest = staged.groupBy("claim_id", "claim_line_id").agg(
         F.max_by(F.struct(*CLAIM_LINE_COLUMNS), "_loaded_at").alias("v")
     ).select("claim_id", "claim_line_id", *[F.col(f"v.{c}").alias(c) for c in CLAIM_LINE_COLUMNS])
 
-    def newer(target, batch):
-        both = target.unionByName(batch)
-        from claimwise.operators.versions import latest_versions
-
-        return latest_versions(both, ["claim_id", "claim_line_id"])
-
-    sink = UpsertSink(store, "claim_lines", ["claim_id", "claim_line_id"], combine=newer)
+    keys = ["claim_id", "claim_line_id"]
+    sink = UpsertSink(store, "claim_lines", keys, combine=_newer(keys))
     run_to_completion(latest.writeStream.outputMode("update").foreachBatch(sink), f"{store.root}/_checkpoints/claims")
     return store.read("claim_lines")
 
 
-# ------------------------------------------------------- payment rollup
-_ROLLUP_OUT = ("claim_id string, total_paid_amount string, total_allowed_amount string, "
-               "total_adjustment_amount string, total_patient_responsibility string, "
-               "first_payment_date string, last_payment_date string, payment_count long")
-_AMOUNTS = ("paid_amount", "allowed_amount", "adjustment_amount", "patient_responsibility")
-
-
-def _sum_text(values):
-    vals = [Decimal(v) for v in values if v is not None]
-    return str(sum(vals)) if vals else None
-
-
-def _claim_rollup_state(key, batches, state):
-    """Per claim: keep the newest version of each payment, emit the claim's recomputed totals."""
-    current = json.loads(state.get[0]) if state.exists else {}
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            seen = current.get(row.payment_id)
-            if seen is None or row.loaded_at > seen[0]:
-                current[row.payment_id] = [row.loaded_at, row.payment_date,
-                                           *[getattr(row, a) for a in _AMOUNTS]]
-    state.update((json.dumps(current),))
-    versions = list(current.values())
-    dates = [v[1] for v in versions if v[1] is not None]
-    yield pd.DataFrame([{
-        "claim_id": key[0],
-        **{f"total_{a}" if a != "adjustment_amount" else "total_adjustment_amount": _sum_text(v[2 + i] for v in versions)
-           for i, a in enumerate(_AMOUNTS)},
-        "first_payment_date": min(dates) if dates else None,
-        "last_payment_date": max(dates) if dates else None,
-        "payment_count": len(versions),
-    }])
+# ------------------------------------------------------- payments
+def _newer(keys: list[str]):
+    """Of the stored rows and the new ones, the latest version of each key."""
+    return lambda target, batch: latest_versions(target.unionByName(batch), keys)
 
 
-def streaming_payment_rollup(spark: SparkSession, location: str, root: str | None = None,
-                             file_glob=None, max_files_per_trigger=None) -> DataFrame:
-    """Per-claim payment totals over the newest version of each payment, maintained by a stream.
+def _current_payments(spark, location, store: TableStore, file_glob, max_files_per_trigger) -> DataFrame:
+    """The newest version of every payment, upserted by payment id from each micro-batch.
 
-    A custom stateful operator (``applyInPandasWithState``) keeps, per claim,
-    the newest version of each of its payments, so a corrected re-send
-    replaces the old amounts and a double load counts once.
+    A re-sent payment replaces its earlier version even if it now names
+    another claim, payer or date, and a double load changes nothing.
     """
+    staged = staging.stg_payments(read_feed_stream(spark, location, "payments", file_glob, max_files_per_trigger))
+    upsert = UpsertSink(store, "payments", ["payment_id"], combine=_newer(["payment_id"]))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        upsert(latest_versions(batch, ["payment_id"]), batch_id)
+
+    run_to_completion(staged.writeStream.foreachBatch(apply), f"{store.root}/_checkpoints/payments")
+    return store.read("payments")
+
+
+def streaming_payment_rollup(spark: SparkSession, location: str, root: str | None = None,
+                             file_glob=None, max_files_per_trigger=None) -> DataFrame:
+    """Per-claim payment totals over the newest version of each payment, which a stream maintains."""
     store = _store(spark, root, "payment_rollup_stream")
-    staged = staging.stg_payments(read_feed_stream(spark, location, "payments", _glob("payments", file_glob),
-                                                   max_files_per_trigger))
-    rows = staged.select(
-        "claim_id", "payment_id", as_iso_micros("_loaded_at").alias("loaded_at"),
-        F.date_format("payment_date", "yyyy-MM-dd").alias("payment_date"),
-        *[F.col(a).cast("string").alias(a) for a in _AMOUNTS],
-    )
-    rollup = rows.groupBy("claim_id").applyInPandasWithState(
-        _claim_rollup_state, _ROLLUP_OUT, "versions string", "update", GroupStateTimeout.NoTimeout
-    )
-    typed = rollup.select(
-        "claim_id",
-        *[F.col(c).cast(MONEY).alias(c) for c in ("total_paid_amount", "total_allowed_amount",
-                                                   "total_adjustment_amount", "total_patient_responsibility")],
-        F.to_date("first_payment_date").alias("first_payment_date"),
-        F.to_date("last_payment_date").alias("last_payment_date"),
-        F.col("payment_count").cast("bigint").alias("payment_count"),
-    )
-    sink = UpsertSink(store, "claim_payment_rollup", ["claim_id"])
-    run_to_completion(typed.writeStream.outputMode("update").foreachBatch(sink), f"{store.root}/_checkpoints/rollup")
-    return store.read("claim_payment_rollup")
-
-
-# ------------------------------------------------------- daily cash posting
-_DELTA_OUT = "payment_date string, payer_id string, d_count long, d_amount string, has_amount long"
-
-
-def _payment_delta_state(key, batches, state):
-    """Per payment: when a newer version arrives, retract the old posting and add the new one."""
-    cur = json.loads(state.get[0]) if state.exists else None
-    start = cur
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            if cur is None or row.loaded_at > cur[0]:
-                cur = [row.loaded_at, row.payment_date, row.payer_id, row.paid_amount]
-    if cur is start:
-        return
-    state.update((json.dumps(cur),))
-    out = []
-    if start is not None:
-        out.append({"payment_date": start[1], "payer_id": start[2], "d_count": -1,
-                    "d_amount": None if start[3] is None else str(-Decimal(start[3])),
-                    "has_amount": 0 if start[3] is None else -1})
-    out.append({"payment_date": cur[1], "payer_id": cur[2], "d_count": 1, "d_amount": cur[3],
-                "has_amount": 0 if cur[3] is None else 1})
-    yield pd.DataFrame(out)
-
-
-def _add_deltas(target: DataFrame, batch: DataFrame) -> DataFrame:
-    keys = ["payment_date", "payer_id"]
-    both = target.unionByName(batch)
-    return both.groupBy(*[F.col(k) for k in keys]).agg(
-        F.sum("payment_count").alias("payment_count"),
-        F.sum("posted_amount").cast(MONEY).alias("posted_amount"),
-        F.sum("_amounts").alias("_amounts"),
-    )
+    return claim_payment_rollup(_current_payments(spark, location, store, file_glob, max_files_per_trigger))
 
 
 def streaming_daily_cash_posting(spark: SparkSession, location: str, root: str | None = None,
                                  file_glob=None, max_files_per_trigger=None) -> DataFrame:
-    """Daily posted cash per payer over the newest version of each payment, late arrivals included.
-
-    Per payment, a stateful operator emits a retraction of its previous
-    posting and the new posting whenever a newer version arrives; the sink
-    adds these deltas to the daily totals.  No watermark drops late rows.
-    """
+    """Daily posted cash per payer over the newest version of each payment, late arrivals included."""
     store = _store(spark, root, "cash_posting_stream")
-    staged = staging.stg_payments(read_feed_stream(spark, location, "payments", _glob("payments", file_glob),
-                                                   max_files_per_trigger))
-    rows = staged.select(
-        "payment_id", as_iso_micros("_loaded_at").alias("loaded_at"),
-        F.date_format("payment_date", "yyyy-MM-dd").alias("payment_date"), "payer_id",
-        F.col("paid_amount").cast("string").alias("paid_amount"),
-    )
-    deltas = rows.groupBy("payment_id").applyInPandasWithState(
-        _payment_delta_state, _DELTA_OUT, "current string", "append", GroupStateTimeout.NoTimeout
-    )
-    per_day = deltas.select(
-        F.to_date("payment_date").alias("payment_date"), "payer_id",
-        F.col("d_count").alias("payment_count"), F.col("d_amount").cast(MONEY).alias("posted_amount"),
-        F.col("has_amount").alias("_amounts"),
-    )
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy("payment_date", "payer_id").agg(
-            F.sum("payment_count").alias("payment_count"), F.sum("posted_amount").cast(MONEY).alias("posted_amount"),
-            F.sum("_amounts").alias("_amounts"),
-        )
-        UpsertSink(store, "cash_posting", ["payment_date", "payer_id"], combine=_add_deltas)(summed, batch_id)
-
-    run_to_completion(per_day.writeStream.outputMode("append").foreachBatch(apply), f"{store.root}/_checkpoints/cash")
-    out = store.read("cash_posting")
-    return out.where(F.col("payment_count") > 0).select(
-        "payment_date", "payer_id", F.col("payment_count").cast("bigint").alias("payment_count"),
-        F.when(F.col("_amounts") > 0, F.col("posted_amount")).cast(MONEY).alias("posted_amount"),
+    current = _current_payments(spark, location, store, file_glob, max_files_per_trigger)
+    return current.groupBy("payment_date", "payer_id").agg(
+        F.count(F.lit(1)).alias("payment_count"), F.sum("paid_amount").cast(MONEY).alias("posted_amount"),
     )
 
 
@@ -225,7 +111,7 @@ def streaming_denial_quarantine(spark: SparkSession, location: str, root: str |
     exactly-once: a restarted query neither loses nor repeats rows.
     """
     base = root or fresh_root(spark, "denial_quarantine_stream")
-    raw = read_feed_stream(spark, location, "denials", _glob("denials", file_glob), max_files_per_trigger)
+    raw = read_feed_stream(spark, location, "denials", file_glob, max_files_per_trigger)
     checked = raw.withColumn("reason", denial_failure_reason(raw))
     bad = checked.where(F.col("reason").isNotNull()).select("denial_id", "claim_id", "reason", "_loaded_at")
     good = staging.stg_denials(checked.where(F.col("reason").isNull()).drop("reason"))
@@ -251,7 +137,7 @@ def streaming_load_volume_by_hour(spark: SparkSession, location: str, root: str
     store = _store(spark, root, "load_volume_stream")
     parts = []
     for name, id_col in _FEED_IDS.items():
-        s = read_feed_stream(spark, location, name, _glob(name, file_glob), max_files_per_trigger)
+        s = read_feed_stream(spark, location, name, file_glob, max_files_per_trigger)
         parts.append(s.select(F.lit(name).alias("source_table"),
                               F.date_trunc("hour", "_loaded_at").cast("timestamp_ntz").alias("load_hour"),
                               F.col(id_col).alias("record_id")))

@@ -93,3 +93,17 @@ def test_denial_quarantine_and_hourly_volume(spark, small):
         F.count(F.lit(1)).alias("row_count"), F.count_distinct("claim_id").alias("distinct_ids"))
     mine = vol.where("source_table = 'claims'").select("load_hour", "row_count", "distinct_ids")
     assert mine.exceptAll(by_hour).count() == 0 and by_hour.exceptAll(mine).count() == 0
+
+
+def test_streams_read_a_folder_of_part_files_and_move_a_payment_between_claims(spark):
+    # payments made up for the test: P1 is re-sent under another claim
+    rows = [
+        {"payment_id": "P1", "claim_id": "A", "paid_amount": Decimal("10"), "_loaded_at": T(2024, 1, 1)},
+        {"payment_id": "P2", "claim_id": "A", "paid_amount": Decimal("5"), "_loaded_at": T(2024, 1, 1)},
+        {"payment_id": "P1", "claim_id": "B", "paid_amount": Decimal("11"), "_loaded_at": T(2024, 1, 2)},
+    ]
+    feed = tempfile.mkdtemp(prefix="feeds-")
+    raw(spark, "payments", rows).repartition(3).write.parquet(f"{feed}/payments.parquet")
+    got = {r.claim_id: (r.total_paid_amount, r.payment_count)
+           for r in jobs.streaming_payment_rollup(spark, feed, max_files_per_trigger=1).collect()}
+    assert got == {"A": (Decimal("5.00"), 1), "B": (Decimal("11.00"), 1)}
