@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimwise.config import DEFAULT_AS_OF
 from claimwise.functions.columns import calendar_diff, date_lit, flag, surrogate_key, tier
-from claimwise.operators.versions import latest_versions
+from claimwise.operators.versions import latest_by_key
 
 # Specialty names (exact, case-sensitive) of each provider specialty group; anything else is 'Other'.
 SPECIALTY_GROUPS: dict[str, tuple[str, ...]] = {
@@ -41,7 +41,7 @@ def specialty_category(specialty) -> F.Column:
 
 
 def dim_providers(stg_providers: DataFrame) -> DataFrame:
-    cur = latest_versions(stg_providers, ["provider_id"])
+    cur = latest_by_key(stg_providers, "provider_id")
     return cur.select(
         surrogate_key("provider_id").alias("provider_key"),
         "provider_id", "npi", "provider_name", "provider_type", "specialty",
@@ -51,7 +51,7 @@ def dim_providers(stg_providers: DataFrame) -> DataFrame:
 
 
 def dim_payers(stg_payers: DataFrame) -> DataFrame:
-    cur = latest_versions(stg_payers, ["payer_id"])
+    cur = latest_by_key(stg_payers, "payer_id")
     return cur.select(
         surrogate_key("payer_id").alias("payer_key"),
         "payer_id", "payer_name", "plan_type", "payer_category",
@@ -62,7 +62,7 @@ def dim_payers(stg_payers: DataFrame) -> DataFrame:
 
 
 def dim_patients(stg_patients: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    cur = latest_versions(stg_patients, ["patient_id"])
+    cur = latest_by_key(stg_patients, "patient_id")
     end = F.coalesce(F.col("coverage_end_date"), date_lit(as_of))
     return cur.select(
         surrogate_key("patient_id").alias("patient_key"),
@@ -75,7 +75,7 @@ def dim_patients(stg_patients: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> Dat
 
 
 def dim_procedures(stg_procedures: DataFrame) -> DataFrame:
-    cur = latest_versions(stg_procedures, ["procedure_code"])
+    cur = latest_by_key(stg_procedures, "procedure_code")
     return cur.select(
         surrogate_key("procedure_code").alias("procedure_key"),
         "procedure_code", "procedure_description", "procedure_category", "code_type",

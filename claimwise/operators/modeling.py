@@ -147,38 +147,36 @@ def save_model(model: PipelineModel, path: str) -> str:
     return path
 
 
-def monthly_collections_forecast(payments: DataFrame, lines: DataFrame, horizon: int = 3, history: int = 12) -> DataFrame:
-    """Per payer: collections forecast for the ``horizon`` months after its last month of payments.
+def monthly_collections_forecast(payments: DataFrame, lines: DataFrame, horizon: int = 3) -> DataFrame:
+    """Per payer (NULL is one): collections forecast for the ``horizon`` months after the feed's last month.
 
-    A least-squares line is fitted to each payer's last ``history`` monthly
-    totals (computed from grouped sums, no Python), with months without
-    payments counted as 0; forecasts are clipped at 0.
+    A least-squares line is fitted to all of a payer's monthly totals, from
+    its first month with payments to the feed's last; months without payments
+    add nothing to the sums but count as 0.  Forecasts are clipped at 0.
     """
     claim_ids = lines.select("claim_id").distinct()
     monthly = payments.where(F.col("payment_date").isNotNull() & F.col("paid_amount").isNotNull()).join(
         claim_ids, "claim_id", "left_semi"
     ).groupBy("payer_id", F.trunc("payment_date", "month").alias("month")).agg(
-        F.sum("paid_amount").cast("double").alias("collections")
+        F.sum("paid_amount").cast("double").alias("y")
     )
-    last = monthly.groupBy("payer_id").agg(F.max("month").alias("last_month"))
-    grid = last.select("payer_id", "last_month", F.explode(F.sequence(F.lit(0), F.lit(history - 1))).alias("back"))
-    grid = grid.withColumn("month", F.add_months("last_month", -F.col("back")))
-    hist = grid.join(monthly, ["payer_id", "month"], "left").withColumn(
-        "y", F.coalesce("collections", F.lit(0.0))).withColumn("x", F.lit(history - 1) - F.col("back").cast("double"))
-    fit = hist.groupBy("payer_id", "last_month").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"), F.sum(F.col("x") * F.col("x")).alias("sxx"),
+    end = monthly.agg(F.max("month").alias("last_month"))
+    # x counts months back from the feed's last month: 0, -1, -2, ...
+    x = F.months_between("month", "last_month")
+    fit = monthly.crossJoin(F.broadcast(end)).groupBy("payer_id", "last_month").agg(
+        (F.lit(1) - F.min(x)).alias("n"), F.sum("y").alias("sy"), F.sum(x * F.col("y")).alias("sxy"),
     )
-    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(0.0)
-    fit = fit.withColumn("slope", slope).withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n"))
-    ahead = fit.select("payer_id", "last_month", "slope", "intercept",
-                       F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
+    # Sums over x = 0, -1, ..., 1 - n.
+    n = F.col("n")
+    sx, sxx = -n * (n - 1) / 2, n * (n - 1) * (2 * n - 1) / 6
+    slope = F.when(n > 1, (n * F.col("sxy") - sx * F.col("sy")) / (n * sxx - sx * sx)).otherwise(0.0)
+    fit = fit.withColumn("slope", slope).withColumn("intercept", (F.col("sy") - F.col("slope") * sx) / n)
+    ahead = fit.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     return ahead.select(
         "payer_id",
         F.add_months("last_month", F.col("step")).alias("forecast_month"),
         F.col("step").cast("int").alias("months_ahead"),
-        F.round(F.greatest(F.col("intercept") + F.col("slope") * (F.lit(history - 1) + F.col("step")), F.lit(0.0)), 2)
+        F.round(F.greatest(F.col("intercept") + F.col("slope") * F.col("step"), F.lit(0.0)), 2)
         .alias("forecast_collections"),
         F.round("slope", 2).alias("monthly_trend"),
     )

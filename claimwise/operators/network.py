@@ -1,48 +1,28 @@
-"""Provider networks: connected components of providers who billed for the same patient.
-
-The provider-patient links form a bipartite graph.  Components are found by
-min-label propagation with DataFrames: each round, every patient takes the
-smallest label among its providers and every provider the smallest label
-among its patients; labels only decrease, and the loop stops when a round
-changes nothing.  Each round is two grouped aggregations (map-side combined,
-so a provider with many patients is one partial minimum per task), and the
-labels are checkpointed to the shared checkpoint folder every round, so the
-lineage stays short and a lost executor only repeats the last round.
-"""
+"""Provider networks: connected components of providers who billed for the same patient."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
+from claimwise.operators.components import connected_components
+
 
+def provider_shared_patient_components(lines: DataFrame) -> DataFrame:
+    """Per provider: ``component_id`` (smallest provider id in its component) and ``component_size``.
 
-def provider_shared_patient_components(lines: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Per provider: ``component_id`` (smallest provider id in its component) and ``component_size``."""
-    spark = lines.sparkSession
-    providers = lines.where(F.col("provider_id").isNotNull()).select("provider_id").distinct()
-    edges = (
-        lines.where(F.col("provider_id").isNotNull() & F.col("patient_id").isNotNull())
-        .select("provider_id", "patient_id").distinct()
-        .checkpoint()
+    Providers and patients are the nodes of one graph; the prefix keeps their
+    ids apart and puts providers first, so the smallest node is a provider.
+    """
+    billed = lines.where(F.col("provider_id").isNotNull())
+    edges = billed.where(F.col("patient_id").isNotNull()).select(
+        F.concat(F.lit("1"), "patient_id").alias("u"), F.concat(F.lit("0"), "provider_id").alias("v")
+    )
+    groups = connected_components(edges).where(F.col("node").startswith("0")).select(
+        F.expr("substring(node, 2)").alias("provider_id"), F.expr("substring(component, 2)").alias("component_id")
     )
-    labels = providers.select("provider_id", F.col("provider_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        patient_label = edges.join(labels, "provider_id").groupBy("patient_id").agg(F.min("label").alias("plabel"))
-        offered = edges.join(patient_label, "patient_id").groupBy("provider_id").agg(F.min("plabel").alias("offer"))
-        updated = labels.join(offered, "provider_id", "left").select(
-            "provider_id",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"),
-        ).checkpoint()
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "provider_id", F.col("label").alias("component_id"), "component_size"
+    labels = billed.select("provider_id").distinct().join(groups, "provider_id", "left").select(
+        "provider_id", F.coalesce("component_id", "provider_id").alias("component_id")
     )
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select("provider_id", "component_id", "component_size")

@@ -23,6 +23,17 @@ def latest_versions(df: DataFrame, keys: Sequence[str], order_col: str = "_loade
     return df.withColumn("_version_rank", F.row_number().over(w)).where("_version_rank = 1").drop("_version_rank")
 
 
+def latest_by_key(df: DataFrame, key: str, order_col: str = "_loaded_at") -> DataFrame:
+    """The row with the greatest ``order_col`` for each value of ``key``, as a grouped aggregate.
+
+    Spark knows that a grouped table has one row per key, so it drops a left
+    join to it from every plan that uses none of its columns.
+    """
+    others = [c for c in df.columns if c != key]
+    latest = df.groupBy(key).agg(F.max_by(F.struct(*others), order_col).alias("_latest"))
+    return latest.select(*[F.col(c) if c == key else F.col(f"_latest.{c}") for c in df.columns])
+
+
 def version_summary(df: DataFrame, source_table: str, keys: Sequence[str]) -> DataFrame:
     """Per key: ``record_key`` (key values joined by ``|``, NULL as empty), versions seen and latest load."""
     record_key = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys])
