@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from claimwise.config import DEFAULT_AGING_EDGES, DEFAULT_AS_OF
 from claimwise.functions.denial_codes import map_denial_category
 from claimwise.operators import marts, quality, reports, versions
+from claimwise.plans.storage import TableStore, warehouse_root
 from claimwise.plans.warehouse import Warehouse
 from claimwise.sources import raw as raw_sources
 
@@ -27,6 +28,11 @@ def _wh(spark: SparkSession, location: str, as_of: dt.date = DEFAULT_AS_OF, edge
     return Warehouse.from_location(spark, location, as_of=as_of, aging_edges=edges)
 
 
+def _published(spark: SparkSession, location: str, name: str, df: DataFrame) -> DataFrame:
+    """Publish a table of the warehouse over ``location``, replacing its earlier version, and read it back."""
+    return TableStore(spark, warehouse_root(spark, location)).publish(df, name)
+
+
 # ---------------------------------------------------------------- staging
 def _staged_view(df: DataFrame, name: str) -> DataFrame:
     df.createOrReplaceTempView(name)
@@ -67,19 +73,19 @@ def current_versions(spark, location):
 
 # ------------------------------------------------------------- dimensions
 def dim_providers(spark, location):
-    return _wh(spark, location).dim_providers
+    return _published(spark, location, "dim_providers", _wh(spark, location).dim_providers)
 
 
 def dim_payers(spark, location, as_of: dt.date = DEFAULT_AS_OF):
-    return _wh(spark, location, as_of).dim_payers
+    return _published(spark, location, "dim_payers", _wh(spark, location, as_of).dim_payers)
 
 
 def dim_patients(spark, location, as_of: dt.date = DEFAULT_AS_OF):
-    return _wh(spark, location, as_of).dim_patients
+    return _published(spark, location, "dim_patients", _wh(spark, location, as_of).dim_patients)
 
 
 def dim_procedures(spark, location):
-    return _wh(spark, location).dim_procedures
+    return _published(spark, location, "dim_procedures", _wh(spark, location).dim_procedures)
 
 
 # ------------------------------------------------------------------ facts
@@ -98,24 +104,24 @@ def denial_category_by_code(spark, location, overrides: Mapping[str, str] | None
 
 
 def fct_claims(spark, location, as_of: dt.date = DEFAULT_AS_OF):
-    return _wh(spark, location, as_of).fct_claims
+    return _published(spark, location, "fct_claims", _wh(spark, location, as_of).fct_claims)
 
 
 def fct_denials(spark, location):
-    return _wh(spark, location).fct_denials
+    return _published(spark, location, "fct_denials", _wh(spark, location).fct_denials)
 
 
 def fct_payments(spark, location):
-    return _wh(spark, location).fct_payments
+    return _published(spark, location, "fct_payments", _wh(spark, location).fct_payments)
 
 
 def fct_aging(spark, location, as_of: dt.date = DEFAULT_AS_OF, edges: Sequence[int] = DEFAULT_AGING_EDGES):
-    return _wh(spark, location, as_of, edges).fct_aging
+    return _published(spark, location, "fct_aging", _wh(spark, location, as_of, edges).fct_aging)
 
 
 # ------------------------------------------------------------------ marts
 def mart_denial_summary(spark, location):
-    return _wh(spark, location).mart_denial_summary
+    return _published(spark, location, "mart_denial_summary", _wh(spark, location).mart_denial_summary)
 
 
 def payer_monthly_metrics(spark, location, as_of: dt.date = DEFAULT_AS_OF):
@@ -127,7 +133,7 @@ def payment_method_mix(spark, location):
 
 
 def mart_payer_performance(spark, location, as_of: dt.date = DEFAULT_AS_OF):
-    return _wh(spark, location, as_of).mart_payer_performance.select(*marts.MART_PAYER_PERFORMANCE_COLUMNS)
+    return _published(spark, location, "mart_payer_performance", _wh(spark, location, as_of).mart_payer_performance).select(*marts.MART_PAYER_PERFORMANCE_COLUMNS)
 
 
 def provider_monthly_revenue(spark, location, as_of: dt.date = DEFAULT_AS_OF):
@@ -139,7 +145,7 @@ def provider_ar_summary(spark, location, as_of: dt.date = DEFAULT_AS_OF):
 
 
 def mart_revenue_kpis(spark, location, as_of: dt.date = DEFAULT_AS_OF):
-    return _wh(spark, location, as_of).mart_revenue_kpis.select(*marts.MART_REVENUE_KPIS_COLUMNS)
+    return _published(spark, location, "mart_revenue_kpis", _wh(spark, location, as_of).mart_revenue_kpis).select(*marts.MART_REVENUE_KPIS_COLUMNS)
 
 
 # ---------------------------------------------------------------- reports
@@ -504,146 +510,6 @@ def dashboard_refresh(spark, location, as_of: dt.date = DEFAULT_AS_OF, root: str
     return result
 
 
-# ------------------------------------------------------------ incremental
-def fct_claims_incremental_merge(spark, location, cutoffs=None, as_of: dt.date = DEFAULT_AS_OF):
-    """Claim-line fact after one merge run per cutoff (default: up to the split time, then all rows)."""
-    from claimwise.plans import runs
-
-    out = runs.incremental_fact_merge(spark, location, "fct_claims", cutoffs or (runs.DEFAULT_SPLIT, None), as_of)
-    return out.select("claim_id", "claim_line_id", "claim_status", "billed_amount", "paid_amount", "denied_amount",
-                      "payment_count", "denial_count", "outstanding_balance", "days_to_first_payment", "_loaded_at")
-
-
-def fct_payments_incremental_merge(spark, location, cutoffs=None):
-    """Payment fact after one merge run per cutoff (default: up to the split time, then all rows)."""
-    from claimwise.plans import runs
-
-    out = runs.incremental_fact_merge(spark, location, "fct_payments", cutoffs or (runs.DEFAULT_SPLIT, None))
-    return out.select("payment_id", "claim_id", "claim_line_id", "paid_amount", "billed_amount",
-                      "reimbursement_rate_pct", "payment_classification", "_loaded_at")
-
-
-def fct_denials_incremental_merge(spark, location, cutoffs=None):
-    """Denial fact after one merge run per cutoff (default: up to the split time, then all rows)."""
-    from claimwise.plans import runs
-
-    out = runs.incremental_fact_merge(spark, location, "fct_denials", cutoffs or (runs.DEFAULT_SPLIT, None))
-    return out.select("denial_id", "claim_id", "claim_line_id", "appeal_status", "is_appealed",
-                      "is_appeal_overturned", "denied_amount", "denial_category", "_loaded_at")
-
-
-def incremental_vs_full_drift(spark, location, mark=None, as_of: dt.date = DEFAULT_AS_OF):
-    from claimwise.plans import runs
-
-    return runs.incremental_vs_full_drift(spark, location, mark or runs.DEFAULT_SPLIT, as_of)
-
-
-def warehouse_full_build(spark, location, as_of: dt.date = DEFAULT_AS_OF, aging_edges=DEFAULT_AGING_EDGES,
-                         run_ts: dt.datetime | None = None, root: str | None = None):
-    """Rebuild and publish staging views, dimensions, facts, aging and marts; one row per table."""
-    from claimwise.plans import runs
-
-    _, counts = runs.full_build(spark, location, root, as_of, aging_edges, run_ts)
-    return counts
-
-
-def warehouse_incremental_run(spark, location, as_of: dt.date = DEFAULT_AS_OF, aging_edges=DEFAULT_AGING_EDGES,
-                              run_ts: dt.datetime | None = None, root: str | None = None, prior_load=None):
-    """Scheduled run over the store at ``root``.
-
-    Without a ``root`` a new store is first built from the rows loaded up to
-    ``prior_load`` (default: the split time), so the run has earlier tables
-    to merge into.
-    """
-    from claimwise.plans import runs
-    from claimwise.plans.storage import TableStore
-
-    if root is None:
-        store, _ = runs.full_build(spark, location, None, as_of, aging_edges, run_ts,
-                                   loaded_until=prior_load or runs.DEFAULT_SPLIT)
-    else:
-        store = TableStore(spark, root)
-    return runs.incremental_run(spark, location, store, as_of, aging_edges, run_ts)
-
-
-# --------------------------------------------------------- publish + check
-def quality_test_run(spark, location, as_of: dt.date = DEFAULT_AS_OF, root: str | None = None):
-    """Evaluate the full rule set over every layer; the results table is written and returned.
-
-    Dimensions, facts, aging and marts are the published tables under
-    ``root`` (built first when absent), so each is read once rather than
-    recomputed per rule.  Use :func:`claimwise.operators.quality.assert_passed`
-    to fail a pipeline when any rule fails.
-    """
-    from claimwise.plans.runs import published_warehouse
-
-    wh = _wh(spark, location, as_of)
-    store, built = published_warehouse(spark, location, root, as_of)
-    staged = {f"stg_{n}" if n != "procedure_codes" else "stg_procedures": df for n, df in wh.staged().items()}
-    tables = {**wh.raw, **staged, **built}
-    fc, fd, ag = built["fct_claims"], built["fct_denials"], built["fct_aging"]
-    extra = {
-        "check_overpayment": ("fct_claims", quality.check_overpayment(fc)),
-        "check_service_before_submission": ("fct_claims", quality.check_service_before_submission(fc)),
-        "check_denial_after_submission": ("fct_denials", quality.check_denial_after_submission(fd)),
-        "check_denied_have_denials": ("fct_claims", quality.check_denied_have_denials(fc, fd)),
-        "check_aging_only_open": ("fct_aging", quality.check_aging_only_open(ag, fc)),
-    }
-    results = quality.run_rules(quality.with_rule_keys(tables), quality.default_rules(), extra)
-    return store.publish(results, "quality_results")
-
-
-def lookup_seed_load(spark, location, root: str | None = None, fmt: str = "parquet"):
-    """Typed load of the two reference lookups, published as reference tables; one summary row each."""
-    from claimwise.plans.storage import TableStore, fresh_root, new_run_id
-
-    store = TableStore(spark, root or fresh_root(spark, "reference"))
-    run_id = new_run_id()
-    seeds = {}
-    for name in ("denial_reason_codes", "payer_contracts"):
-        df = raw_sources.load_seed(spark, name, location, fmt=fmt)
-        try:
-            store.write(df, name, run_id)
-        except Exception as e:
-            raise raw_sources.ContractError(f"table {name}: load failed: {e}") from e
-        seeds[name] = spark.read.parquet(store.version_path(name, run_id))
-    store.commit(run_id, list(seeds))
-    return raw_sources.seed_summary(seeds)
-
-
-def dashboard_refresh(spark, location, as_of: dt.date = DEFAULT_AS_OF, root: str | None = None):
-    """Rebuild the dashboard's report tables and headline figures and publish them together.
-
-    Returns one row per published report with its row count.
-    """
-    from claimwise.plans.storage import TableStore, fresh_root, new_run_id
-
-    wh = _wh(spark, location, as_of)
-    store = TableStore(spark, root or fresh_root(spark, "dashboard"))
-    run_id = new_run_id()
-    built = {}
-
-    def put(name, df):
-        store.write(df, name, run_id)
-        built[name] = spark.read.parquet(store.version_path(name, run_id))
-        return built[name]
-
-    trend = put("revenue_trend", reports.revenue_trend(wh.mart_revenue_kpis))
-    card = put("payer_scorecard", reports.payer_scorecard(wh.mart_payer_performance))
-    put("denials_by_category_month", reports.denials_by_category_month(wh.mart_denial_summary))
-    aging = put("aging_distribution", reports.aging_distribution(wh.fct_aging))
-    board = put("provider_leaderboard", reports.provider_leaderboard(wh.mart_revenue_kpis))
-    put("headline_kpis", reports.headline_kpis(trend, aging))
-    put("filter_options", reports.filter_options(board, card))
-    store.commit(run_id, list(built))
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("report_name"), "row_count")
-             for n, df in built.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 # ------------------------------------------------------ network and models
 def provider_shared_patient_components(spark, location):
     from claimwise.operators.network import provider_shared_patient_components as run

@@ -69,6 +69,11 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def warehouse_root(spark: SparkSession, location: str) -> str:
+    """The folder where tables built from the feeds in ``location`` are published, the same in every run."""
+    return f"{shared_work_dir(spark)}/claimwise/warehouse/{uuid.uuid5(uuid.NAMESPACE_URL, location.rstrip('/')).hex}"
+
+
 class TableStore:
     """Versioned Parquet tables under ``root`` with an append-only commit log."""
 
