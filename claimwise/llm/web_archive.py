@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 # Compressed size at which a file is closed.
 FILE_BYTES = 32 << 20
 # Pages whose ids share one range, on average.
-SHARD_PAGES = 10_000
+SHARD_PAGES = 1_000
 # Date written into every record; the pages carry none.
 DATE = "2020-01-01T00:00:00Z"
 # Profile of a record whose payload equals that of another record.
@@ -119,39 +119,51 @@ def write_archives(
     ).where("_n > 1").drop("_n")
     low, high, n = pages.agg(F.min("page_id"), F.max("page_id"), F.count(F.lit(1))).first()
     width = max(1, ((high or 0) - (low or 0) + 1) * shard_pages // max(n, 1))
+    shard = F.expr(f"(page_id - {low or 0}) div {width}").alias("shard")
+    # A mark tells which page a revisit refers to.  Marks are sorted in before their pages, so payloads move only once.
     refers = F.when(~F.col("page_id").eqNullSafe(F.col("_keeper")), F.col("_keeper"))
-    rows = pages.select("page_id", "url", payload.alias("payload"), digest.alias("_digest")).join(
-        keepers, "_digest", "left"
-    ).select(
-        F.expr(f"(page_id - {low or 0}) div {width}").alias("shard"), "page_id", "url",
-        F.when(refers.isNull(), F.col("payload")).alias("payload"),
-        F.base64("_digest").alias("digest"), F.length("payload").alias("size"), refers.alias("refers_to"),
-    )
+    marks = pages.select("page_id", digest.alias("_digest")).join(keepers, "_digest").select(
+        shard, "page_id", F.col("_digest").alias("digest"), refers.alias("refers_to"),
+    ).where(F.col("refers_to").isNotNull()).distinct()
+    rows = pages.select(shard, "page_id", digest.alias("digest"), "url", payload.alias("payload"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = _RollingFiles(folder, file_bytes)
+        marked, target = None, None
         for batch in batches:
             for at in range(len(batch)):
-                shard, page_id, url, content, digest, size, refers_to = (c[at].as_py() for c in batch.columns)
-                text = base64.b32encode(base64.b64decode(digest)).decode()
-                files.add(shard, _compressed(_record(page_id, url, content or b"", text, size, refers_to)))
+                shard, page_id, digest, refers_to, url, content = (c[at].as_py() for c in batch.columns)
+                if refers_to is not None:
+                    marked, target = (page_id, digest), refers_to
+                    continue
+                known = target if marked == (page_id, digest) else None
+                text = base64.b32encode(digest).decode()
+                files.add(shard, _compressed(_record(page_id, url, content, text, len(content), known)))
         files.close()
         yield pa.record_batch([pa.array([f[i] for f in files.done], t) for i, t in enumerate(
             (pa.string(), pa.int64(), pa.int64())
         )], ["file", "records", "bytes"])
 
     shards = max(1, -(-n // shard_pages))
-    ordered = rows.repartition(shards, "shard").sortWithinPartitions("shard", "page_id", "digest")
+    ordered = marks.unionByName(rows, allowMissingColumns=True).repartition(shards, "shard").sortWithinPartitions(
+        "shard", "page_id", "digest", F.col("refers_to").asc_nulls_last()
+    )
     ordered.mapInArrow(write, "file string, records long, bytes long").write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
 
 
 def _members(data: bytes) -> Iterator[bytes]:
     """The records of an archive, each a gzip member of its own."""
-    while data:
-        reader = zlib.decompressobj(31)
-        yield reader.decompress(data) + reader.flush()
-        data = reader.unused_data
+    at = 0
+    while at < len(data):
+        reader, parts = zlib.decompressobj(31), []
+        while not reader.eof:
+            if at >= len(data):
+                raise ValueError("an archive ends within a record")
+            parts.append(reader.decompress(data[at : at + 65536]))
+            at = min(at + 65536, len(data))
+        at -= len(reader.unused_data)
+        yield b"".join(parts)
 
 
 def _headers(block: bytes) -> dict[str, str]:
