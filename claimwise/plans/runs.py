@@ -140,12 +140,11 @@ def full_build(
         return written[name].drop("built_at")
 
     dims = {name: put(name, wh.table(name)) for name in DIMENSION_TABLES}
-    keyed = wh.add_dimension_keys(wh.claim_lines, dims)
     fct_claims = put("fct_claims", facts.fct_claims(
         wh.claim_lines, wh.claim_payment_rollup, wh.claim_denial_rollup, as_of,
         add_keys=lambda lines: wh.add_dimension_keys(lines, dims)))
-    fct_denials = put("fct_denials", facts.fct_denials(wh.denials, keyed, wh.denial_reason_codes, keep_loaded_at=True))
-    put("fct_payments", facts.fct_payments(wh.payments, keyed, dims["dim_payers"], keep_loaded_at=True))
+    fct_denials = put("fct_denials", facts.fct_denials(wh.denials, fct_claims, wh.denial_reason_codes, keep_loaded_at=True))
+    put("fct_payments", facts.fct_payments(wh.payments, fct_claims, dims["dim_payers"], keep_loaded_at=True))
     _rebuild_downstream(put, fct_claims, fct_denials, dims, as_of, wh.aging_edges)
     store.commit(run_id, list(written))
     counts = _row_counts({**{n: wh.table(n) for n in STAGING_TABLES}, **written})
