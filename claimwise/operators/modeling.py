@@ -30,15 +30,21 @@ NUMERIC = ("line_count", "total_billed", "max_billed", "log_total_billed", "fili
 
 
 def claim_features(lines: DataFrame, dim_providers: DataFrame, dim_procedures: DataFrame) -> DataFrame:
-    """One row per claim with attributes known at submission (its first line gives the codes)."""
+    """One row per claim with attributes known at submission.
+
+    ``lines`` holds each claim line as it first arrived, so later changes to a
+    line do not reach the features.  The first line by id gives the codes, and
+    the first one that has a payer, provider or place gives those.
+    """
     procs = dim_procedures.select("procedure_code", F.col("procedure_category").alias("_category"))
     provs = dim_providers.select("provider_id", "specialty_category")
     l = lines.join(procs, "procedure_code", "left")
-    first = F.min_by(F.struct("procedure_code", "_category", "diagnosis_code_primary"), "claim_line_id")
+    line = F.struct("claim_line_id")
+    first = F.min_by(F.struct("procedure_code", "_category", "diagnosis_code_primary"), line)
     g = l.groupBy("claim_id").agg(
-        F.first("payer_id", ignorenulls=True).alias("payer_id"),
-        F.first("provider_id", ignorenulls=True).alias("provider_id"),
-        F.first("place_of_service_code", ignorenulls=True).alias("place_of_service_code"),
+        F.min_by("payer_id", F.when(F.col("payer_id").isNotNull(), line)).alias("payer_id"),
+        F.min_by("provider_id", F.when(F.col("provider_id").isNotNull(), line)).alias("provider_id"),
+        F.min_by("place_of_service_code", F.when(F.col("place_of_service_code").isNotNull(), line)).alias("place_of_service_code"),
         first.alias("_first"),
         F.count(F.lit(1)).alias("line_count"),
         F.sum("billed_amount").cast("double").alias("total_billed"),
@@ -185,36 +191,60 @@ def monthly_collections_forecast(payments: DataFrame, lines: DataFrame, horizon:
 def provider_billing_anomaly_scores(lines: DataFrame, dim_providers: DataFrame, dim_procedures: DataFrame) -> DataFrame:
     """Per provider: how far its billing mix and amounts sit from peers of its specialty (z-scores).
 
-    Features are the mean and median-free spread of billed amount per line and
-    the share of lines in each procedure category; each is standardised
-    against the provider's specialty peers, and the anomaly score is the root
-    mean square of the z-scores.  Providers are ranked within their specialty.
+    Features are the mean and the spread of billed amounts per line and the
+    share of lines in each procedure category that the specialty bills, lines
+    without a category being one of their own.  Each is standardised against
+    the specialty's providers; the anomaly score is the root mean square of
+    all z-scores, and ``z_mix`` that of the shares alone.
     """
-    cats = ("evaluation", "surgical", "diagnostic", "therapeutic", "preventive")
-    procs = dim_procedures.select("procedure_code", "procedure_category")
-    l = lines.where(F.col("provider_id").isNotNull()).join(procs, "procedure_code", "left")
-    per = l.groupBy("provider_id").agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.avg(F.col("billed_amount").cast("double")).alias("avg_billed"),
-        F.stddev_pop(F.col("billed_amount").cast("double")).alias("billed_spread"),
-        *[F.avg(F.when(F.col("procedure_category") == c, 1.0).otherwise(0.0)).alias(f"share_{c}") for c in cats],
-    )
-    spec = dim_providers.select("provider_id", F.coalesce("specialty", F.lit("Unknown")).alias("specialty"))
-    per = per.join(spec, "provider_id", "left").fillna({"specialty": "Unknown"})
-    feats = ["avg_billed", "billed_spread"] + [f"share_{c}" for c in cats]
-    # Peer statistics are one grouped aggregate per specialty (map-side combined), joined back.
+    procs = dim_procedures.select("procedure_code", F.col("procedure_category").alias("category"))
+    spec = dim_providers.select("provider_id", "specialty")
+    billed = F.col("billed_amount").cast("double")
+    by_category = lines.where(F.col("provider_id").isNotNull()).join(procs, "procedure_code", "left").groupBy(
+        "provider_id", F.coalesce("category", F.lit("none")).alias("category")
+    ).agg(F.count(F.lit(1)).alias("n"), F.count(billed).alias("billed_n"), F.sum(billed).alias("s"),
+          F.sum(billed * billed).alias("ss"))
+    mean = F.sum("s") / F.sum("billed_n")
+    per = by_category.groupBy("provider_id").agg(
+        F.sum("n").alias("line_count"),
+        mean.alias("avg_billed"),
+        F.sqrt(F.greatest(F.sum("ss") / F.sum("billed_n") - mean * mean, F.lit(0.0))).alias("billed_spread"),
+    ).join(spec, "provider_id", "left").withColumn("specialty", F.coalesce("specialty", F.lit("Unknown")))
+    amounts = ("avg_billed", "billed_spread")
     peers = per.groupBy("specialty").agg(
         F.count(F.lit(1)).alias("peer_count"),
-        *[F.avg(f).alias(f"_mu_{f}") for f in feats], *[F.stddev_pop(f).alias(f"_sd_{f}") for f in feats],
+        *[F.avg(f).alias(f"_mu_{f}") for f in amounts], *[F.stddev_pop(f).alias(f"_sd_{f}") for f in amounts],
     )
-    out = per.join(peers, "specialty")
-    for f in feats:
+
+    # A provider without lines in a category has a share of 0 there.  Those zeros are never written out: every
+    # provider starts from the squared z-scores of an all-zero mix and corrects the categories it does bill.
+    shares = by_category.join(per.select("provider_id", "specialty", "line_count"), "provider_id").select(
+        "provider_id", "specialty", "category", (F.col("n") / F.col("line_count")).alias("share")
+    )
+    usual = shares.groupBy("specialty", "category").agg(
+        F.sum("share").alias("_sum"), F.sum(F.col("share") * F.col("share")).alias("_squares")
+    ).join(peers.select("specialty", "peer_count"), "specialty").withColumn("mu", F.col("_sum") / F.col("peer_count"))
+    variance = F.col("_squares") / F.col("peer_count") - F.col("mu") * F.col("mu")
+    # Variances below this are rounding errors of equal shares.
+    usual = usual.withColumn("variance", F.when(variance > 1e-12, variance)).select(
+        "specialty", "category", "mu", "variance"
+    )
+    absent = F.coalesce(F.col("mu") * F.col("mu") / F.col("variance"), F.lit(0.0))
+    no_mix = usual.groupBy("specialty").agg(F.sum(absent).alias("_absent"), F.count(F.lit(1)).alias("categories"))
+    present = F.coalesce((F.col("share") - F.col("mu")) * (F.col("share") - F.col("mu")) / F.col("variance"), F.lit(0.0))
+    mix = shares.join(usual, ["specialty", "category"]).groupBy("provider_id").agg(F.sum(present - absent).alias("_billed"))
+
+    out = per.join(peers, "specialty").join(no_mix, "specialty").join(mix, "provider_id")
+    for f in amounts:
         mu, sd = F.col(f"_mu_{f}"), F.col(f"_sd_{f}")
         out = out.withColumn(f"z_{f}", F.when(sd > 0, (F.coalesce(F.col(f), mu) - mu) / sd).otherwise(0.0))
-    score = F.sqrt(sum(F.col(f"z_{f}") * F.col(f"z_{f}") for f in feats) / F.lit(len(feats)))
-    out = out.withColumn("anomaly_score", F.round(score, 4))
+    squares = F.greatest(F.col("_absent") + F.col("_billed"), F.lit(0.0))
+    total = squares + sum(F.col(f"z_{f}") * F.col(f"z_{f}") for f in amounts)
+    out = out.withColumn("z_mix", F.sqrt(squares / F.col("categories"))).withColumn(
+        "anomaly_score", F.round(F.sqrt(total / (F.col("categories") + len(amounts))), 4)
+    )
     rank = Window.partitionBy("specialty").orderBy(F.col("anomaly_score").desc(), "provider_id")
     return out.withColumn("rank_in_specialty", F.row_number().over(rank)).select(
         "provider_id", "specialty", "peer_count", "line_count", F.round("avg_billed", 2).alias("avg_billed"),
-        *[F.round(f"z_{f}", 4).alias(f"z_{f}") for f in feats], "anomaly_score", "rank_in_specialty",
+        *[F.round(f"z_{f}", 4).alias(f"z_{f}") for f in (*amounts, "mix")], "anomaly_score", "rank_in_specialty",
     )

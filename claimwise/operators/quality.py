@@ -318,8 +318,11 @@ def run_rules(
             elif r.check == "between":
                 row_aggs.append((r, F.count(F.when(_outside(c, r.low, r.high), F.lit(1)))))
             elif r.check == "accepted_values":
-                bad = F.when(c.isNotNull() & ~c.isin(list(r.values)), c.cast("string"))
-                row_aggs.append((r, F.size(F.collect_set(bad))))
+                parts.append(
+                    df.where(c.isNotNull() & ~c.isin(list(r.values))).select(c).distinct()
+                    .agg(F.count(F.lit(1)).alias("failures"))
+                    .select(F.lit(table).alias("table_name"), F.lit(r.name).alias("rule"), "failures")
+                )
             elif r.check == "unique":
                 parts.append(
                     df.where(c.isNotNull()).groupBy(c).count().where("count > 1")
@@ -345,6 +348,13 @@ def run_rules(
     )
 
 
+def run_status(results: DataFrame) -> DataFrame:
+    """One row for a whole :func:`run_rules` result: ``rules``, ``failed_rules`` and ``status``."""
+    return results.agg(F.count(F.lit(1)).alias("rules"), F.count_if(F.col("status") == "fail").alias("failed_rules")).withColumn(
+        "status", F.when(F.col("failed_rules") == 0, "pass").otherwise("fail")
+    )
+
+
 class QualityFailure(AssertionError):
     """Raised when a quality run has failing rules."""
 

@@ -23,6 +23,12 @@ def latest_versions(df: DataFrame, keys: Sequence[str], order_col: str = "_loade
     return df.withColumn("_version_rank", F.row_number().over(w)).where("_version_rank = 1").drop("_version_rank")
 
 
+def first_versions(df: DataFrame, keys: Sequence[str], order_col: str = "_loaded_at") -> DataFrame:
+    """Keep, per key, the row with the smallest ``order_col``: the record as it first arrived."""
+    w = Window.partitionBy(*keys).orderBy(F.col(order_col).asc_nulls_last())
+    return df.withColumn("_version_rank", F.row_number().over(w)).where("_version_rank = 1").drop("_version_rank")
+
+
 def latest_by_key(df: DataFrame, key: str, order_col: str = "_loaded_at") -> DataFrame:
     """The row with the greatest ``order_col`` for each value of ``key``, as a grouped aggregate.
 

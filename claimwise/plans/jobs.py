@@ -436,12 +436,16 @@ def warehouse_incremental_run(spark, location, as_of: dt.date = DEFAULT_AS_OF, a
 def quality_test_run(spark, location, as_of: dt.date = DEFAULT_AS_OF, root: str | None = None):
     """Evaluate the full rule set over every layer; the results table is written and returned.
 
+    The one-row table ``quality_run_status``, published with the results, says
+    ``fail`` when any rule fails.
+
     Dimensions, facts, aging and marts are the published tables under
     ``root`` (built first when absent), so each is read once rather than
     recomputed per rule.  Use :func:`claimwise.operators.quality.assert_passed`
     to fail a pipeline when any rule fails.
     """
     from claimwise.plans.runs import published_warehouse
+    from claimwise.plans.storage import new_run_id
 
     wh = _wh(spark, location, as_of)
     store, built = published_warehouse(spark, location, root, as_of)
@@ -456,7 +460,12 @@ def quality_test_run(spark, location, as_of: dt.date = DEFAULT_AS_OF, root: str
         "check_aging_only_open": ("fct_aging", quality.check_aging_only_open(ag, fc)),
     }
     results = quality.run_rules(quality.with_rule_keys(tables), quality.default_rules(), extra)
-    return store.publish(results, "quality_results")
+    run_id = new_run_id()
+    store.write(results, "quality_results", run_id)
+    results = spark.read.parquet(store.version_path("quality_results", run_id))
+    store.write(quality.run_status(results), "quality_run_status", run_id)
+    store.commit(run_id, ["quality_results", "quality_run_status"])
+    return results
 
 
 def lookup_seed_load(spark, location, root: str | None = None, fmt: str = "parquet"):
@@ -524,7 +533,7 @@ def denial_risk_classifier(spark, location, train_end: dt.date | None = None, ro
 
     wh = _wh(spark, location)
     store = TableStore(spark, root or fresh_root(spark, "denial_risk"))
-    feats = store.publish(modeling.claim_features(wh.claim_lines, wh.dim_providers, wh.dim_procedures), "claim_features")
+    feats = store.publish(modeling.claim_features(wh.first_claim_lines, wh.dim_providers, wh.dim_procedures), "claim_features")
     model, scored = modeling.denial_risk_model(feats, wh.denials.select("claim_id"), train_end or modeling.DEFAULT_TRAIN_END)
     modeling.save_model(model, f"{store.root}/model")
     return scored
@@ -537,7 +546,7 @@ def payment_delay_regression(spark, location, train_end: dt.date | None = None,
 
     wh = _wh(spark, location)
     store = TableStore(spark, root or fresh_root(spark, "payment_delay"))
-    feats = store.publish(modeling.claim_features(wh.claim_lines, wh.dim_providers, wh.dim_procedures), "claim_features")
+    feats = store.publish(modeling.claim_features(wh.first_claim_lines, wh.dim_providers, wh.dim_procedures), "claim_features")
     first = wh.payments.where(F.col("claim_id").isNotNull()).groupBy("claim_id").agg(
         F.min("payment_date").alias("first_payment_date"))
     model, pred = modeling.payment_delay_model(feats, first, train_end or modeling.DEFAULT_TRAIN_END)

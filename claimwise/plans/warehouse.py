@@ -21,6 +21,7 @@ from claimwise.config import (
 )
 from claimwise.operators import dimensions, facts, marts, staging
 from claimwise.operators.joins import frequent_values
+from claimwise.operators.versions import first_versions
 from claimwise.sources.raw import load_seed, read_source
 
 
@@ -132,6 +133,11 @@ class Warehouse:
     def claim_lines(self) -> DataFrame:
         return facts.current_claim_lines(self.stg_claims)
 
+    @cached_property
+    def first_claim_lines(self) -> DataFrame:
+        """Each claim line as it first arrived."""
+        return first_versions(self.stg_claims, list(facts.CLAIM_LINE_KEY))
+
     @cached_property
     def payments(self) -> DataFrame:
         return facts.current_payments(self.stg_payments)
