@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimwise.llm import quality_model, toxicity
 from claimwise.llm.language import fit_language_model, identify_languages
 from claimwise.llm.line_rules import apply_line_rules
 from claimwise.llm.mixing import mix_sources
@@ -18,6 +19,7 @@ from claimwise.llm.near_duplicates import near_duplicates
 from claimwise.llm.neighbours import nearest_neighbours
 from claimwise.llm.packing import pack_pieces, read_ranks, token_pieces
 from claimwise.llm.quality_model import fit_quality_model, score_quality
+from claimwise.llm.sampling import balanced_sample, bounded_sample, texts_of
 from claimwise.llm.sharding import place_documents, shard_of, uniform_tree
 from claimwise.llm.toxicity import fit_toxicity_model, score_toxicity
 from claimwise.llm.web_archive import read_archives, write_archives
@@ -36,10 +38,10 @@ def _held_out(parts: int, part: int) -> Column:
     return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts)) == part, F.lit(False))
 
 
-def _training_rows(spark: SparkSession, folder: str, label: str, parts: int, part: int) -> DataFrame:
-    """Texts outside the held-out part with one label each."""
-    labels = _table(spark, folder, "labels").where(~_held_out(parts, part)).groupBy("doc_id").agg(F.max(label).alias(label))
-    return _table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id").select("text", label)
+def _labels(spark: SparkSession, folder: str, label: str, parts: int, part: int) -> DataFrame:
+    """Ids outside the held-out part with one label each."""
+    labels = _table(spark, folder, "labels").where(F.col("doc_id").isNotNull() & ~_held_out(parts, part))
+    return labels.groupBy("doc_id").agg(F.max(label).alias(label)).where(F.col(label).isNotNull())
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,8 +63,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for each document, learned from three quarters of the labelled ones."""
-    model = fit_toxicity_model(_training_rows(spark, folder, "toxic", 4, 2))
-    return score_toxicity(_table(spark, folder, "documents"), model).select(
+    documents, labels = _table(spark, folder, "documents"), _labels(spark, folder, "toxic", 4, 2)
+    chosen = balanced_sample(labels, "toxic", toxicity.TRAINING_ROWS)
+    model = fit_toxicity_model(texts_of(chosen, documents), toxic_share=labels.agg(F.avg("toxic")).first()[0])
+    return score_toxicity(documents, model).select(
         "doc_id", _held_out(4, 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
 
@@ -81,8 +85,9 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for each document, learned from two thirds of the labelled ones."""
-    model = fit_quality_model(_training_rows(spark, folder, "quality", 3, 1))
-    return score_quality(_table(spark, folder, "documents"), model).select(
+    documents, labels = _table(spark, folder, "documents"), _labels(spark, folder, "quality", 3, 1)
+    model = fit_quality_model(texts_of(bounded_sample(labels, quality_model.TRAINING_ROWS), documents))
+    return score_quality(documents, model).select(
         "doc_id", _held_out(3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimwise.plans.storage import stored
+
 
 def bounded_sample(rows: DataFrame, expected: int, seed: int = 17) -> DataFrame:
     """All rows if there are at most ``expected``, else about that many, chosen by a hash of their values.
@@ -17,3 +19,21 @@ def bounded_sample(rows: DataFrame, expected: int, seed: int = 17) -> DataFrame:
         return rows
     share = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(1 << 30))
     return rows.where(share < F.lit(int((1 << 30) * expected / total)))
+
+
+def balanced_sample(rows: DataFrame, label_col: str, expected: int) -> DataFrame:
+    """Rows labelled 0 or 1, at most about ``expected`` of them and half of that from either class."""
+    return bounded_sample(rows.where(F.col(label_col) == 0), expected // 2).unionByName(
+        bounded_sample(rows.where(F.col(label_col) == 1), expected // 2)
+    )
+
+
+def texts_of(chosen: DataFrame, documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``chosen`` with the text of each id, stored; ids without a document are left out.
+
+    ``chosen`` must be a bounded sample with one row for each id: it is sent to
+    the documents, so that only the texts it names are moved.  Of several texts
+    under one id the largest counts, so the result is bounded too.
+    """
+    found = documents.select(id_col, text_col).join(F.broadcast(chosen), id_col)
+    return stored(found.groupBy(*chosen.columns).agg(F.max(text_col).alias(text_col)), "training_texts")

@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimwise.llm.sampling import bounded_sample
+from claimwise.llm.sampling import balanced_sample
 from claimwise.llm.text_arrays import (
     ASCII_LETTERS, Texts, find_words, hash_words, per_row, separators_except, text_slices,
 )
@@ -74,18 +74,22 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_toxicity_model(
-    labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", training_rows: int = TRAINING_ROWS
+    labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", training_rows: int = TRAINING_ROWS,
+    toxic_share: float | None = None,
 ) -> ToxicityModel:
     """Learn from rows with a text and a label 0 or 1, at most about ``training_rows`` of them.
 
+    Where ``labelled`` is itself a balanced sample, ``toxic_share`` tells how
+    common toxic texts are among the rows that it was taken from.
     With rows of one class only, every text gets a score near that class;
     with no labelled rows at all, near 0.
     """
     rows = labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isin(0, 1)).select(
         F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")
     )
-    half = [bounded_sample(rows.where(F.col("toxic") == label), training_rows // 2) for label in (0, 1)]
-    sample = half[0].unionByName(half[1]).withColumn("part", F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_PART)))
+    sample = balanced_sample(rows, "toxic", training_rows).withColumn(
+        "part", F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_PART))
+    )
     # At most one row for each class and bucket, whatever the corpus holds.
     counted = (
         sample.where("part > 0").select("text", "toxic").mapInArrow(_pairs, "toxic long, before long, word long")
@@ -98,6 +102,7 @@ def fit_toxicity_model(
     if least == most:
         model.weights[-1] = -20.0 if not most else 20.0
         return model
+    share = share if toxic_share is None else toxic_share
     seen = _with_ratios(sample.where("part = 0"), "toxic", "int", model).toPandas()
     toxic = seen["toxic"].to_numpy()
     # Each class weighs as much as its share of all labelled rows.

@@ -20,6 +20,7 @@ from claimwise.llm.near_duplicates import near_duplicates
 from claimwise.llm.neighbours import nearest_neighbours
 from claimwise.llm.packing import pack_pieces, read_ranks, token_pieces
 from claimwise.llm.quality_model import fit_quality_model, score_quality
+from claimwise.llm.sampling import balanced_sample, texts_of
 from claimwise.llm.sharding import place_documents, shard_of, uniform_tree
 from claimwise.llm.toxicity import fit_toxicity_model, score_toxicity
 from claimwise.llm.web_archive import read_archives, write_archives
@@ -113,6 +114,16 @@ def test_toxicity_and_quality_on_held_out_texts(spark):
     assert good.where("(score >= 0.5) != (quality = 1)").count() <= 4
 
 
+def test_training_texts_are_bounded_and_unique(spark):
+    labels = spark.range(4000).select(F.col("id").alias("doc_id"), (F.col("id") % 10 == 0).cast("int").alias("toxic"))
+    chosen = balanced_sample(labels, "toxic", 1000)
+    found = {r.toxic: r["count"] for r in chosen.groupBy("toxic").count().collect()}
+    assert found[1] == 400 and 400 < found[0] < 600
+    copies = labels.select("doc_id", F.explode(F.array(F.lit("a"), F.lit("b"), F.lit(None))).alias("text")).where("doc_id > 9")
+    rows = texts_of(chosen, copies).collect()
+    assert {r.text for r in rows} == {"b"} and len(rows) == len({r.doc_id for r in rows}) == chosen.where("doc_id > 9").count()
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(400, 12)).astype(np.float32)
