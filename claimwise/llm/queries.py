@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwise.llm import quality_model, toxicity
+from claimwise.llm import quality_model
 from claimwise.llm.language import fit_language_model, identify_languages
 from claimwise.llm.line_rules import apply_line_rules
 from claimwise.llm.mixing import mix_sources
@@ -19,7 +19,7 @@ from claimwise.llm.near_duplicates import near_duplicates
 from claimwise.llm.neighbours import nearest_neighbours
 from claimwise.llm.packing import pack_pieces, read_ranks, token_pieces
 from claimwise.llm.quality_model import fit_quality_model, score_quality
-from claimwise.llm.sampling import balanced_sample, bounded_sample, texts_of
+from claimwise.llm.sampling import all_texts_of, bounded_sample, texts_of
 from claimwise.llm.sharding import place_documents, shard_of, uniform_tree
 from claimwise.llm.toxicity import fit_toxicity_model, score_toxicity
 from claimwise.llm.web_archive import read_archives, write_archives
@@ -64,8 +64,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for each document, learned from three quarters of the labelled ones."""
     documents, labels = _table(spark, folder, "documents"), _labels(spark, folder, "toxic", 4, 2)
-    chosen = balanced_sample(labels, "toxic", toxicity.TRAINING_ROWS)
-    model = fit_toxicity_model(texts_of(chosen, documents), toxic_share=labels.agg(F.avg("toxic")).first()[0])
+    model = fit_toxicity_model(all_texts_of(labels, documents))
     return score_toxicity(documents, model).select(
         "doc_id", _held_out(4, 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from claimwise.plans.storage import stored
 
+# Bits in the map of ids that thins out documents before a join: 8 MB in all, however many ids there are.
+ID_BITS = 1 << 26
+
 
 def bounded_sample(rows: DataFrame, expected: int, seed: int = 17) -> DataFrame:
     """All rows if there are at most ``expected``, else about that many, chosen by a hash of their values.
@@ -37,3 +40,29 @@ def texts_of(chosen: DataFrame, documents: DataFrame, id_col: str = "doc_id", te
     """
     found = documents.select(id_col, text_col).join(F.broadcast(chosen), id_col)
     return stored(found.groupBy(*chosen.columns).agg(F.max(text_col).alias(text_col)), "training_texts")
+
+
+def _id_place(id_col: str):
+    return F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(ID_BITS))
+
+
+def all_texts_of(labels: DataFrame, documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every row of ``labels`` with the text of its id, stored; for labels that grow with the documents.
+
+    A bitmap of hashed ids first drops nearly all documents without a label, so
+    that their texts are not moved.  The rest is joined by sorting both sides,
+    whatever their size.
+    """
+    bitmaps = labels.select(_id_place(id_col).alias("_place")).groupBy(
+        F.bitmap_bucket_number("_place").alias("_part")
+    ).agg(F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_bits"))
+    bit = F.bitmap_bit_position(_id_place(id_col))
+    byte = F.expr("conv(hex(substring(_bits, int(_bit div 8) + 1, 1)), 16, 10)").cast("long")
+    likely = (
+        documents.select(id_col, text_col)
+        .withColumns({"_part": F.bitmap_bucket_number(_id_place(id_col)), "_bit": bit})
+        .join(F.broadcast(bitmaps), "_part")
+        .where(F.getbit(byte, (F.col("_bit") % 8).cast("int")) == 1)
+        .select(id_col, text_col)
+    )
+    return stored(likely.join(labels.hint("merge"), id_col), "labelled_texts")

@@ -31,8 +31,8 @@ from claimwise.llm.text_arrays import (
     ASCII_LETTERS, Texts, find_words, hash_words, per_row, separators_except, text_slices,
 )
 
-# Labelled texts used to count words, split evenly between the classes where possible.
-TRAINING_ROWS = 20_000
+# Labelled texts that fit the logistic weights, split evenly between the classes where possible.
+CALIBRATION_ROWS = 5_000
 # Sizes in words of the windows over which a log-likelihood ratio is averaged before the largest is taken.
 WINDOWS = (1, 8)
 # Taken from each word's count in a class and given to the counts shared by both.
@@ -59,7 +59,7 @@ def _codes(texts: Texts):
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Different pairs (word before, word) of each slice by class; the first word of a text follows -1."""
+    """Different pairs (word before, word) of each slice by class, each as one number; a text's first word follows -1."""
     for batch in batches:
         toxic = batch.column(1).to_numpy(zero_copy_only=False)
         for texts in text_slices(pc.utf8_lower(batch.column(0))):
@@ -68,42 +68,40 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             before[np.flatnonzero(np.diff(words.row, prepend=-1))] = -1
             label = toxic[texts.first_row + words.row].astype(np.int64)
             pairs = np.unique(((label * 2 * WORD_BUCKETS) + before + 1) * WORD_BUCKETS + bucket)
-            label, rest = np.divmod(pairs, 2 * WORD_BUCKETS * WORD_BUCKETS)
-            before, bucket = np.divmod(rest, WORD_BUCKETS)
-            yield pa.record_batch([pa.array(x) for x in (label, before, bucket)], ["toxic", "before", "word"])
+            yield pa.record_batch([pa.array(pairs)], ["pair"])
 
 
 def fit_toxicity_model(
-    labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", training_rows: int = TRAINING_ROWS,
-    toxic_share: float | None = None,
+    labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", calibration_rows: int = CALIBRATION_ROWS
 ) -> ToxicityModel:
-    """Learn from rows with a text and a label 0 or 1, at most about ``training_rows`` of them.
+    """Learn from all rows with a text and a label 0 or 1.
+
+    Words are counted in all of them but the calibration part; at most about
+    ``calibration_rows`` of that part fit the weights of the score.
 
-    Where ``labelled`` is itself a balanced sample, ``toxic_share`` tells how
-    common toxic texts are among the rows that it was taken from.
     With rows of one class only, every text gets a score near that class;
     with no labelled rows at all, near 0.
     """
     rows = labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isin(0, 1)).select(
         F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")
     )
-    sample = balanced_sample(rows, "toxic", training_rows).withColumn(
-        "part", F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_PART))
-    )
+    part = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_PART))
+    pair = F.col("pair")
     # At most one row for each class and bucket, whatever the corpus holds.
     counted = (
-        sample.where("part > 0").select("text", "toxic").mapInArrow(_pairs, "toxic long, before long, word long")
-        .distinct().groupBy("toxic", "word").agg(F.count(F.lit(1)).alias("n")).toPandas()
+        rows.where(part > 0).mapInArrow(_pairs, "pair long").distinct()
+        .groupBy(F.floor(pair / (2 * WORD_BUCKETS**2)).alias("toxic"), (pair % WORD_BUCKETS).alias("word"))
+        .agg(F.count(F.lit(1)).alias("n")).toArrow()
     )
     counts = np.zeros((2, WORD_BUCKETS))
-    counts[counted["toxic"], counted["word"]] = counted["n"]
+    counts[counted["toxic"].to_numpy(), counted["word"].to_numpy()] = counted["n"].to_numpy()
     model = ToxicityModel(word_ratios(counts), np.zeros(len(WINDOWS) + 2))
     share, least, most = rows.agg(F.avg("toxic"), F.min("toxic"), F.max("toxic")).first()
     if least == most:
         model.weights[-1] = -20.0 if not most else 20.0
         return model
-    share = share if toxic_share is None else toxic_share
-    seen = _with_ratios(sample.where("part = 0"), "toxic", "int", model).toPandas()
+    sample = balanced_sample(rows.where(part == 0), "toxic", calibration_rows)
+    seen = _with_ratios(sample, "toxic", "int", model).toPandas()
     toxic = seen["toxic"].to_numpy()
     # Each class weighs as much as its share of all labelled rows.
     balance = np.where(toxic == 1, share / max(1, toxic.sum()), (1 - share) / max(1, (1 - toxic).sum()))

@@ -20,7 +20,7 @@ from claimwise.llm.near_duplicates import near_duplicates
 from claimwise.llm.neighbours import nearest_neighbours
 from claimwise.llm.packing import pack_pieces, read_ranks, token_pieces
 from claimwise.llm.quality_model import fit_quality_model, score_quality
-from claimwise.llm.sampling import balanced_sample, texts_of
+from claimwise.llm.sampling import all_texts_of, balanced_sample, texts_of
 from claimwise.llm.sharding import place_documents, shard_of, uniform_tree
 from claimwise.llm.toxicity import fit_toxicity_model, score_toxicity
 from claimwise.llm.web_archive import read_archives, write_archives
@@ -124,6 +124,13 @@ def test_training_texts_are_bounded_and_unique(spark):
     assert {r.text for r in rows} == {"b"} and len(rows) == len({r.doc_id for r in rows}) == chosen.where("doc_id > 9").count()
 
 
+def test_all_labelled_texts_are_found(spark):
+    labels = spark.range(0, 3000, 3).select(F.col("id").alias("doc_id"), F.lit(1).alias("toxic"))
+    documents = spark.range(2000).select(F.col("id").cast("int").alias("doc_id"), F.concat(F.lit("t"), "id").alias("text"))
+    found = all_texts_of(labels, documents.unionByName(documents.where("doc_id = 3"))).collect()
+    assert sorted((r.doc_id, r.text) for r in found) == sorted([(i, f"t{i}") for i in range(0, 2000, 3)] + [(3, "t3")])
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(400, 12)).astype(np.float32)
