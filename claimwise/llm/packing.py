@@ -15,6 +15,7 @@ sequences unfilled, whatever the size of the corpus.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -33,12 +34,37 @@ GROUP_PIECES = 200_000
 # How byte-level BPE splits text before merging: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Longest run of white space left to that pattern, whose search takes a step back for each sign and fails past a million.
+LONGEST_SPACE = 100_000
+_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+")
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token ids by token bytes from a rank file (a base64 token and its id on each line)."""
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, Path(path).read_bytes().splitlines())}
 
 
+class _Encoder:
+    """Token ids of texts, whatever their runs of white space."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.text, self.space = (
+            tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+            for pattern in (SPLIT_PATTERN, r"\s+")
+        )
+
+    def encode(self, text: str) -> list[int]:
+        ids, done = [], 0
+        for run in _SPACE.finditer(text) if len(text) > LONGEST_SPACE else ():
+            if run.end() - run.start() > LONGEST_SPACE:
+                # The last sign of a run belongs to what follows it.
+                last = run.end() - (run.end() < len(text))
+                ids += self.text.encode_ordinary(text[done : run.start()])
+                ids += self.space.encode_ordinary(text[run.start() : last])
+                done = last
+        return ids + self.text.encode_ordinary(text[done:])
+
+
 def token_pieces(
     documents: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text",
     length: int = SEQUENCE_TOKENS, end: int = END_OF_TEXT,
@@ -55,14 +81,14 @@ def token_pieces(
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=shared.value, special_tokens={})
+        encoder = _Encoder(shared.value)
         for batch in batches:
             # A few hundred texts at a time bound the tokens in memory.
             for first in range(0, len(batch), 256):
                 part = batch.slice(first, 256)
                 rows, numbers, starts, lengths, ids = [], [], [], [], []
                 for row, text in enumerate(part.column(1).to_pylist()):
-                    tokens = np.array([*encoding.encode_ordinary(text or ""), end], "<u4")
+                    tokens = np.array([*encoder.encode(text or ""), end], "<u4")
                     cuts = [0, *range(len(tokens) % length or length, len(tokens), length), len(tokens)]
                     for number, (a, b) in enumerate(zip(cuts, cuts[1:])):
                         rows.append(row)

@@ -179,6 +179,15 @@ def test_packing_keeps_every_token(spark, odd, ranks):
         assert ends[-1] <= 64 and [o for o, _ in sorted(places)] == [0, *ends[:-1]]
 
 
+def test_very_long_white_space_is_packed(spark, ranks):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["one" + " " * 1_200_000 + "word \n", "tabs" + "\t" * 1_200_000 + "'s end" + " \n" * 600_000]
+    pieces = token_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ranks).collect()
+    for i, text in enumerate(texts):
+        own = b"".join(bytes(p.ids) for p in sorted(pieces, key=lambda p: p.piece) if p.doc_id == i)
+        assert np.frombuffer(own, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [2]
+
+
 def test_line_measures_equal_brute_force(spark):
     rng = random.Random(6)
     texts = ["\n".join(" ".join(rng.choice("abc#|") for _ in range(rng.randrange(9))) for _ in range(rng.randrange(9))) for _ in range(300)]
