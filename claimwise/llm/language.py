@@ -23,12 +23,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimwise.llm.sampling import bounded_sample
 from claimwise.llm.text_arrays import ASCII_LETTERS, Texts, Words, find_words, per_row, separators_except, text_slices
 
 UNDETERMINED = "und"
-# Texts used to learn trigram frequencies.
-TRAINING_ROWS = 20_000
 # Natural-log cost of changing the language between two words.
 SWITCH_PENALTY = 16.0
 # A language is a candidate for a script that holds at least this share of its words.
@@ -104,16 +101,13 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array([lang] * len(at)), pa.array(at), pa.array(own[at])], ["lang", "bucket", "n"])
 
 
-def fit_language_model(
-    labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", training_rows: int = TRAINING_ROWS
-) -> LanguageModel:
-    """Learn from rows with a text and a language; at most about ``training_rows`` of them are used."""
+def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
+    """Learn from all rows with a text and a language, so that rare languages are learned from every text they have."""
     rows = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
         F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
     )
     counted = (
-        bounded_sample(rows, training_rows)
-        .mapInArrow(_count, "lang string, bucket long, n long")
+        rows.mapInArrow(_count, "lang string, bucket long, n long")
         .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     )
     languages = sorted(counted["lang"].unique())

@@ -89,6 +89,15 @@ def test_languages_and_spans(spark):
     assert [s.lang for s in found[3].spans] == ["en", "de"] and abs(found[3].spans[1].first_word - 30) <= 2
 
 
+def test_rare_languages_are_learned_from_a_large_table(spark):
+    common = spark.range(60_000).select(F.lit("the river was wide").alias("text"), F.lit("en").alias("lang"))
+    rare = spark.createDataFrame([(f"{c * 3}o {c}u{c}a", f"x{c}") for c in "bdfgklmnprst"], "text string, lang string")
+    model = fit_language_model(common.unionByName(rare))
+    assert model.languages == ["en", *(f"x{c}" for c in "bdfgklmnprst")]
+    found = identify_languages(rare.withColumn("doc_id", F.col("lang")), model)
+    assert found.where("lang_pred != doc_id").count() == 0
+
+
 def test_best_path_equals_brute_force():
     rng = np.random.default_rng(3)
     for _ in range(20):
