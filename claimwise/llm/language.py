@@ -53,6 +53,8 @@ _SCRIPT_OF = np.zeros(256, np.uint8)
 _SCRIPT_OF[list(ASCII_LETTERS)] = 1
 for _i, (_first, _last) in enumerate(SCRIPTS.values(), 1):
     _SCRIPT_OF[_first : _last + 1] = _i
+# Lead byte and range of second bytes: general and CJK punctuation, symbols, emoji.
+_NO_LETTERS = [(0xE2, 0x80, 0xAF), (0xE3, 0x80, 0x80), (0xF0, 0x9F, 0x9F)]
 
 
 @dataclass
@@ -72,11 +74,24 @@ def _trigrams(texts: Texts) -> np.ndarray:
     return (code * np.uint32(2654435769)) >> np.uint32(16)
 
 
+def _letter_scripts(texts: Texts) -> np.ndarray:
+    """Script of the character that starts at each byte; 0 within characters, for punctuation, symbols and emoji."""
+    ids, following = _SCRIPT_OF[texts.data], np.append(texts.data[1:], np.uint8(0))
+    for lead, first, last in _NO_LETTERS:
+        ids[(texts.data == lead) & (following >= first) & (following <= last)] = 0
+    return ids
+
+
 def _scripts(texts: Texts, words: Words) -> np.ndarray:
-    if not len(words.start):
-        return np.zeros(0, np.uint8)
-    ids = np.where(_SEPARATORS[texts.data], 0, _SCRIPT_OF[texts.data])
-    return np.maximum.reduceat(ids, words.start)
+    """The script of each word; 0 for a word without letters."""
+    return np.maximum.reduceat(_letter_scripts(texts), words.start) if len(words.start) else np.zeros(0, np.uint8)
+
+
+def _mostly_known(model: LanguageModel, texts: Texts) -> np.ndarray:
+    """Per text: whether at least half of its letters, and at least one, are in scripts of learned languages."""
+    ids = _letter_scripts(texts)
+    known = per_row(model.scripts.any(0)[ids] & (ids > 0), texts.offsets)
+    return (known > 0) & (2 * known >= per_row(ids > 0, texts.offsets))
 
 
 def _lower(column: pa.Array) -> pa.Array:
@@ -194,17 +209,19 @@ def identify_languages(
     documents: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text",
     penalty: float = SWITCH_PENALTY,
 ) -> DataFrame:
-    """Per row: the id, ``lang_pred``, ``score`` (0 to 1) and ``spans`` (first word, words, language).
+    """Per row: the id, ``lang_pred``, ``score`` (0 to 1), ``spans`` (first word, words, language) and ``known_script``.
 
     The score is the covered share of the text times the model's confidence.
     A text that is NULL or has no letter is ``und`` with score 0 and no spans,
-    as is every text if the model has learned no language.
+    as is every text if the model has learned no language.  ``known_script``
+    tells whether learned languages are written in the scripts of at least
+    half of the text's letters; if not, its language is only a guess.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     kind = documents.schema[id_col].dataType.simpleString()
     schema = (
         f"`{id_col}` {kind}, lang_pred string, score double, "
-        "spans array<struct<first_word:int,words:int,lang:string>>"
+        "spans array<struct<first_word:int,words:int,lang:string>>, known_script boolean"
     )
     span_type = pa.list_(pa.struct([("first_word", pa.int32()), ("words", pa.int32()), ("lang", pa.string())]))
 
@@ -212,17 +229,19 @@ def identify_languages(
         learned = shared.value
         names = [*learned.languages, UNDETERMINED]
         for batch in batches:
-            rows = []
+            rows, known = [], [np.zeros(0, bool)]
             for texts in text_slices(_lower(batch.column(1))):
                 rows += _label(learned, texts, penalty) if learned.languages else [(-1, 0.0, [])] * len(texts)
+                known.append(_mostly_known(learned, texts))
             yield pa.record_batch(
                 [
                     batch.column(0),
                     pa.array([names[i] for i, _, _ in rows], pa.string()),
                     pa.array([min(1.0, s) for _, s, _ in rows], pa.float64()),
                     pa.array([[(a, n, names[k]) for a, n, k in spans] for _, _, spans in rows], span_type),
+                    pa.array(np.concatenate(known)),
                 ],
-                [id_col, "lang_pred", "score", "spans"],
+                [id_col, "lang_pred", "score", "spans", "known_script"],
             )
 
     return documents.select(id_col, text_col).mapInArrow(label, schema)

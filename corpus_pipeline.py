@@ -28,9 +28,9 @@ def _keep(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text in a language that the labelled documents show."""
+    """Drop documents without text, or mostly in scripts that no language of the labelled documents is written in."""
     found = identify_languages(docs, fit_language_model(docs))
-    return _keep(docs, found.where(F.col("lang_pred") != UNDETERMINED))
+    return _keep(docs, found.where((F.col("lang_pred") != UNDETERMINED) & F.col("known_script")))
 
 
 def keep_good_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from claimwise.llm.sampling import all_texts_of, balanced_sample, texts_of
 from claimwise.llm.sharding import place_documents, shard_of, uniform_tree
 from claimwise.llm.toxicity import fit_toxicity_model, score_toxicity
 from claimwise.llm.web_archive import read_archives, write_archives
+from corpus_pipeline import keep_known_languages
 
 WORDS = {
     "en": "the river was wide and they walked along it until evening came with cold wind".split(),
@@ -98,6 +99,17 @@ def test_rare_languages_are_learned_from_a_large_table(spark):
     assert found.where("lang_pred != doc_id").count() == 0
 
 
+def test_texts_in_unknown_scripts_are_dropped(spark):
+    rng = random.Random(9)
+    rows = [(i, sentence(rng, lang) + " “Wind” — and…", lang) for i, lang in enumerate(["en", "de"] * 20)]
+    russian = "Река была широкой — и они шли вдоль неё “до вечера”… 🙂 it's "
+    others = [(100, russian, None), (101, "แม่น้ำกว้างใหญ่", None), (102, "河很宽，他们一直走。", None), (103, "12 — 34 🙂", None)]
+    mixed = [(104, sentence(rng) + russian, None), (105, "the évening — “wind”", None)]
+    docs = spark.createDataFrame(rows + others + mixed, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in keep_known_languages(spark, docs, "").collect()}
+    assert kept == {*range(40), 104, 105}
+
+
 def test_best_path_equals_brute_force():
     rng = np.random.default_rng(3)
     for _ in range(20):
