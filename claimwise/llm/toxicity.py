@@ -11,8 +11,10 @@ Toxic wording is often a small part of a long text.  The log-likelihood ratio
 is therefore normalised by length over the whole text and over every short
 window of words, and the largest windows join the average in a logistic score.
 
-Words are counted in a table of fixed size under their hashes, so the model
-that travels to the executors does not grow with the corpus.
+Words are counted under their full 64-bit hashes in a stored table that grows
+with the corpus.  Only the most frequent words travel to the executors with
+their ratios.  A text's other words are looked up by a join, and only the
+ratios around them move with them, not the text.
 """
 
 from __future__ import annotations
@@ -28,8 +30,9 @@ from pyspark.sql import functions as F
 
 from claimwise.llm.sampling import balanced_sample
 from claimwise.llm.text_arrays import (
-    ASCII_LETTERS, Texts, find_words, hash_words, per_row, separators_except, text_slices,
+    ASCII_LETTERS, Texts, find_words, hash_words, mix, per_row, separators_except, text_slices,
 )
+from claimwise.plans.storage import stored
 
 # Labelled texts that fit the logistic weights, split evenly between the classes where possible.
 CALIBRATION_ROWS = 5_000
@@ -37,42 +40,101 @@ CALIBRATION_ROWS = 5_000
 WINDOWS = (1, 8)
 # Taken from each word's count in a class and given to the counts shared by both.
 DISCOUNT = 1.5
-WORD_BUCKETS = 1 << 20
+# Words whose ratios are sent to every executor; all others are joined.
+COMMON_WORDS = 1 << 18
 # One labelled text in so many is kept out of the counts and fits the logistic weights.
 CALIBRATION_PART = 4
 
 _SEPARATORS = separators_except(ASCII_LETTERS + b"'")
 
 
+@dataclass
+class WordRatios:
+    """Log-likelihood ratios of words by hash: the most frequent ones in order, and ``other`` for words in no table.
+
+    ``complete`` tells that there is no further table of rare words.
+    """
+
+    words: np.ndarray
+    ratios: np.ndarray
+    other: float
+    complete: bool
+
+    def of(self, words: np.ndarray) -> np.ndarray:
+        """The ratio of each word; NaN if only the table of rare words can tell."""
+        missing = self.other if self.complete else np.nan
+        if not len(self.words):
+            return np.full(len(words), missing)
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return np.where(self.words[at] == words, self.ratios[at], missing)
+
+
 @dataclass
 class ToxicityModel:
-    """Log-likelihood ratio of each word bucket, and the weights of the logistic score (intercept last)."""
+    """Ratios of common words, a table ``word, ratio`` of the rare ones, and the logistic weights (intercept last)."""
 
-    ratio: np.ndarray
+    common: WordRatios
+    rare: DataFrame
     weights: np.ndarray
 
 
-def _codes(texts: Texts):
-    """The words of some texts with their table buckets."""
+def _words(texts: Texts):
+    """The words of some texts with their hashes."""
     words = find_words(texts, _SEPARATORS)
-    return words, (hash_words(texts, words) >> np.uint64(44)).astype(np.int64) % WORD_BUCKETS
+    return words, hash_words(texts, words).view(np.int64)
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Different pairs (word before, word) of each slice by class, each as one number; a text's first word follows -1."""
+    """Different pairs (word before, word) of each slice by class; a text's first word follows 0."""
     for batch in batches:
         toxic = batch.column(1).to_numpy(zero_copy_only=False)
         for texts in text_slices(pc.utf8_lower(batch.column(0))):
-            words, bucket = _codes(texts)
-            before = np.concatenate([[-1], bucket[:-1]])[: len(bucket)]
-            before[np.flatnonzero(np.diff(words.row, prepend=-1))] = -1
-            label = toxic[texts.first_row + words.row].astype(np.int64)
-            pairs = np.unique(((label * 2 * WORD_BUCKETS) + before + 1) * WORD_BUCKETS + bucket)
-            yield pa.record_batch([pa.array(pairs)], ["pair"])
+            words, code = _words(texts)
+            before = np.concatenate([np.zeros(1, np.int64), code[:-1]])[: len(code)]
+            before[np.flatnonzero(np.diff(words.row, prepend=-1))] = 0
+            label = toxic[texts.first_row + words.row].astype(bool)
+            _, first = np.unique(mix(before.view(np.uint64) + label) ^ code.view(np.uint64), return_index=True)
+            yield pa.record_batch(
+                [pa.array(code[first]), pa.array(before[first]), pa.array(label[first])], ["word", "before", "toxic"]
+            )
+
+
+def word_ratios(counts: DataFrame, common_words: int = COMMON_WORDS) -> tuple[WordRatios, DataFrame]:
+    """log P(word | toxic) - log P(word | ordinary) from ``counts(word, ordinary, toxic)``: common words, and the rare ones.
+
+    Words that the discount leaves nothing in either class all have the same ratio and are in neither table.
+    """
+    classes = ("ordinary", "toxic")
+    kept = {c: F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) for c in classes}
+    total = counts.agg(
+        F.count(F.lit(1)).alias("words"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in classes],
+        *[F.coalesce(F.sum(kept[c]), F.lit(0.0)).alias(f"{c}_kept") for c in classes],
+    ).first()
+    free = {c: 1 - total[f"{c}_kept"] / max(1, total[c]) for c in classes}
+    # Half a count for every word, and for one not seen.
+    shared = (F.col("ordinary") + F.col("toxic") + 0.5) / (total["ordinary"] + total["toxic"] + (total["words"] + 1) / 2)
+    logs = {c: F.log(kept[c] / max(1, total[c]) + free[c] * shared) for c in classes}
+    telling = counts.where(F.greatest(*classes) > DISCOUNT).select(
+        "word", (logs["toxic"] - logs["ordinary"]).alias("ratio"),
+        F.floor(4 * F.log2(F.col("ordinary") + F.col("toxic"))).alias("level"),
+    )
+    # A few hundred levels of frequency; the upper ones that fit are common.
+    sizes = telling.groupBy("level").count().orderBy(F.desc("level")).collect()
+    fitting = int(np.searchsorted(np.cumsum([r["count"] for r in sizes]), common_words, "right"))
+    lowest = sizes[fitting - 1]["level"] if fitting else 1 << 30
+    common = telling.where(F.col("level") >= lowest).select("word", "ratio").toArrow()
+    words, ratios = common["word"].to_numpy(), common["ratio"].to_numpy()
+    order = np.argsort(words)
+    other = float(np.log(free["toxic"] / free["ordinary"]))
+    return (
+        WordRatios(words[order], ratios[order], other, fitting == len(sizes)),
+        telling.where(F.col("level") < lowest).select("word", "ratio"),
+    )
 
 
 def fit_toxicity_model(
-    labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", calibration_rows: int = CALIBRATION_ROWS
+    labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", calibration_rows: int = CALIBRATION_ROWS,
+    common_words: int = COMMON_WORDS,
 ) -> ToxicityModel:
     """Learn from all rows with a text and a label 0 or 1.
 
@@ -86,22 +148,18 @@ def fit_toxicity_model(
         F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")
     )
     part = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_PART))
-    pair = F.col("pair")
-    # At most one row for each class and bucket, whatever the corpus holds.
-    counted = (
-        rows.where(part > 0).mapInArrow(_pairs, "pair long").distinct()
-        .groupBy(F.floor(pair / (2 * WORD_BUCKETS**2)).alias("toxic"), (pair % WORD_BUCKETS).alias("word"))
-        .agg(F.count(F.lit(1)).alias("n")).toArrow()
+    counts = stored(
+        rows.where(part > 0).mapInArrow(_pairs, "word long, before long, toxic boolean").distinct()
+        .groupBy("word").agg(F.count_if(~F.col("toxic")).alias("ordinary"), F.count_if("toxic").alias("toxic")),
+        "word_counts",
     )
-    counts = np.zeros((2, WORD_BUCKETS))
-    counts[counted["toxic"].to_numpy(), counted["word"].to_numpy()] = counted["n"].to_numpy()
-    model = ToxicityModel(word_ratios(counts), np.zeros(len(WINDOWS) + 2))
+    model = ToxicityModel(*word_ratios(counts, common_words), np.zeros(len(WINDOWS) + 2))
     share, least, most = rows.agg(F.avg("toxic"), F.min("toxic"), F.max("toxic")).first()
     if least == most:
         model.weights[-1] = -20.0 if not most else 20.0
         return model
     sample = balanced_sample(rows.where(part == 0), "toxic", calibration_rows)
-    seen = _with_ratios(sample, "toxic", "int", model).toPandas()
+    seen = _with_ratios(sample, "toxic", model).toPandas()
     toxic = seen["toxic"].to_numpy()
     # Each class weighs as much as its share of all labelled rows.
     balance = np.where(toxic == 1, share / max(1, toxic.sum()), (1 - share) / max(1, (1 - toxic).sum()))
@@ -109,16 +167,6 @@ def fit_toxicity_model(
     return model
 
 
-def word_ratios(counts: np.ndarray, discount: float = DISCOUNT) -> np.ndarray:
-    """log P(word | toxic) - log P(word | ordinary) from two rows (ordinary, toxic) of counts by bucket."""
-    shared = counts.sum(0) + 0.5
-    shared /= shared.sum()
-    total = np.maximum(1, counts.sum(1, keepdims=True))
-    kept = np.maximum(counts - discount, 0) / total
-    logs = np.log(kept + (1 - kept.sum(1, keepdims=True)) * shared)
-    return (logs[1] - logs[0]).astype(np.float32)
-
-
 def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
     """Weights and intercept of a lightly regularised logistic regression on a few columns, by Newton steps."""
     x = np.column_stack([x, np.ones(len(x))])
@@ -130,39 +178,120 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float
     return w
 
 
-def _ratios(model: ToxicityModel, column: pa.Array) -> np.ndarray:
-    """Per text: average log-ratio a word, and its largest average over each window size; 0 without words."""
-    out = [np.zeros((0, len(WINDOWS) + 1))]
-    for texts in text_slices(pc.utf8_lower(pc.fill_null(column, ""))):
-        words, bucket = _codes(texts)
-        bounds = words.bounds(len(texts))
-        counts = np.diff(bounds)
-        filled = np.flatnonzero(counts)
-        ratio = model.ratio[bucket].astype(np.float64)
-        running = np.concatenate([[0.0], np.cumsum(ratio)])
-        found = np.zeros((len(texts), len(WINDOWS) + 1))
-        found[:, 0] = per_row(ratio, bounds) / np.maximum(counts, 1)
-        for i, size in enumerate(WINDOWS, 1):
-            first = np.maximum(np.arange(len(ratio)) + 1 - size, bounds[words.row])
-            if len(filled):
-                found[filled, i] = np.maximum.reduceat((running[1:] - running[first]) / size, bounds[filled])
-        out.append(found)
-    return np.concatenate(out)
-
-
-def _with_ratios(documents: DataFrame, keep: str, kind: str, model: ToxicityModel) -> DataFrame:
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = _ratios(shared.value, batch.column(1))
-            logit = np.clip(found @ shared.value.weights[:-1] + shared.value.weights[-1], -40, 40)
-            yield pa.record_batch(
-                [batch.column(0), pa.array(list(found), pa.list_(pa.float64())), pa.array(1 / (1 + np.exp(-logit)))],
-                [keep, "ratios", "score"],
-            )
+def _largest(ratio: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Per text: the largest average over each window size, leaving out windows with a value that is not finite."""
+    gap, last = ~np.isfinite(ratio), np.arange(1, len(ratio) + 1)
+    running = np.concatenate([[0.0], np.cumsum(np.where(gap, 0, ratio))])
+    gaps = np.concatenate([[0], np.cumsum(gap)])
+    counts = np.diff(bounds)
+    begin, filled = np.repeat(bounds[:-1], counts), np.flatnonzero(counts)
+    found = np.full((len(counts), len(WINDOWS)), -np.inf)
+    for i, size in enumerate(WINDOWS):
+        first = np.maximum(last - size, begin)
+        average = np.where(gaps[last] > gaps[first], -np.inf, (running[last] - running[first]) / size)
+        if len(filled):
+            found[filled, i] = np.maximum.reduceat(average, bounds[filled])
+    return found
+
+
+def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
+
+
+def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Values of a list column and the bounds of its rows."""
+    sizes = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
+    return column.flatten().to_numpy(zero_copy_only=False), np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
 
-    return documents.select(keep, "text").mapInArrow(score, f"`{keep}` {kind}, ratios array<double>, score double")
+
+def _look_up(common: WordRatios, texts: Texts) -> list[pa.Array]:
+    """Per text: words, sum of known ratios, largest known windows, and what the rare words need.
+
+    That is ``near``, the ratios in reach of a rare word (NaN for the rare word
+    itself, infinite between stretches), ``which`` rare word each NaN stands
+    for, and the hashes of the different rare ``words``.
+    """
+    words, code = _words(texts)
+    bounds, n = words.bounds(len(texts)), len(texts)
+    ratio = common.of(code)
+    rare = np.isnan(ratio)
+    seen = np.concatenate([[0], np.cumsum(rare)])
+    at, reach = np.arange(len(ratio)), max(WINDOWS) - 1
+    begin, end = bounds[words.row], bounds[words.row + 1]
+    inside = seen[np.minimum(at + reach + 1, end)] > seen[np.maximum(at - reach, begin)]
+    # The word before a stretch marks where it begins.
+    edge = ~inside & np.append(inside[1:], False) & (at + 1 < end)
+    near = np.flatnonzero(inside | edge)
+    # Different rare words of each text in order of text and hash.
+    row, code = words.row[rare], code[rare]
+    order = np.lexsort((code, row))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(row[order]) != 0) | (np.diff(code[order]) != 0)
+    number = np.empty(len(order), np.int64)
+    number[order] = np.cumsum(new) - 1
+    different = np.searchsorted(row[order][new], np.arange(n + 1))
+    return [
+        pa.array(np.diff(bounds)), pa.array(per_row(np.where(rare, 0, ratio), bounds)),
+        _lists(_largest(ratio, bounds).ravel(), np.arange(n + 1) * len(WINDOWS)),
+        _lists(np.where(edge, np.inf, ratio)[near], np.searchsorted(near, bounds)),
+        _lists((number - different[row]).astype(np.int32), seen[bounds]),
+        _lists(code[order][new], different),
+    ]
+
+
+def _complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's average ratio a word, and its largest average over each window size; 0 without words."""
+    for batch in batches:
+        kept, count, total, largest, near, which, rare = batch.columns
+        (near, bounds), (which, places), (rare, starts) = _flat(near), _flat(which), _flat(rare)
+        own = rare[which + np.repeat(starts[:-1], np.diff(places))] if len(which) else np.zeros(0)
+        near = near.copy()
+        near[np.isnan(near)] = own
+        count = count.to_numpy()
+        average = (total.to_numpy() + per_row(own, places)) / np.maximum(count, 1)
+        largest = np.maximum(_flat(largest)[0].reshape(-1, len(WINDOWS)), _largest(near, bounds))
+        found = np.column_stack([average, np.where(count[:, None] > 0, largest, 0)])
+        ratios = _lists(found.ravel(), np.arange(len(found) + 1) * found.shape[1])
+        yield pa.record_batch([kept, ratios], [batch.schema.names[0], "ratios"])
+
+
+def _with_ratios(documents: DataFrame, keep: str, model: ToxicityModel) -> DataFrame:
+    """Column ``keep`` of each row of ``documents`` with the ``ratios`` and the ``score`` of its text."""
+    kind = documents.schema[keep].dataType.simpleString()
+    shared = documents.sparkSession.sparkContext.broadcast(model.common)
+    fields = {
+        "count": "long", "total": "double", "largest": "array<double>", "near": "array<double>", "which": "array<int>",
+    }
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_slices(pc.utf8_lower(pc.fill_null(batch.column(2), ""))):
+                own = batch.slice(texts.first_row, len(texts))
+                yield pa.record_batch(
+                    [own.column(0), own.column(1), *_look_up(shared.value, texts)], ["_row", keep, *fields, "words"]
+                )
+
+    found = documents.select(F.monotonically_increasing_id().alias("_row"), keep, "text").mapInArrow(
+        look_up, f"_row long, `{keep}` {kind}, {', '.join(f'{n} {t}' for n, t in fields.items())}, words array<long>"
+    )
+    if model.common.complete:
+        found = found.withColumn("rare", F.array().cast("array<double>"))
+    else:
+        # One row for each rare word, the first with all else about the text; a text without rare words has one row too.
+        text = F.struct(keep, *fields)
+        asked = found.select("_row", text.alias("_text"), F.posexplode_outer("words").alias("_at", "word")).select(
+            "_row", "_at", F.coalesce("word", "_row").alias("word"), F.when(F.coalesce("_at", F.lit(0)) == 0, F.col("_text")).alias("_text")
+        )
+        ratio = F.struct("_at", F.coalesce("ratio", F.lit(model.common.other)).alias("ratio"))
+        found = asked.join(model.rare, "word", "left").groupBy("_row").agg(
+            F.first("_text", ignorenulls=True).alias("_text"), F.sort_array(F.collect_list(ratio)).alias("_found")
+        ).select("_text.*", F.col("_found.ratio").alias("rare"))
+    logit = F.lit(float(model.weights[-1]))
+    for i, weight in enumerate(model.weights[:-1]):
+        logit += F.col("ratios")[i] * float(weight)
+    return found.select(keep, *fields, "rare").mapInArrow(_complete, f"`{keep}` {kind}, ratios array<double>").withColumn(
+        "score", 1 / (1 + F.exp(-F.greatest(F.lit(-40.0), F.least(F.lit(40.0), logit))))
+    )
 
 
 def score_toxicity(
@@ -173,5 +302,4 @@ def score_toxicity(
     The score lies between 0 and 1.  NULL and empty texts have ratios of 0 and
     the score that goes with them.
     """
-    kind = documents.schema[id_col].dataType.simpleString()
-    return _with_ratios(documents.select(F.col(id_col), F.col(text_col).alias("text")), id_col, kind, model)
+    return _with_ratios(documents.select(F.col(id_col), F.col(text_col).alias("text")), id_col, model)

@@ -9,6 +9,7 @@ import re
 import tempfile
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -22,7 +23,7 @@ from claimwise.llm.packing import pack_pieces, read_ranks, token_pieces
 from claimwise.llm.quality_model import fit_quality_model, score_quality
 from claimwise.llm.sampling import all_texts_of, balanced_sample, texts_of
 from claimwise.llm.sharding import place_documents, shard_of, uniform_tree
-from claimwise.llm.toxicity import fit_toxicity_model, score_toxicity
+from claimwise.llm.toxicity import _pairs, fit_toxicity_model, score_toxicity
 from claimwise.llm.web_archive import read_archives, write_archives
 from corpus_pipeline import keep_known_languages
 
@@ -135,6 +136,30 @@ def test_toxicity_and_quality_on_held_out_texts(spark):
     assert good.where("(score >= 0.5) != (quality = 1)").count() <= 4
 
 
+def test_toxicity_of_rare_words_is_looked_up(spark, odd):
+    rng = random.Random(12)
+    rows = []
+    for i in range(800):
+        words = [f"w{'abcdefghij'[rng.randrange(10)]}{'klmnopqrst'[int(rng.random() ** 3 * 10)]}" for _ in range(rng.randrange(40))]
+        rows.append((i, " ".join(words + ["rottenfool"] * (i % 4 == 0)), int(i % 4 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    whole, split, joined = (fit_toxicity_model(docs, common_words=n) for n in (1000, 50, 0))
+    assert whole.common.complete and 0 < len(split.common.words) <= 50 and joined.common.words.size == 0
+    every = docs.select("doc_id", "text").unionByName(odd.select(F.col("doc_id") + 1000, "text").toDF("doc_id", "text"))
+    scores = [sorted((r.doc_id or -1, *r.ratios, r.score) for r in score_toxicity(every, m).collect()) for m in (whole, split, joined)]
+    assert len(scores[0]) == every.count()
+    np.testing.assert_allclose(scores[1], scores[0], atol=1e-6)
+    np.testing.assert_allclose(scores[2], scores[0], atol=1e-6)
+
+
+def test_words_are_counted_apart_however_many_there_are(spark):
+    # Made-up words of letters only, three million in all.
+    letters = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    texts = spark.range(0, 3_000_000, 1, 8).groupBy(F.floor(F.col("id") / 1000)).agg(F.concat_ws(" ", F.collect_list(letters)).alias("text")).select("text")
+    counted = texts.mapInArrow(lambda batches: _pairs(b.append_column("toxic", pa.array([0] * len(b))) for b in batches), "word long, before long, toxic boolean")
+    assert counted.select("word").distinct().count() == 3_000_000
+
+
 def test_training_texts_are_bounded_and_unique(spark):
     labels = spark.range(4000).select(F.col("id").alias("doc_id"), (F.col("id") % 10 == 0).cast("int").alias("toxic"))
     chosen = balanced_sample(labels, "toxic", 1000)
