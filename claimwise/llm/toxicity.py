@@ -13,7 +13,7 @@ window of words, and the largest windows join the average in a logistic score.
 
 Words are counted under their full 64-bit hashes in a stored table that grows
 with the corpus.  Only the most frequent words travel to the executors with
-their ratios.  A text's other words are looked up by a join, and only the
+their ratios.  A text's other counted words are looked up by a join, and only the
 ratios around them move with them, not the text.
 """
 
@@ -41,8 +41,13 @@ WINDOWS = (1, 8)
 # Taken from each word's count in a class and given to the counts shared by both.
 DISCOUNT = 1.5
 # Words whose ratios are sent to every executor; all others are joined.
-COMMON_WORDS = 1 << 18
-# One labelled text in so many is kept out of the counts and fits the logistic weights.
+COMMON_WORDS = 1 << 20
+# Bits in the map that tells which words the table of rare ones cannot hold: 8 MB, however many there are.
+RARE_BITS = 1 << 26
+_MAP_PART = 1 << 15
+# Bits that tell words before a word apart; of a million different ones, fewer than one coincides with another.
+_BEFORE_BITS = 40
+# One labelled text in so many is kept out of the first counts and fits the logistic weights; the final counts have all.
 CALIBRATION_PART = 4
 
 _SEPARATORS = separators_except(ASCII_LETTERS + b"'")
@@ -52,21 +57,26 @@ _SEPARATORS = separators_except(ASCII_LETTERS + b"'")
 class WordRatios:
     """Log-likelihood ratios of words by hash: the most frequent ones in order, and ``other`` for words in no table.
 
-    ``complete`` tells that there is no further table of rare words.
+    ``rare`` is a bitmap over hashes that has a bit for each word in the table
+    of rare words; ``complete`` tells that this table is empty.
     """
 
     words: np.ndarray
     ratios: np.ndarray
     other: float
+    rare: np.ndarray
     complete: bool
 
     def of(self, words: np.ndarray) -> np.ndarray:
         """The ratio of each word; NaN if only the table of rare words can tell."""
-        missing = self.other if self.complete else np.nan
-        if not len(self.words):
-            return np.full(len(words), missing)
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, self.ratios[at], missing)
+        found = np.full(len(words), self.other)
+        if not self.complete:
+            place = words & (RARE_BITS - 1)
+            found[(self.rare[place >> 3] >> (place & 7).astype(np.uint8)) & 1 > 0] = np.nan
+        if len(self.words):
+            at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+            found = np.where(self.words[at] == words, self.ratios[at], found)
+        return found
 
 
 @dataclass
@@ -85,17 +95,19 @@ def _words(texts: Texts):
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Different pairs (word before, word) of each slice by class; a text's first word follows 0."""
+    """Different pairs (word before, word) of each slice by class and ``first``; a text's first word follows 0."""
     for batch in batches:
-        toxic = batch.column(1).to_numpy(zero_copy_only=False)
+        toxic, early = (column.to_numpy(zero_copy_only=False).astype(bool) for column in batch.columns[1:])
         for texts in text_slices(pc.utf8_lower(batch.column(0))):
             words, code = _words(texts)
             before = np.concatenate([np.zeros(1, np.int64), code[:-1]])[: len(code)]
             before[np.flatnonzero(np.diff(words.row, prepend=-1))] = 0
-            label = toxic[texts.first_row + words.row].astype(bool)
-            _, first = np.unique(mix(before.view(np.uint64) + label) ^ code.view(np.uint64), return_index=True)
+            row = texts.first_row + words.row
+            before &= (1 << _BEFORE_BITS) - 1
+            kind = (2 * toxic[row] + early[row]).astype(np.uint64)
+            _, at = np.unique(mix(before.view(np.uint64) * np.uint64(4) + kind) ^ code.view(np.uint64), return_index=True)
             yield pa.record_batch(
-                [pa.array(code[first]), pa.array(before[first]), pa.array(label[first])], ["word", "before", "toxic"]
+                [pa.array(x[at]) for x in (code, before, toxic[row], early[row])], ["word", "before", "toxic", "first"]
             )
 
 
@@ -115,7 +127,7 @@ def word_ratios(counts: DataFrame, common_words: int = COMMON_WORDS) -> tuple[Wo
     shared = (F.col("ordinary") + F.col("toxic") + 0.5) / (total["ordinary"] + total["toxic"] + (total["words"] + 1) / 2)
     logs = {c: F.log(kept[c] / max(1, total[c]) + free[c] * shared) for c in classes}
     telling = counts.where(F.greatest(*classes) > DISCOUNT).select(
-        "word", (logs["toxic"] - logs["ordinary"]).alias("ratio"),
+        "word", (logs["toxic"] - logs["ordinary"]).cast("float").alias("ratio"),
         F.floor(4 * F.log2(F.col("ordinary") + F.col("toxic"))).alias("level"),
     )
     # A few hundred levels of frequency; the upper ones that fit are common.
@@ -125,11 +137,14 @@ def word_ratios(counts: DataFrame, common_words: int = COMMON_WORDS) -> tuple[Wo
     common = telling.where(F.col("level") >= lowest).select("word", "ratio").toArrow()
     words, ratios = common["word"].to_numpy(), common["ratio"].to_numpy()
     order = np.argsort(words)
-    other = float(np.log(free["toxic"] / free["ordinary"]))
-    return (
-        WordRatios(words[order], ratios[order], other, fitting == len(sizes)),
-        telling.where(F.col("level") < lowest).select("word", "ratio"),
-    )
+    other = float(np.float32(np.log(free["toxic"] / free["ordinary"])))
+    rare = telling.where(F.col("level") < lowest).select("word", "ratio")
+    place, bits = F.pmod("word", F.lit(RARE_BITS)), np.zeros((RARE_BITS // _MAP_PART, _MAP_PART // 8), np.uint8)
+    if fitting < len(sizes):
+        parts = rare.groupBy(F.floor(place / _MAP_PART).alias("part")).agg(F.bitmap_construct_agg(place % _MAP_PART).alias("bits"))
+        for part in parts.toLocalIterator():
+            bits[part["part"]] = np.frombuffer(part["bits"], np.uint8)
+    return WordRatios(words[order], ratios[order], other, bits.ravel(), fitting == len(sizes)), rare
 
 
 def fit_toxicity_model(
@@ -138,8 +153,8 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from all rows with a text and a label 0 or 1.
 
-    Words are counted in all of them but the calibration part; at most about
-    ``calibration_rows`` of that part fit the weights of the score.
+    At most about ``calibration_rows`` texts fit the weights of the score, with
+    words counted in the others.  The model then gets the counts of all texts.
 
     With rows of one class only, every text gets a score near that class;
     with no labelled rows at all, near 0.
@@ -148,18 +163,23 @@ def fit_toxicity_model(
         F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")
     )
     part = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_PART))
-    counts = stored(
-        rows.where(part > 0).mapInArrow(_pairs, "word long, before long, toxic boolean").distinct()
-        .groupBy("word").agg(F.count_if(~F.col("toxic")).alias("ordinary"), F.count_if("toxic").alias("toxic")),
-        "word_counts",
-    )
-    model = ToxicityModel(*word_ratios(counts, common_words), np.zeros(len(WINDOWS) + 2))
+    pairs = rows.select("text", "toxic", (part > 0).alias("first")).mapInArrow(
+        _pairs, "word long, before long, toxic boolean, first boolean"
+    ).groupBy("word", "before", "toxic").agg(F.bool_or("first").alias("first"))
+    toxic, first = F.col("toxic"), F.col("first")
+    counts = stored(pairs.groupBy("word").agg(
+        F.count_if(~toxic).alias("ordinary"), F.count_if(toxic).alias("toxic"),
+        F.count_if(~toxic & first).alias("first_ordinary"), F.count_if(toxic & first).alias("first_toxic"),
+    ), "word_counts")
+    model = ToxicityModel(*word_ratios(counts.select("word", "ordinary", "toxic"), common_words), np.zeros(len(WINDOWS) + 2))
     share, least, most = rows.agg(F.avg("toxic"), F.min("toxic"), F.max("toxic")).first()
     if least == most:
         model.weights[-1] = -20.0 if not most else 20.0
         return model
     sample = balanced_sample(rows.where(part == 0), "toxic", calibration_rows)
-    seen = _with_ratios(sample, "toxic", model).toPandas()
+    early = counts.select("word", F.col("first_ordinary").alias("ordinary"), F.col("first_toxic").alias("toxic"))
+    early = early.where("ordinary + toxic > 0")
+    seen = _with_ratios(sample, "toxic", ToxicityModel(*word_ratios(early, common_words), model.weights)).toPandas()
     toxic = seen["toxic"].to_numpy()
     # Each class weighs as much as its share of all labelled rows.
     balance = np.where(toxic == 1, share / max(1, toxic.sum()), (1 - share) / max(1, (1 - toxic).sum()))
@@ -233,7 +253,7 @@ def _look_up(common: WordRatios, texts: Texts) -> list[pa.Array]:
     return [
         pa.array(np.diff(bounds)), pa.array(per_row(np.where(rare, 0, ratio), bounds)),
         _lists(_largest(ratio, bounds).ravel(), np.arange(n + 1) * len(WINDOWS)),
-        _lists(np.where(edge, np.inf, ratio)[near], np.searchsorted(near, bounds)),
+        _lists(np.where(edge, np.inf, ratio)[near].astype(np.float32), np.searchsorted(near, bounds)),
         _lists((number - different[row]).astype(np.int32), seen[bounds]),
         _lists(code[order][new], different),
     ]
@@ -245,7 +265,7 @@ def _complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept, count, total, largest, near, which, rare = batch.columns
         (near, bounds), (which, places), (rare, starts) = _flat(near), _flat(which), _flat(rare)
         own = rare[which + np.repeat(starts[:-1], np.diff(places))] if len(which) else np.zeros(0)
-        near = near.copy()
+        near = near.astype(np.float64)
         near[np.isnan(near)] = own
         count = count.to_numpy()
         average = (total.to_numpy() + per_row(own, places)) / np.maximum(count, 1)
@@ -260,7 +280,7 @@ def _with_ratios(documents: DataFrame, keep: str, model: ToxicityModel) -> DataF
     kind = documents.schema[keep].dataType.simpleString()
     shared = documents.sparkSession.sparkContext.broadcast(model.common)
     fields = {
-        "count": "long", "total": "double", "largest": "array<double>", "near": "array<double>", "which": "array<int>",
+        "count": "long", "total": "double", "largest": "array<double>", "near": "array<float>", "which": "array<int>",
     }
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -275,14 +295,15 @@ def _with_ratios(documents: DataFrame, keep: str, model: ToxicityModel) -> DataF
         look_up, f"_row long, `{keep}` {kind}, {', '.join(f'{n} {t}' for n, t in fields.items())}, words array<long>"
     )
     if model.common.complete:
-        found = found.withColumn("rare", F.array().cast("array<double>"))
+        found = found.withColumn("rare", F.array().cast("array<float>"))
     else:
         # One row for each rare word, the first with all else about the text; a text without rare words has one row too.
         text = F.struct(keep, *fields)
         asked = found.select("_row", text.alias("_text"), F.posexplode_outer("words").alias("_at", "word")).select(
-            "_row", "_at", F.coalesce("word", "_row").alias("word"), F.when(F.coalesce("_at", F.lit(0)) == 0, F.col("_text")).alias("_text")
+            "_row", "_at", F.coalesce("word", "_row").alias("word"),
+            F.when(F.coalesce("_at", F.lit(0)) == 0, F.col("_text")).alias("_text"),
         )
-        ratio = F.struct("_at", F.coalesce("ratio", F.lit(model.common.other)).alias("ratio"))
+        ratio = F.struct("_at", F.coalesce("ratio", F.lit(model.common.other).cast("float")).alias("ratio"))
         found = asked.join(model.rare, "word", "left").groupBy("_row").agg(
             F.first("_text", ignorenulls=True).alias("_text"), F.sort_array(F.collect_list(ratio)).alias("_found")
         ).select("_text.*", F.col("_found.ratio").alias("rare"))

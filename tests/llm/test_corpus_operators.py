@@ -152,11 +152,22 @@ def test_toxicity_of_rare_words_is_looked_up(spark, odd):
     np.testing.assert_allclose(scores[2], scores[0], atol=1e-6)
 
 
+def test_every_labelled_text_enters_the_word_counts(spark):
+    rng = random.Random(13)
+    # Each made-up expression stands in two texts of its own, so some are only in texts that fit the weights.
+    expressions = ["".join(rng.choice("bcdfghjklm") for _ in range(9)) for _ in range(300)]
+    rows = [(sentence(rng), 0) for _ in range(1200)] + [(f"{sentence(rng)} {x}", 1) for x in expressions for _ in range(2)]
+    model = fit_toxicity_model(spark.createDataFrame(rows, "text string, toxic int"))
+    found = score_toxicity(spark.createDataFrame(list(enumerate(expressions)), "doc_id long, text string"), model)
+    # A word after the same word in both texts is seen once, which tells as little as not at all.
+    assert found.where(F.col("ratios")[1] <= model.common.other + 1e-9).count() < 60
+
+
 def test_words_are_counted_apart_however_many_there_are(spark):
     # Made-up words of letters only, three million in all.
     letters = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
     texts = spark.range(0, 3_000_000, 1, 8).groupBy(F.floor(F.col("id") / 1000)).agg(F.concat_ws(" ", F.collect_list(letters)).alias("text")).select("text")
-    counted = texts.mapInArrow(lambda batches: _pairs(b.append_column("toxic", pa.array([0] * len(b))) for b in batches), "word long, before long, toxic boolean")
+    counted = texts.mapInArrow(lambda batches: _pairs(b.append_column("toxic", pa.array([0] * len(b))).append_column("first", pa.array([True] * len(b))) for b in batches), "word long, before long, toxic boolean, first boolean")
     assert counted.select("word").distinct().count() == 3_000_000
 
 
