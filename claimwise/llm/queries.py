@@ -22,6 +22,7 @@ from claimwise.llm.piece_encoding import decoder, encoder
 from claimwise.llm.quality_model import fit_quality_model, score_quality
 from claimwise.llm.sampling import all_texts_of, bounded_sample, texts_of
 from claimwise.llm.sharding import place_documents, shard_of, uniform_tree
+from claimwise.llm.source_divergence import source_divergence
 from claimwise.llm.toxicity import fit_toxicity_model, score_toxicity
 from claimwise.llm.web_archive import read_archives, write_archives
 from claimwise.plans.storage import fresh_root
@@ -128,3 +129,8 @@ def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(decoder(spark, model)(F.col("ids")), 256).alias("decoded_sha256"),
     )
+
+
+def source_wording(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's wording departs from its language's other sources, and by which terms."""
+    return source_divergence(_table(spark, folder, "documents")).select("lang", "source", "part", "item", "value", "rank")
