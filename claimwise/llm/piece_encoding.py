@@ -1,4 +1,4 @@
-"""Encoding texts with a BPE model of pieces, and decoding them, as Arrow functions of columns.
+"""Encoding texts with a BPE model of pieces, and decoding them, as an Arrow function of a column.
 
 BPE joins the two neighbouring pieces whose union ranks highest until none is
 left to join.  Running that on a text takes a queue of all neighbours; here the
@@ -31,9 +31,9 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 # Words and pairs of tokens remembered in one Python process, and the longest word among them.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 LONGEST = 48
-REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_PAIRS = 500_000
 _NEVER = float("-inf")
 
 
@@ -143,34 +143,24 @@ def _encoder(model: bytes) -> PieceEncoder:
     return PieceEncoder(model)
 
 
-def encoder(spark: SparkSession, model_path: str) -> Callable[[Column], Column]:
-    """A function from a text column to an ``array<int>`` column of token ids.
+def piece_coder(spark: SparkSession, model_path: str) -> Callable[[Column], Column]:
+    """A function from a text column to ``struct<ids: array<int>, decoded: string>``.
 
-    The ids are those of the sentencepiece library without begin and end ids or
-    sampling.  NULL and empty texts have none.  ``model_path`` is read here and
-    sent to the executors.
+    ``ids`` are those of the sentencepiece library without begin and end ids or
+    sampling, and ``decoded`` is the text that the library makes of them again.
+    NULL and empty texts have no ids and decode to an empty text.
+    ``model_path`` is read here and sent to the executors.
     """
     shared = spark.sparkContext.broadcast(Path(model_path).read_bytes())
 
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("ids array<int>, decoded string")
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = _encoder(shared.value)
         for texts in batches:
             found = [own.encode(text.as_py() or "") for text in texts]
-            offsets = np.cumsum([0, *map(len, found)]) // 4
-            yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+            decoded = pa.array([own.model.decode(np.frombuffer(ids, "<i4").tolist()) for ids in found], pa.string())
+            offsets = pa.array(np.cumsum([0, *map(len, found)]) // 4, pa.int32())
+            ids = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(found), "<i4")))
+            yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
-    return encode
-
-
-def decoder(spark: SparkSession, model_path: str) -> Callable[[Column], Column]:
-    """A function from an ``array<int>`` column of token ids to the texts they stand for; NULL gives an empty text."""
-    shared = spark.sparkContext.broadcast(Path(model_path).read_bytes())
-
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = _encoder(shared.value).model
-        for rows in batches:
-            yield pa.array([model.decode(ids.as_py() or []) for ids in rows], pa.string())
-
-    return decode
+    return code

@@ -18,7 +18,7 @@ from claimwise.llm.mixing import mix_sources
 from claimwise.llm.near_duplicates import near_duplicates
 from claimwise.llm.neighbours import nearest_neighbours
 from claimwise.llm.packing import pack_pieces, read_ranks, token_pieces
-from claimwise.llm.piece_encoding import decoder, encoder
+from claimwise.llm.piece_encoding import piece_coder
 from claimwise.llm.quality_model import fit_quality_model, score_quality
 from claimwise.llm.sampling import all_texts_of, bounded_sample, texts_of
 from claimwise.llm.sharding import place_documents, shard_of, uniform_tree
@@ -122,12 +122,12 @@ def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids under a model of pieces, and of the text they decode to."""
-    model = os.path.join(os.environ["TOKENIZER_DIR"], PIECES_FILE)
-    ids = _table(spark, folder, "documents").select("doc_id", encoder(spark, model)(F.col("text")).alias("ids"))
-    return ids.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decoder(spark, model)(F.col("ids")), 256).alias("decoded_sha256"),
+    code = piece_coder(spark, os.path.join(os.environ["TOKENIZER_DIR"], PIECES_FILE))
+    coded = _table(spark, folder, "documents").select("doc_id", code(F.col("text")).alias("coded"))
+    return coded.select(
+        "doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

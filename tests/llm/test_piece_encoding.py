@@ -9,7 +9,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from claimwise.llm import piece_encoding
-from claimwise.llm.piece_encoding import PieceEncoder, decoder, encoder
+from claimwise.llm.piece_encoding import PieceEncoder, piece_coder
 
 
 @pytest.fixture(scope="module")
@@ -47,10 +47,10 @@ def test_forgotten_words_and_pairs_are_found_again(own, monkeypatch):
 def test_columns_encode_and_decode_odd_rows(spark, path):
     texts = [None, "", " ", "one", "one", "<s> </s> <0x41>", "x" * 50_000, " " * 50_000 + "end", "line\r\n\tnext", "née 漢"]
     rows = spark.createDataFrame([(i, t, [7]) for i, t in enumerate(texts)] + [(None, "no id", None)], "doc_id long, text string, ids array<int>")
-    encoded = rows.select("doc_id", encoder(spark, path)(F.col("text")).alias("ids"))
-    found = encoded.withColumn("again", decoder(spark, path)(F.col("ids"))).collect()
+    coded = rows.select("doc_id", piece_coder(spark, path)(F.col("text")).alias("coded"))
+    found = coded.select("doc_id", "coded.*").collect()
     library = sentencepiece.SentencePieceProcessor(model_file=path)
-    assert {r.doc_id: (r.ids, r.again) for r in found} == {
+    assert {r.doc_id: (r.ids, r.decoded) for r in found} == {
         i: (library.encode(t or ""), t or "") for i, t in [*enumerate(texts), (None, "no id")]
     }
-    assert encoded.limit(0).count() == 0
+    assert coded.limit(0).count() == 0
