@@ -11,9 +11,6 @@ DEFAULT_AS_OF = dt.date(2026, 1, 1)
 # Upper edges (inclusive, in days) of the receivables aging buckets.
 DEFAULT_AGING_EDGES = (30, 60, 90, 120)
 
-# Text standing in for NULL when several columns are hashed into one surrogate key.
-KEY_NULL_SENTINEL = "_dbt_utils_surrogate_key_null_"
-
 # The seven raw transaction and master-data feeds, in the order they are reported.
 RAW_TABLES = ("claims", "payments", "denials", "patients", "providers", "payers", "procedure_codes")
 

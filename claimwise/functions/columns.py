@@ -17,8 +17,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimwise.config import KEY_NULL_SENTINEL
-
 MONEY = T.DecimalType(18, 2)
 _WIDE_MONEY = T.DecimalType(20, 2)
 _WIDE_COUNT = T.DecimalType(20, 0)
@@ -116,14 +114,15 @@ def date_lit(d: dt.date | str) -> Column:
     return F.lit(d if isinstance(d, dt.date) else dt.date.fromisoformat(d)).cast("date")
 
 
-def surrogate_key(*cols, sentinel: str = KEY_NULL_SENTINEL) -> Column:
-    """Deterministic text key: md5 of the values as text joined by ``-``, NULL replaced by ``sentinel``.
+def surrogate_key(*cols) -> Column:
+    """Text key that is never NULL and equal exactly when the values are; NULL is a value of its own.
 
-    Equal inputs give equal keys, so the key can be recomputed anywhere
-    without a lookup table.
+    Each value is hashed before the parts are joined and hashed again, so no
+    two lists of values look alike however their texts are cut.  The key can
+    be recomputed anywhere without a lookup table.
     """
-    parts = [F.coalesce(_col(c).cast("string"), F.lit(sentinel)) for c in cols]
-    return F.md5(F.concat_ws("-", *parts))
+    parts = [F.coalesce(F.md5(_col(c).cast("string")), F.lit("null")) for c in cols]
+    return parts[0] if len(parts) == 1 else F.md5(F.concat_ws("-", *parts))
 
 
 def tier(value, thresholds: Sequence[tuple[float, str]], otherwise: str) -> Column:

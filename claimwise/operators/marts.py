@@ -11,22 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimwise.functions.columns import MONEY, decimal_mean, first_of_month, pct, upper_band
+from claimwise.functions.columns import MONEY, decimal_mean, first_of_month, pct, surrogate_key
 from claimwise.operators.joins import broadcast_if_bounded
 
-# Columns of the published monthly payer scorecard (the mart itself carries every metric).
+# Columns of the monthly payer scorecard.
 MART_PAYER_PERFORMANCE_COLUMNS = (
-    "payer_key", "service_month", "payer_name", "plan_type", "payer_category", "contracted_rate_pct",
-    "reimbursement_tier", "is_government_payer", "total_claims", "total_billed", "total_paid", "total_denied",
-    "collection_rate_pct", "denial_rate_pct", "avg_days_to_payment", "contract_performance_variance_pct",
-    "payer_performance_score",
-)
-# Columns of the published provider revenue KPIs (the mart itself carries every measure).
-MART_REVENUE_KPIS_COLUMNS = (
-    "provider_key", "revenue_month", "provider_name", "specialty", "specialty_category", "practice_name",
-    "gross_charges", "net_collections", "claim_volume", "net_collection_rate", "denial_rate",
-    "first_pass_resolution_rate", "clean_claim_rate", "avg_days_in_ar", "total_ar_balance", "ar_91_120",
-    "ar_120_plus", "at_risk_claims", "avg_days_outstanding", "ar_over_90_pct", "revenue_health_score",
+    "payer_performance_key", "payer_key", "service_month", "payer_name", "plan_type", "payer_category",
+    "contracted_rate_pct", "reimbursement_tier", "is_government_payer", "total_claims", "total_claim_lines",
+    "total_billed", "total_paid", "total_allowed", "total_adjustments", "total_denied", "total_patient_responsibility",
+    "total_outstanding", "collection_rate_pct", "contract_performance_variance_pct", "denied_claims",
+    "claims_with_denials", "denial_rate_pct", "avg_days_to_payment", "avg_days_to_submit", "paid_claims",
+    "pending_claims", "payer_performance_score",
 )
 
 # Speed points of the payer score by average days to payment (inclusive upper bounds).
@@ -159,7 +154,8 @@ def mart_payer_performance(metrics: DataFrame, dim_payers: DataFrame) -> DataFra
         F.when(rate > 0, F.col("collection_rate_pct") - rate).cast(MONEY).alias("contract_performance_variance_pct"),
         payer_performance_score("collection_rate_pct", "denial_rate_pct", "avg_days_to_payment")
         .alias("payer_performance_score"),
-    )
+        surrogate_key("payer_key", "service_month").alias("payer_performance_key"),
+    ).select(*MART_PAYER_PERFORMANCE_COLUMNS)
 
 
 def provider_monthly_revenue(fct_claims: DataFrame) -> DataFrame:
@@ -244,6 +240,7 @@ def mart_revenue_kpis(revenue: DataFrame, ar_summary: DataFrame, dim_providers:
 
     over90 = F.coalesce("ar_91_120", zero) + F.coalesce("ar_120_plus", zero)
     return j.select(
+        surrogate_key("provider_key", "revenue_month").alias("revenue_kpi_key"),
         "provider_key", "revenue_month", "provider_name", "specialty", "specialty_category", "practice_name",
         *[c for c in revenue.columns if c not in ("provider_key", "revenue_month")],
         z("total_ar_balance"), z("ar_0_30"), z("ar_31_60"), z("ar_61_90"), z("ar_91_120"), z("ar_120_plus"),

@@ -7,7 +7,11 @@ decimals as doubles: ``round(n / d)`` half away from zero is
 """
 
 AS_OF = "DATE '2026-01-01'"
-NULL_KEY = "'_dbt_utils_surrogate_key_null_'"
+
+
+def key_sql(*cols: str) -> str:
+    """The key of several values: each hashed by itself, then all together."""
+    return f"md5(concat_ws('-', {', '.join(f"coalesce(md5(({c})::VARCHAR), 'null')" for c in cols)}))"
 
 
 def _cents(x: str) -> str:
@@ -91,7 +95,7 @@ proc_keys AS (
 # Claim-line fact: each current line with its claim's payment and denial totals.
 FCT_CLAIMS_BODY = f"""
 fct_claims AS (
-  SELECT md5(concat_ws('-', coalesce(l.claim_id, {NULL_KEY}), coalesce(l.claim_line_id, {NULL_KEY}))) AS claim_key,
+  SELECT {key_sql('l.claim_id', 'l.claim_line_id')} AS claim_key,
          l.claim_id, l.claim_line_id, pk.patient_key, vk.provider_key, yk.payer_key, ck.procedure_key,
          l.service_date, l.submission_date, l.procedure_code, l.diagnosis_code_primary, l.diagnosis_code_secondary,
          l.claim_status, l.place_of_service_code, l.billed_amount,
@@ -288,11 +292,15 @@ _PAYER_METRICS_G = PAYER_MONTHLY_METRICS_SQL.split("WITH ", 1)[1]
 
 # Monthly payer scorecard with payer attributes, variance and score.
 MART_PAYER_PERFORMANCE_SQL = f"""WITH {DIM_PAYERS_BODY}, metrics AS (WITH {_PAYER_METRICS_G})
-SELECT m.payer_key, m.service_month, y.payer_name, y.plan_type, y.payer_category, y.contracted_rate_pct,
-       y.reimbursement_tier, y.is_government_payer, m.total_claims, m.total_billed, m.total_paid, m.total_denied,
-       m.collection_rate_pct, m.denial_rate_pct, m.avg_days_to_payment,
+SELECT {key_sql('m.payer_key', 'm.service_month')} AS payer_performance_key,
+       m.payer_key, m.service_month, y.payer_name, y.plan_type, y.payer_category, y.contracted_rate_pct,
+       y.reimbursement_tier, y.is_government_payer, m.total_claims, m.total_claim_lines, m.total_billed, m.total_paid,
+       m.total_allowed, m.total_adjustments, m.total_denied, m.total_patient_responsibility, m.total_outstanding,
+       m.collection_rate_pct,
        (CASE WHEN y.contracted_rate_pct > 0 THEN m.collection_rate_pct - y.contracted_rate_pct END)::DECIMAL(18,2)
          AS contract_performance_variance_pct,
+       m.denied_claims, m.claims_with_denials, m.denial_rate_pct, m.avg_days_to_payment, m.avg_days_to_submit,
+       m.paid_claims, m.pending_claims,
        round(0.4 * m.collection_rate_pct + 0.3 * (100 - m.denial_rate_pct)
              + 0.3 * CASE WHEN m.avg_days_to_payment <= 30 THEN 100 WHEN m.avg_days_to_payment <= 60 THEN 75
                           WHEN m.avg_days_to_payment <= 90 THEN 50 ELSE 25 END, 1)::DECIMAL(18,1)
@@ -373,10 +381,15 @@ dim_providers AS (
 
 MART_REVENUE_KPIS_SQL = f"""WITH {CURRENT_CTES}, {FCT_CLAIMS_BODY}, {PROVIDER_REVENUE_BODY}, {PROVIDER_AR_BODY},
 {DIM_PROVIDERS_BODY}
-SELECT r.provider_key, r.revenue_month, p.provider_name, p.specialty, p.specialty_category, p.practice_name,
-       r.gross_charges, r.net_collections, r.claim_volume, r.net_collection_rate, r.denial_rate,
+SELECT {key_sql('r.provider_key', 'r.revenue_month')} AS revenue_kpi_key,
+       r.provider_key, r.revenue_month, p.provider_name, p.specialty, p.specialty_category, p.practice_name,
+       r.gross_charges, r.net_collections, r.total_allowed, r.contractual_adjustments, r.denial_write_offs,
+       r.patient_revenue, r.claim_volume, r.line_item_volume, r.gross_collection_rate, r.net_collection_rate,
+       r.avg_revenue_per_claim, r.denial_rate,
        r.first_pass_resolution_rate, r.clean_claim_rate, r.avg_days_in_ar,
        coalesce(a.total_ar_balance, 0)::DECIMAL(18,2) AS total_ar_balance,
+       coalesce(a.ar_0_30, 0)::DECIMAL(18,2) AS ar_0_30, coalesce(a.ar_31_60, 0)::DECIMAL(18,2) AS ar_31_60,
+       coalesce(a.ar_61_90, 0)::DECIMAL(18,2) AS ar_61_90,
        coalesce(a.ar_91_120, 0)::DECIMAL(18,2) AS ar_91_120, coalesce(a.ar_120_plus, 0)::DECIMAL(18,2) AS ar_120_plus,
        coalesce(a.at_risk_claims, 0) AS at_risk_claims,
        coalesce(a.avg_days_outstanding, 0)::DECIMAL(18,1) AS avg_days_outstanding,

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from claimwise.config import DEFAULT_AGING_EDGES, DEFAULT_AS_OF
 from claimwise.functions.denial_codes import map_denial_category
-from claimwise.operators import marts, quality, reports, versions
+from claimwise.operators import quality, reports, versions
+from claimwise.operators.keys import with_own_key
 from claimwise.plans.storage import TableStore, warehouse_root
 from claimwise.plans.warehouse import Warehouse
 from claimwise.sources import raw as raw_sources
@@ -30,7 +31,8 @@ def _wh(spark: SparkSession, location: str, as_of: dt.date = DEFAULT_AS_OF, edge
 
 def _published(spark: SparkSession, location: str, name: str, df: DataFrame) -> DataFrame:
     """Publish a table of the warehouse over ``location``, replacing its earlier version, and read it back."""
-    return TableStore(spark, warehouse_root(spark, location)).publish(df, name)
+    store = TableStore(spark, warehouse_root(spark, location))
+    return store.publish(with_own_key(df, name), name).select(*df.columns)
 
 
 # ---------------------------------------------------------------- staging
@@ -133,7 +135,7 @@ def payment_method_mix(spark, location):
 
 
 def mart_payer_performance(spark, location, as_of: dt.date = DEFAULT_AS_OF):
-    return _published(spark, location, "mart_payer_performance", _wh(spark, location, as_of).mart_payer_performance).select(*marts.MART_PAYER_PERFORMANCE_COLUMNS)
+    return _published(spark, location, "mart_payer_performance", _wh(spark, location, as_of).mart_payer_performance)
 
 
 def provider_monthly_revenue(spark, location, as_of: dt.date = DEFAULT_AS_OF):
@@ -145,7 +147,7 @@ def provider_ar_summary(spark, location, as_of: dt.date = DEFAULT_AS_OF):
 
 
 def mart_revenue_kpis(spark, location, as_of: dt.date = DEFAULT_AS_OF):
-    return _published(spark, location, "mart_revenue_kpis", _wh(spark, location, as_of).mart_revenue_kpis).select(*marts.MART_REVENUE_KPIS_COLUMNS)
+    return _published(spark, location, "mart_revenue_kpis", _wh(spark, location, as_of).mart_revenue_kpis)
 
 
 # ---------------------------------------------------------------- reports
@@ -422,10 +424,10 @@ def warehouse_incremental_run(spark, location, as_of: dt.date = DEFAULT_AS_OF, a
     to merge into.
     """
     from claimwise.plans import runs
-    from claimwise.plans.storage import TableStore
+    from claimwise.plans.storage import fresh_root
 
     if root is None:
-        store, _ = runs.full_build(spark, location, None, as_of, aging_edges, run_ts,
+        store, _ = runs.full_build(spark, location, fresh_root(spark, "warehouse"), as_of, aging_edges, run_ts,
                                    loaded_until=prior_load or runs.DEFAULT_SPLIT)
     else:
         store = TableStore(spark, root)
@@ -459,7 +461,7 @@ def quality_test_run(spark, location, as_of: dt.date = DEFAULT_AS_OF, root: str
         "check_denied_have_denials": ("fct_claims", quality.check_denied_have_denials(fc, fd)),
         "check_aging_only_open": ("fct_aging", quality.check_aging_only_open(ag, fc)),
     }
-    results = quality.run_rules(quality.with_rule_keys(tables), quality.default_rules(), extra)
+    results = quality.run_rules(tables, quality.default_rules(), extra)
     run_id = new_run_id()
     store.write(results, "quality_results", run_id)
     results = spark.read.parquet(store.version_path("quality_results", run_id))
@@ -469,10 +471,10 @@ def quality_test_run(spark, location, as_of: dt.date = DEFAULT_AS_OF, root: str
 
 
 def lookup_seed_load(spark, location, root: str | None = None, fmt: str = "parquet"):
-    """Typed load of the two reference lookups, published as reference tables; one summary row each."""
-    from claimwise.plans.storage import TableStore, fresh_root, new_run_id
+    """Typed load of the two reference lookups into the warehouse, replacing earlier ones; one summary row each."""
+    from claimwise.plans.storage import new_run_id
 
-    store = TableStore(spark, root or fresh_root(spark, "reference"))
+    store = TableStore(spark, root or warehouse_root(spark, location))
     run_id = new_run_id()
     seeds = {}
     for name in ("denial_reason_codes", "payer_contracts"):

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from claimwise.config import DEFAULT_AGING_EDGES, DEFAULT_AS_OF
 from claimwise.operators import facts, marts
+from claimwise.operators.keys import with_own_key
 from claimwise.operators.versions import latest_versions
-from claimwise.plans.incremental import as_timestamp, high_water_mark, incremental_filter, merge_upsert
-from claimwise.plans.storage import TableStore, fresh_root, new_run_id
+from claimwise.plans.incremental import as_timestamp, high_water_mark, incremental_filter
+from claimwise.plans.storage import TableStore, fresh_root, new_run_id, stored, warehouse_root
 from claimwise.plans.warehouse import Warehouse
 
 # Load time at which the demonstration runs split the feeds into an earlier and a later load.
@@ -58,35 +59,42 @@ def claims_batch(wh: Warehouse, mark) -> DataFrame:
 def payments_batch(wh: Warehouse, mark) -> DataFrame:
     """fct_payments rows (with load time) for payments whose latest version arrived after ``mark``."""
     new = latest_versions(incremental_filter(wh.stg_payments, mark), ["payment_id"])
-    return facts.fct_payments(new, wh.keyed_lines, wh.dim_payers, keep_loaded_at=True)
+    return facts.fct_payments(new, _lines_of(wh, new), wh.dim_payers, keep_loaded_at=True)
 
 
 def denials_batch(wh: Warehouse, mark) -> DataFrame:
     """fct_denials rows (with load time) for denials whose latest version arrived after ``mark``."""
     new = latest_versions(incremental_filter(wh.stg_denials, mark), ["denial_id"])
-    return facts.fct_denials(new, wh.keyed_lines, wh.denial_reason_codes, keep_loaded_at=True)
+    return facts.fct_denials(new, _lines_of(wh, new), wh.denial_reason_codes, keep_loaded_at=True)
 
 
+def _lines_of(wh: Warehouse, new: DataFrame) -> DataFrame:
+    """Keyed current lines of the claims that ``new`` refers to; no others are looked up."""
+    return wh.add_dimension_keys(wh.claim_lines.join(new.select("claim_id").distinct(), "claim_id", "left_semi"))
+
+
+# How each fact's new rows are built, the keys they replace, their staged feed, and the key that its parts go by.
 _FACTS = {
-    "fct_claims": (claims_batch, ("claim_id", "claim_line_id"), "stg_claims"),
-    "fct_payments": (payments_batch, ("payment_id",), "stg_payments"),
-    "fct_denials": (denials_batch, ("denial_id",), "stg_denials"),
+    "fct_claims": (claims_batch, ("claim_id", "claim_line_id"), "stg_claims", ("claim_id",)),
+    "fct_payments": (payments_batch, ("payment_id",), "stg_payments", ("payment_id",)),
+    "fct_denials": (denials_batch, ("denial_id",), "stg_denials", ("denial_id",)),
 }
 
 
-def merge_fact(store: TableStore, wh: Warehouse, table: str) -> tuple[DataFrame, int]:
-    """Merge one fact's new rows into its committed version; returns (merged rows, rows read).
+def merge_fact(store: TableStore, wh: Warehouse, table: str, run_id: str, run_ts: dt.datetime) -> tuple[list[str], int]:
+    """Merge one fact's new rows into its table; returns the names to commit and the number of rows read.
 
-    The merged rows are a lazy plan over the committed version and the new
-    source rows; the caller writes them as a new version.
+    Only the parts of the table that hold keys of the new rows are written;
+    without new rows nothing is.
     """
-    build, keys, staged = _FACTS[table]
+    build, keys, staged, part_keys = _FACTS[table]
     target = store.read(table)
-    if target is not None:
-        target = target.drop("built_at")
     mark = high_water_mark(target)
     rows_read = incremental_filter(getattr(wh, staged), mark).count()
-    return merge_upsert(target, build(wh, mark), list(keys)), rows_read
+    if target is not None and not rows_read:
+        return [], 0
+    batch = stored(_stamp(with_own_key(build(wh, mark), table), run_ts), f"{table}_batch")
+    return store.upsert(batch, table, run_id, list(keys), list(part_keys)), rows_read
 
 
 def incremental_fact_merge(
@@ -103,15 +111,13 @@ def incremental_fact_merge(
     at that time would have.  Each run commits its merged version.
     """
     store = TableStore(spark, root or fresh_root(spark, f"{table}_merge"))
-    out = None
     for cutoff in cutoffs:
         wh = Warehouse.from_location(spark, location, as_of=as_of, loaded_until=as_timestamp(cutoff))
         run_id = new_run_id()
-        merged, _ = merge_fact(store, wh, table)
-        store.write(merged, table, run_id)
-        store.commit(run_id, [table])
-        out = spark.read.parquet(store.version_path(table, run_id))
-    return out
+        names, _ = merge_fact(store, wh, table, run_id, _run_ts(None))
+        if names:
+            store.commit(run_id, names)
+    return store.read(table).drop("built_at")
 
 
 # -------------------------------------------------------------- full build
@@ -123,20 +129,33 @@ def full_build(
     aging_edges=DEFAULT_AGING_EDGES,
     run_ts: dt.datetime | None = None,
     loaded_until=None,
+    wh: Warehouse | None = None,
 ) -> tuple[TableStore, DataFrame]:
-    """Rebuild and publish every table from all raw rows; returns the store and (table_name, row_count)."""
+    """Rebuild and publish every table from all raw rows; returns the store and (table_name, row_count).
+
+    Tables go to ``root``, by default the one warehouse over ``location``, and
+    replace their earlier versions together.  ``wh`` may name other feeds than
+    those in ``location``.
+    """
     run_ts = _run_ts(run_ts)
-    store = TableStore(spark, root or fresh_root(spark, "warehouse"))
+    store = TableStore(spark, root or warehouse_root(spark, location))
     run_id = new_run_id()
-    wh = Warehouse.from_location(spark, location, as_of=as_of, aging_edges=aging_edges,
-                                 loaded_until=as_timestamp(loaded_until))
+    wh = wh or Warehouse.from_location(spark, location, as_of=as_of, aging_edges=aging_edges,
+                                       loaded_until=as_timestamp(loaded_until))
     for name in STAGING_TABLES:
         wh.table(name).createOrReplaceTempView(name)
     written: dict[str, DataFrame] = {}
+    committed: list[str] = []
 
     def put(name: str, df: DataFrame) -> DataFrame:
-        store.write(_stamp(df, run_ts), name, run_id)
-        written[name] = spark.read.parquet(store.version_path(name, run_id))
+        rows = _stamp(with_own_key(df, name), run_ts)
+        if name in FACT_TABLES:
+            names = store.replace_parts(rows, name, run_id, _FACTS[name][3])
+        else:
+            store.write(rows, name, run_id)
+            names = [name]
+        committed.extend(names)
+        written[name] = store.read(name, pending=(run_id, names))
         return written[name].drop("built_at")
 
     dims = {name: put(name, wh.table(name)) for name in DIMENSION_TABLES}
@@ -146,7 +165,7 @@ def full_build(
     fct_denials = put("fct_denials", facts.fct_denials(wh.denials, fct_claims, wh.denial_reason_codes, keep_loaded_at=True))
     put("fct_payments", facts.fct_payments(wh.payments, fct_claims, dims["dim_payers"], keep_loaded_at=True))
     _rebuild_downstream(put, fct_claims, fct_denials, dims, as_of, wh.aging_edges)
-    store.commit(run_id, list(written))
+    store.commit(run_id, committed)
     counts = _row_counts({**{n: wh.table(n) for n in STAGING_TABLES}, **written})
     return store, counts
 
@@ -187,25 +206,25 @@ def incremental_run(
     run_ts = _run_ts(run_ts)
     run_id = new_run_id()
     wh = Warehouse.from_location(spark, location, as_of=as_of, aging_edges=aging_edges)
-    written: dict[str, DataFrame] = {}
+    committed: list[str] = []
 
     def put(name: str, df: DataFrame) -> DataFrame:
-        store.write(_stamp(df, run_ts), name, run_id)
-        written[name] = spark.read.parquet(store.version_path(name, run_id))
-        return written[name].drop("built_at")
+        store.write(_stamp(with_own_key(df, name), run_ts), name, run_id)
+        committed.append(name)
+        return spark.read.parquet(store.version_path(name, run_id)).drop("built_at")
 
     stats = []
     merged = {}
     for table in FACT_TABLES:
-        rows, rows_read = merge_fact(store, wh, table)
-        merged[table] = put(table, rows)
+        names, rows_read = merge_fact(store, wh, table, run_id, run_ts)
+        committed += names
+        merged[table] = store.read(table, pending=(run_id, names)).drop("built_at")
         stats.append((table, rows_read))
     dims = {name: put(name, wh.table(name)) for name in DIMENSION_TABLES}
     _rebuild_downstream(put, merged["fct_claims"], merged["fct_denials"], dims, as_of, wh.aging_edges)
-    store.commit(run_id, list(written))
-    counts = _row_counts({t: written[t] for t in FACT_TABLES})
+    store.commit(run_id, committed)
     read = spark.createDataFrame(stats, "table_name string, rows_read bigint")
-    return read.join(counts, "table_name").select("table_name", "rows_read", "row_count")
+    return read.join(_row_counts(merged), "table_name").select("table_name", "rows_read", "row_count")
 
 
 def incremental_vs_full_drift(
@@ -246,7 +265,7 @@ def published_warehouse(
     Checks and reports then read each table once from storage instead of
     recomputing the lineage for every rule or report.
     """
-    store = TableStore(spark, root or fresh_root(spark, "warehouse"))
+    store = TableStore(spark, root or warehouse_root(spark, location))
     names = DIMENSION_TABLES + FACT_TABLES + ("fct_aging",) + MART_TABLES
     if any(n not in store.current_versions() for n in names):
         full_build(spark, location, store.root, as_of, aging_edges)

@@ -8,6 +8,11 @@ tables can be committed together, so a run that fails before its commit
 leaves every earlier published version readable, and a restarted run simply
 writes its versions again.  Readers pick, per table, the version of the
 latest committed run.
+
+A table that later runs merge into is written in parts by a hash of its key,
+with Spark's partitioned writes.  A merge rewrites only the parts that hold
+keys of the new rows; the commit names those parts, and the others stay where
+they are.
 """
 
 from __future__ import annotations
@@ -16,12 +21,17 @@ import datetime as dt
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+# Parts of a table that runs merge into; a merge of few rows rewrites few of them.
+TABLE_PARTS = 32
+_PART = "_part"
+
 _COMMIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType(), False),
     T.StructField("table_name", T.StringType(), False),
@@ -77,9 +87,10 @@ def warehouse_root(spark: SparkSession, location: str) -> str:
 class TableStore:
     """Versioned Parquet tables under ``root`` with an append-only commit log."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, parts: int = TABLE_PARTS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.parts = parts
 
     def version_path(self, table: str, run_id: str) -> str:
         return f"{self.root}/{table}/run={run_id}"
@@ -93,6 +104,46 @@ class TableStore:
         w.parquet(path)
         return path
 
+    def _part_of(self, keys: Sequence[str]):
+        return F.pmod(F.xxhash64(*keys), F.lit(self.parts)).cast("int")
+
+    def write_parts(self, df: DataFrame, table: str, run_id: str, keys: Sequence[str]) -> list[str]:
+        """Write rows into their parts by ``keys``; returns the names of the parts written, for the commit."""
+        path = self.version_path(table, run_id)
+        df.withColumn(_PART, self._part_of(keys)).hint("rebalance", _PART).write.mode("overwrite").partitionBy(_PART).parquet(path)
+        try:
+            found = self.spark.read.parquet(path).select(_PART).distinct().collect()
+        except AnalysisException:  # no rows, so no files
+            found = []
+        return [f"{table}/{_PART}={r[0]}" for r in found]
+
+    def replace_parts(self, df: DataFrame, table: str, run_id: str, keys: Sequence[str]) -> list[str]:
+        """Write a whole table in parts; the names returned also retire all its earlier parts."""
+        written = self.write_parts(df, table, run_id, keys)
+        if not written:
+            self.write(df.limit(0), table, run_id)
+        return [table, *written]
+
+    def upsert(self, batch: DataFrame, table: str, run_id: str, keys: Sequence[str], part_keys: Sequence[str] | None = None,
+               combine=None) -> list[str]:
+        """Replace or insert the rows of ``batch`` by ``keys``; returns the names to commit.
+
+        Only parts that hold keys of the batch are read and rewritten.
+        ``part_keys`` must be among ``keys``.  ``combine(touched, batch)`` may
+        first merge the batch with the target rows of its keys.
+        """
+        from claimwise.plans.incremental import merge_upsert, null_safe_match
+
+        part_keys = part_keys or keys
+        parts = {r[0] for r in batch.select(self._part_of(part_keys)).distinct().collect()}
+        whole = not any(n.startswith(f"{table}/{_PART}=") for n in self._names(table, self.current_versions()))
+        target = self.read(table, None if whole else parts)
+        if target is not None and combine is not None:
+            touched = batch.select(*keys).distinct()
+            batch = combine(target.join(touched, null_safe_match(target, touched, keys), "left_semi"), batch)
+        write = self.replace_parts if whole else self.write_parts
+        return write(merge_upsert(target, batch, keys), table, run_id, part_keys)
+
     def commit(self, run_id: str, tables: list[str], committed_at: dt.datetime | None = None) -> None:
         """Make the given versions visible together by appending one commit file."""
         ts = committed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -122,9 +173,25 @@ class TableStore:
         rows = log.groupBy("table_name").agg(F.max("run_id").alias("run_id")).collect()
         return {r["table_name"]: r["run_id"] for r in rows}
 
-    def read(self, table: str) -> DataFrame | None:
-        """The committed version of ``table``, or None if it was never committed."""
-        run_id = self.current_versions().get(table)
-        if run_id is None:
+    @staticmethod
+    def _names(table: str, versions: dict[str, str]) -> list[str]:
+        """The parts that make up a table, or the table itself if it is in one piece."""
+        since = versions.get(table, "")
+        parts = [n for n, run in versions.items() if n.startswith(f"{table}/{_PART}=") and run >= since]
+        return sorted(parts) or [table] * (table in versions)
+
+    def read(self, table: str, parts: set[int] | None = None, pending: tuple[str, list[str]] | None = None) -> DataFrame | None:
+        """The committed version of ``table``, or None if it was never committed.
+
+        ``parts`` limits the read to some parts of a table written in parts.
+        ``pending``, a run id and names from a write, are read as if committed.
+        """
+        versions = self.current_versions()
+        if pending:
+            versions |= dict.fromkeys(pending[1], pending[0])
+        names = self._names(table, versions)
+        if parts is not None:
+            names = [n for n in names if n == table or int(n.rpartition("=")[2]) in parts]
+        if not names:
             return None
-        return self.spark.read.parquet(self.version_path(table, run_id))
+        return self.spark.read.parquet(*[self.version_path(table, versions[n]) + n.removeprefix(table) for n in names])

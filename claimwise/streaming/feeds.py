@@ -4,7 +4,8 @@ A feed is a folder of Parquet files; new files become new micro-batches.
 Progress lives in a checkpoint folder, so a restarted query resumes where it
 stopped.  :class:`UpsertSink` writes each batch as a new version of a keyed
 table and skips batches it has already committed, so a replayed batch after a
-failure changes nothing.
+failure changes nothing.  Only the parts of the table that hold keys of the
+batch are rewritten.
 """
 
 from __future__ import annotations
@@ -12,10 +13,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from claimwise.plans.incremental import null_safe_match, merge_upsert
-from claimwise.plans.storage import TableStore
+from claimwise.plans.storage import TableStore, stored
 from claimwise.schemas import RAW_SCHEMAS
 from claimwise.sources.raw import conform_source
 
@@ -60,17 +59,11 @@ class UpsertSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         run_id = batch_run_id(batch_id)
-        done = self.store.current_versions().get(self.table)
-        if done is not None and done >= run_id:
+        marker = f"{self.table}/_batch"
+        if self.store.current_versions().get(marker, "") >= run_id:
             return
-        target = self.store.read(self.table)
-        rows = batch
-        if self.combine is not None and target is not None:
-            keys = batch.select(*self.keys).distinct()
-            touched = target.join(keys, null_safe_match(target, keys, self.keys), "left_semi")
-            rows = self.combine(touched, batch)
-        self.store.write(merge_upsert(target, rows, self.keys), self.table, run_id)
-        self.store.commit(run_id, [self.table])
+        names = self.store.upsert(stored(batch, "batch"), self.table, run_id, self.keys, combine=self.combine)
+        self.store.commit(run_id, [*names, marker])
 
 
 def run_to_completion(writer, checkpoint: str) -> None:

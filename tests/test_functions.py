@@ -76,6 +76,9 @@ def test_surrogate_key_is_null_safe_and_deterministic(spark):
     keys = one(spark, surrogate_key("x", "y"), rows, "x string, y string")
     assert keys[0] == keys[1] != keys[2]
     assert len(keys[0]) == 32
+    cut_elsewhere = one(spark, surrogate_key("x", "y"), [("A-B", "C"), ("A", "B-C"), ("", None), (None, "")], "x string, y string")
+    assert len(set(cut_elsewhere)) == 4
+    assert len(set(one(spark, surrogate_key("x"), [("",), (None,), ("null",)], "x string"))) == 3
 
 
 def test_decimal_mean_rounds_half_away(spark):
