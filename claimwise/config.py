@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
 
 # Date against which ages, coverage and receivables are measured unless a caller says otherwise.
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
@@ -21,25 +20,6 @@ SEED_TABLES = ("denial_reason_codes", "payer_contracts")
 BROADCAST_ROW_LIMIT = 200_000
 
 
-@dataclass(frozen=True)
-class WarehouseConfig:
-    """Parameters of one warehouse build.
-
-    ``as_of`` replaces the database clock so that a rebuild is reproducible;
-    ``aging_edges`` are ascending inclusive upper bounds of the aging buckets;
-    ``denial_category_overrides`` lets a caller re-map reason codes in
-    :func:`claimwise.functions.denial_codes.map_denial_category`.
-    """
-
-    as_of: dt.date = DEFAULT_AS_OF
-    aging_edges: tuple[int, ...] = DEFAULT_AGING_EDGES
-    denial_category_overrides: dict[str, str] = field(default_factory=dict)
-    source_prefix: str = ""
-
-    def __post_init__(self):
-        validate_aging_edges(self.aging_edges)
-
-
 def validate_aging_edges(edges) -> tuple[int, ...]:
     """Reject edge lists that are not strictly ascending or have fewer than two edges."""
     edges = tuple(int(e) for e in edges)

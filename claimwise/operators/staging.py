@@ -126,3 +126,11 @@ def stg_procedures(raw: DataFrame) -> DataFrame:
         money(w + p + m).alias("rvu_total"),
         "_loaded_at",
     )
+
+
+def stg_patient_payments(raw: DataFrame) -> DataFrame:
+    return raw.where(F.col("receipt_id").isNotNull()).select(
+        "receipt_id", "claim_id", "patient_id", "receipt_date",
+        money("received_amount").alias("received_amount"),
+        clean_lower("receipt_method").alias("receipt_method"), "_loaded_at",
+    )

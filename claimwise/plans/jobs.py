@@ -8,6 +8,7 @@ under the shared work folder (see :mod:`claimwise.plans.storage`).
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 
 from claimwise.config import DEFAULT_AGING_EDGES, DEFAULT_AS_OF
 from claimwise.functions.denial_codes import map_denial_category
-from claimwise.operators import quality, reports, versions
-from claimwise.operators.keys import with_own_key
-from claimwise.plans.storage import TableStore, warehouse_root
+from claimwise.operators import extracts, facts, history, quality, receivables, reports, versions
+from claimwise.operators.keys import OWN_KEYS, key_audit, with_own_key
+from claimwise.operators.staging import stg_patient_payments
+from claimwise.plans.storage import TableStore, fresh_root, new_run_id, warehouse_root
 from claimwise.plans.warehouse import Warehouse
 from claimwise.sources import raw as raw_sources
 
@@ -110,11 +112,15 @@ def fct_claims(spark, location, as_of: dt.date = DEFAULT_AS_OF):
 
 
 def fct_denials(spark, location):
-    return _published(spark, location, "fct_denials", _wh(spark, location).fct_denials)
+    wh = _wh(spark, location)
+    rows = facts.fct_denials(wh.denials, wh.keyed_lines, wh.denial_reason_codes, keep_loaded_at=True)
+    return _published(spark, location, "fct_denials", rows).drop("_loaded_at")
 
 
 def fct_payments(spark, location):
-    return _published(spark, location, "fct_payments", _wh(spark, location).fct_payments)
+    wh = _wh(spark, location)
+    rows = facts.fct_payments(wh.payments, wh.keyed_lines, wh.dim_payers, keep_loaded_at=True)
+    return _published(spark, location, "fct_payments", rows).drop("_loaded_at")
 
 
 def fct_aging(spark, location, as_of: dt.date = DEFAULT_AS_OF, edges: Sequence[int] = DEFAULT_AGING_EDGES):
@@ -424,7 +430,6 @@ def warehouse_incremental_run(spark, location, as_of: dt.date = DEFAULT_AS_OF, a
     to merge into.
     """
     from claimwise.plans import runs
-    from claimwise.plans.storage import fresh_root
 
     if root is None:
         store, _ = runs.full_build(spark, location, fresh_root(spark, "warehouse"), as_of, aging_edges, run_ts,
@@ -447,7 +452,6 @@ def quality_test_run(spark, location, as_of: dt.date = DEFAULT_AS_OF, root: str
     to fail a pipeline when any rule fails.
     """
     from claimwise.plans.runs import published_warehouse
-    from claimwise.plans.storage import new_run_id
 
     wh = _wh(spark, location, as_of)
     store, built = published_warehouse(spark, location, root, as_of)
@@ -472,7 +476,6 @@ def quality_test_run(spark, location, as_of: dt.date = DEFAULT_AS_OF, root: str
 
 def lookup_seed_load(spark, location, root: str | None = None, fmt: str = "parquet"):
     """Typed load of the two reference lookups into the warehouse, replacing earlier ones; one summary row each."""
-    from claimwise.plans.storage import new_run_id
 
     store = TableStore(spark, root or warehouse_root(spark, location))
     run_id = new_run_id()
@@ -494,7 +497,6 @@ def dashboard_refresh(spark, location, as_of: dt.date = DEFAULT_AS_OF, root: str
     Returns one row per published report with its row count.
     """
     from claimwise.plans.runs import published_warehouse
-    from claimwise.plans.storage import new_run_id
 
     store, built = published_warehouse(spark, location, root, as_of)
     run_id = new_run_id()
@@ -531,7 +533,6 @@ def provider_shared_patient_components(spark, location):
 def denial_risk_classifier(spark, location, train_end: dt.date | None = None, root: str | None = None):
     """Train the denial-risk model on earlier claims, save it and its feature table, score later claims."""
     from claimwise.operators import modeling
-    from claimwise.plans.storage import TableStore, fresh_root
 
     wh = _wh(spark, location)
     store = TableStore(spark, root or fresh_root(spark, "denial_risk"))
@@ -544,7 +545,6 @@ def denial_risk_classifier(spark, location, train_end: dt.date | None = None, ro
 def payment_delay_regression(spark, location, train_end: dt.date | None = None, root: str | None = None):
     """Train the payment-delay model on earlier paid claims, save it, predict days for later ones."""
     from claimwise.operators import modeling
-    from claimwise.plans.storage import TableStore, fresh_root
 
     wh = _wh(spark, location)
     store = TableStore(spark, root or fresh_root(spark, "payment_delay"))
@@ -575,3 +575,87 @@ def appeal_outcome_by_reason(spark, location):
     from claimwise.operators.analytics import appeal_outcome_by_reason as run
 
     return run(_wh(spark, location).fct_denials)
+
+
+# ---------------------------------------------------- receivables and sharing
+def collections_runoff_triangle(spark, location, as_of: dt.date = DEFAULT_AS_OF):
+    """Collections by month of submission and months since, to value open receivables."""
+    wh = _wh(spark, location)
+    return receivables.collections_runoff_triangle(wh.claim_lines, wh.payments, as_of)
+
+
+def patient_responsibility_aging(spark, location, as_of: dt.date = DEFAULT_AS_OF, edges: Sequence[int] = DEFAULT_AGING_EDGES):
+    """Open patient balances by age bucket, from the payers' and the patients' payments."""
+    wh = _wh(spark, location)
+    receipts = stg_patient_payments(raw_sources.read_source(spark, "patient_payments", location))
+    return receivables.patient_responsibility_aging(
+        wh.payments, versions.latest_versions(receipts, ["receipt_id"]), wh.claim_lines, as_of, edges
+    )
+
+
+def claim_lifecycle_sla(spark, location):
+    """Days from service to payment or denial, per payer and service month."""
+    wh = _wh(spark, location)
+    return receivables.claim_lifecycle_sla(wh.claim_lines, wh.claim_payment_rollup, wh.claim_denial_rollup)
+
+
+def master_record_history(spark, location, as_of: dt.date = DEFAULT_AS_OF, root: str | None = None):
+    """Publish every version of patients, providers and payers with its values; one row per version."""
+    wh, store, run_id = _wh(spark, location, as_of), TableStore(spark, root or warehouse_root(spark, location)), new_run_id()
+    written = {}
+    for name, id_col in (("patients", "patient_id"), ("providers", "provider_id"), ("payers", "payer_id")):
+        store.write(history.record_versions(wh.staged()[name], id_col), f"{name}_history", run_id)
+        written[name] = (spark.read.parquet(store.version_path(f"{name}_history", run_id)), id_col)
+    store.commit(run_id, [f"{name}_history" for name in written])
+    return history.history_summary(written)
+
+
+def deidentified_claims_extract(spark, location, secret: bytes | None = None, root: str | None = None):
+    """Write the claims extract for sharing and return it.
+
+    Without a ``secret`` a new one is drawn and forgotten, so tokens agree
+    within this extract only.
+    """
+    wh = _wh(spark, location)
+    rows = extracts.deidentified_claims(wh.claim_lines, wh.dim_patients, wh.dim_payers, secret or secrets.token_bytes(32))
+    return TableStore(spark, root or fresh_root(spark, "claims_extract")).publish(rows, "claims_extract")
+
+
+def star_schema_key_audit(spark, location, root: str | None = None):
+    """Rows, missing keys and different keys for every key column of the published warehouse."""
+    from claimwise.plans.runs import published_warehouse
+
+    _, tables = published_warehouse(spark, location, root)
+    return key_audit({name: df for name, df in tables.items() if name in OWN_KEYS})
+
+
+def claim_fact_late_refresh(spark, location, split: dt.datetime | None = None, as_of: dt.date = DEFAULT_AS_OF,
+                            root: str | None = None):
+    """Bring the claim fact published under ``root`` up to date and list the claim lines that changed.
+
+    Without a fact there, one is first published from the rows loaded up to
+    ``split`` (default: the split time of the merge jobs).
+    """
+    from claimwise.plans import refresh, runs
+
+    store = TableStore(spark, root or fresh_root(spark, "claim_refresh"))
+    if store.read(refresh.FACT) is None:
+        earlier = Warehouse.from_location(spark, location, as_of=as_of, loaded_until=split or runs.DEFAULT_SPLIT)
+        refresh.publish_claim_fact(store, earlier)
+    return refresh.refresh_claim_fact(store, _wh(spark, location, as_of))
+
+
+def warehouse_from_own_sources(spark, layout: raw_sources.SourceLayout, lookups: str, as_of: dt.date = DEFAULT_AS_OF,
+                               root: str | None = None):
+    """Build and publish the whole warehouse from an organisation's own exports; returns the provider leaderboard.
+
+    ``lookups`` is the folder of the reference tables.  All columns are checked
+    before anything is published, so a faulty export leaves earlier tables as
+    they were.
+    """
+    from claimwise.plans import runs
+
+    seeds = {n: raw_sources.load_seed(spark, n, lookups) for n in ("denial_reason_codes",)}
+    wh = Warehouse(spark, raw_sources.load_layout(spark, layout), as_of, seeds=seeds)
+    store, _ = runs.full_build(spark, layout.location, root, as_of, wh=wh)
+    return reports.provider_leaderboard(store.read("mart_revenue_kpis"))

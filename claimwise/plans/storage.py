@@ -107,6 +107,10 @@ class TableStore:
     def _part_of(self, keys: Sequence[str]):
         return F.pmod(F.xxhash64(*keys), F.lit(self.parts)).cast("int")
 
+    def parts_of(self, rows: DataFrame, keys: Sequence[str]) -> set[int]:
+        """The parts in which rows with the keys of ``rows`` lie."""
+        return {r[0] for r in rows.select(self._part_of(keys)).distinct().collect()}
+
     def write_parts(self, df: DataFrame, table: str, run_id: str, keys: Sequence[str]) -> list[str]:
         """Write rows into their parts by ``keys``; returns the names of the parts written, for the commit."""
         path = self.version_path(table, run_id)
@@ -135,7 +139,7 @@ class TableStore:
         from claimwise.plans.incremental import merge_upsert, null_safe_match
 
         part_keys = part_keys or keys
-        parts = {r[0] for r in batch.select(self._part_of(part_keys)).distinct().collect()}
+        parts = self.parts_of(batch, part_keys)
         whole = not any(n.startswith(f"{table}/{_PART}=") for n in self._names(table, self.current_versions()))
         target = self.read(table, None if whole else parts)
         if target is not None and combine is not None:
@@ -190,8 +194,10 @@ class TableStore:
         if pending:
             versions |= dict.fromkeys(pending[1], pending[0])
         names = self._names(table, versions)
-        if parts is not None:
-            names = [n for n in names if n == table or int(n.rpartition("=")[2]) in parts]
         if not names:
             return None
-        return self.spark.read.parquet(*[self.version_path(table, versions[n]) + n.removeprefix(table) for n in names])
+        wanted = [n for n in names if parts is None or n == table or int(n.rpartition("=")[2]) in parts]
+        found = self.spark.read.parquet(
+            *[self.version_path(table, versions[n]) + n.removeprefix(table) for n in wanted or names[:1]]
+        )
+        return found if wanted else found.limit(0)

@@ -64,6 +64,14 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Money from patients: a ledger of its own, apart from the seven feeds that make up the warehouse.
+LEDGER_SCHEMAS: dict[str, T.StructType] = {
+    "patient_payments": _schema(
+        ("receipt_id", STR), ("claim_id", STR), ("patient_id", STR), ("receipt_date", DATE),
+        ("received_amount", MONEY_RAW), ("receipt_method", STR), ("_loaded_at", TS),
+    ),
+}
+
 SEED_SCHEMAS: dict[str, T.StructType] = {
     "denial_reason_codes": _schema(
         ("denial_code", STR), ("denial_description", STR), ("denial_category", STR),

@@ -9,13 +9,30 @@ the staging layer's job.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimwise.config import RAW_TABLES, SEED_TABLES
-from claimwise.schemas import EMPTY_AS_NULL, RAW_SCHEMAS, SEED_SCHEMAS
+from claimwise.schemas import EMPTY_AS_NULL, LEDGER_SCHEMAS, RAW_SCHEMAS, SEED_SCHEMAS
+
+
+@dataclass(frozen=True)
+class SourceLayout:
+    """Where an organisation's own exports lie and how they name things.
+
+    Tables are ``<location>/<prefix><name>.<fmt>``; ``rename`` maps, for each
+    table, foreign column names to the declared ones; ``options`` go to
+    Spark's reader.  Other columns are ignored.
+    """
+
+    location: str
+    fmt: str = "parquet"
+    prefix: str = ""
+    rename: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict)
 
 
 class ContractError(ValueError):
@@ -28,10 +45,9 @@ def table_path(location: str, name: str, prefix: str = "", fmt: str = "parquet")
 
 
 def _declared(name: str) -> T.StructType:
-    if name in RAW_SCHEMAS:
-        return RAW_SCHEMAS[name]
-    if name in SEED_SCHEMAS:
-        return SEED_SCHEMAS[name]
+    for schemas in (RAW_SCHEMAS, SEED_SCHEMAS, LEDGER_SCHEMAS):
+        if name in schemas:
+            return schemas[name]
     raise KeyError(f"no declared contract for table {name!r}")
 
 
@@ -66,18 +82,23 @@ def read_source(
     prefix: str = "",
     rename: Mapping[str, str] | None = None,
     fmt: str = "parquet",
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read one raw feed or lookup, map foreign column names and conform it to its contract.
 
     ``rename`` maps a column name used by the source system to the declared
-    name.  CSV input is read as text with a header, never with type inference.
+    name.  CSV input is read as text with a header, never with type inference;
+    quoted fields may hold line breaks and doubled quotes, and an empty field
+    is NULL unless it is quoted.
     """
     path = table_path(location, name, prefix, fmt)
     if fmt == "csv":
         # Every column is read as text (no inference) and matched by header name, not position.
-        df = spark.read.option("header", True).option("mode", "FAILFAST").option("inferSchema", False).csv(path)
+        df = spark.read.options(
+            header=True, mode="FAILFAST", inferSchema=False, multiLine=True, escape='"', **(options or {})
+        ).csv(path)
     else:
-        df = spark.read.format(fmt).load(path)
+        df = spark.read.options(**(options or {})).format(fmt).load(path)
     if rename:
         df = df.withColumnsRenamed(dict(rename))
     return conform_source(df, name)
@@ -95,6 +116,14 @@ def load_raw_tables(
     return {n: read_source(spark, n, location, prefix, rename.get(n), fmt) for n in RAW_TABLES}
 
 
+def load_layout(spark: SparkSession, layout: SourceLayout) -> dict[str, DataFrame]:
+    """All seven feeds of an organisation's exports; a declared column that any of them lacks is an error here."""
+    return {
+        n: read_source(spark, n, layout.location, layout.prefix, layout.rename.get(n), layout.fmt, layout.options)
+        for n in RAW_TABLES
+    }
+
+
 def load_seed(spark: SparkSession, name: str, location: str, prefix: str = "", fmt: str = "parquet") -> DataFrame:
     """One typed reference lookup (reason codes or payer contract periods)."""
     return read_source(spark, name, location, prefix, None, fmt)
