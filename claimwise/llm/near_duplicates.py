@@ -10,8 +10,11 @@
    number of pairs grows with the texts, not with its square.
 3. A likelihood over all registers drops pairs that are surely too different;
    the full shingle sets decide the others, and connected pairs form groups.
-4. Texts that share a bucket but not yet a group are compared block by block
-   on their full sets, so links that miss the hubs are found too.
+4. Texts that share a bucket with more than the hub, but not the hub's group,
+   are compared with the others there block by block, so links that miss the
+   hubs are found too.
+
+Full sets are made only of texts that one of the last two steps compares.
 
 Texts with equal sets are one node throughout, however often they occur.
 """
@@ -26,6 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimwise.llm.sampling import likely_among
 from claimwise.llm.text_arrays import SPACES, find_words, hash_words, mix, separators, text_slices
 from claimwise.operators.components import connected_components
 from claimwise.plans.storage import stored
@@ -111,6 +115,11 @@ def may_be_similar(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, perce
     return logs[:, max(0, percent - 1) :].max(1) >= logs.max(1) + np.log(UNLIKELY)
 
 
+def _node(shingles: np.ndarray) -> bytes:
+    """A 128-bit hash of a set that is not empty."""
+    return np.array([shingles.sum(), mix(shingles ^ np.uint64(0xD6E8FEB86659FD93)).sum()]).tobytes()
+
+
 def _sketches(texts: DataFrame, size: int, rows: int) -> DataFrame:
     """Per text: id, ``n_shingles``, ``node`` (a 128-bit hash of the set), band hashes and registers."""
     factors = np.cumprod(np.full(rows, 0xD6E8FEB86659FD93, np.uint64))
@@ -125,7 +134,7 @@ def _sketches(texts: DataFrame, size: int, rows: int) -> DataFrame:
                     nodes.append(None), keys.append(None), registers.append(None)
                     continue
                 own = sketch(found)
-                nodes.append(np.array([found.sum(), mix(found ^ factors[0]).sum()]).tobytes())
+                nodes.append(_node(found))
                 cut = own[: bands * rows].reshape(bands, rows).astype(np.uint64)
                 keys.append(mix((cut * factors).sum(1) + np.arange(bands, dtype=np.uint64)).view(np.int64))
                 registers.append(own.tobytes())
@@ -143,13 +152,20 @@ def _sketches(texts: DataFrame, size: int, rows: int) -> DataFrame:
     )
 
 
-def _sets(texts: DataFrame, size: int) -> DataFrame:
+def _full_sets(texts: DataFrame, unique: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """``(node, shingles)`` of some nodes, stored, from the text of the one id that ``unique`` names for each."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [s.view(np.int64) for s in shingle_sets(batch.column(1), size)]
-            yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["node", "shingles"])
+            for at in range(0, len(batch), 512):
+                found = [s for s in shingle_sets(batch.column(0).slice(at, 512), size) if len(s)]
+                yield pa.record_batch(
+                    [pa.array(map(_node, found), pa.binary()), pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))],
+                    ["node", "shingles"],
+                )
 
-    return texts.mapInArrow(read, "node binary, shingles array<long>")
+    ids = unique.join(nodes, "node", "left_semi").select("id")
+    found = likely_among(texts, ids, "id").select("text").mapInArrow(read, "node binary, shingles array<long>")
+    return stored(found.join(nodes, "node", "left_semi").dropDuplicates(["node"]), "shingle_sets")
 
 
 def _plausible(percent: int):
@@ -204,7 +220,7 @@ def near_duplicates(
     links, and ``kept`` marks the rows that carry it.  Words are separated by
     ASCII white space and compared without the case of A to Z.  Texts that are
     NULL or have no words are linked with nothing.  Of rows repeating one id,
-    all are kept or none.
+    all are kept or none; rows without an id count as repeating one.
     """
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = band_rows(percent)
@@ -224,26 +240,24 @@ def near_duplicates(
         F.col("node").alias("u"), F.col("hub").alias("v")
     ).distinct()
 
-    # Full sets, only of texts that share a bucket.
-    wanted = unique.join(meets, "node", "left_semi").select("node", "id", "n_shingles", "registers")
-    wanted = stored(wanted, "sketches_met")
-    sets = stored(
-        _sets(texts.join(wanted.select("node", "id"), "id").select("node", "text"), shingle_words), "shingle_sets"
-    )
-    sets = _own_sets(sets, wanted)
-
     def side(name: str) -> DataFrame:
-        return wanted.select(
+        return unique.select(
             F.col("node").alias(name), F.col("registers").alias(f"r_{name}"), F.col("n_shingles").alias(f"n_{name}")
         )
 
     likely = pairs.join(side("u"), "u").join(side("v"), "v").select("u", "v", "r_u", "r_v", "n_u", "n_v").mapInArrow(
         _plausible(percent), "u binary, v binary"
     )
-    links = stored(_verified(likely, sets, percent), "near_duplicate_links")
+    likely = stored(likely, "likely_pairs")
+    ends = likely.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    links = stored(_verified(likely, _full_sets(texts, unique, ends, shingle_words), percent), "near_duplicate_links")
     groups = connected_components(links)
 
-    more = _links_between_groups(members, hubs, groups, sets, percent)
+    blocks = stored(_blocks_to_compare(members, hubs, groups), "near_duplicate_blocks")
+    sets = _full_sets(texts, unique, blocks.select("node").distinct(), shingle_words)
+    more = blocks.join(sets, "node").groupBy("bucket", "a", "q").applyInArrow(
+        _links_in_block(percent), "u binary, v binary"
+    ).distinct()
     links = links.unionByName(more)
     groups = connected_components(links)
 
@@ -255,13 +269,6 @@ def near_duplicates(
     ).withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))
 
 
-def _own_sets(sets: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One set per node; of several texts under one id, the one whose set has the node's size."""
-    return sets.join(wanted.select("node", "n_shingles"), "node").where(
-        F.size("shingles") == F.col("n_shingles")
-    ).select("node", "shingles").dropDuplicates(["node"])
-
-
 def _similar(a: Column, b: Column, percent: int) -> Column:
     shared = F.size(F.array_intersect(a, b))
     return 100 * shared >= percent * (F.size(a) + F.size(b) - shared)
@@ -273,15 +280,15 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(a, "u").join(b, "v").where(_similar(F.col("set_u"), F.col("set_v"), percent)).select("u", "v")
 
 
-def _links_between_groups(
-    members: DataFrame, hubs: DataFrame, groups: DataFrame, sets: DataFrame, percent: int
-) -> DataFrame:
-    """Links between texts that share a bucket but are in different groups so far.
+def _blocks_to_compare(members: DataFrame, hubs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Texts that share a bucket but are in different groups so far, dealt out for comparison.
 
     In each bucket, the texts outside the hub's group ask, and all texts
     answer.  Both sides are dealt into blocks of bounded size, and one task
-    compares a block of one side with a block of the other.
+    compares a block of one side with a block of the other.  A bucket of two
+    needs no more: its texts were compared as text and hub.
     """
+    members = members.where("n > 2")
     group_of = groups.select("node", "component")
     placed = members.join(group_of, "node", "left").withColumn("component", F.coalesce("component", "node"))
     hub_group = placed.join(hubs, "bucket").where(F.col("node") == F.col("hub")).select(
@@ -302,7 +309,4 @@ def _links_between_groups(
 
     answers = placed.select("node", "component", "bucket", F.lit(False).alias("asking"), own("n").alias("a"), every("askers").alias("q"))
     asks = placed.where("outside").select("node", "component", "bucket", F.lit(True).alias("asking"), every("n").alias("a"), own("askers").alias("q"))
-    spread = answers.unionByName(asks).withColumn("a", F.explode("a")).withColumn("q", F.explode("q"))
-    return spread.join(sets, "node").groupBy("bucket", "a", "q").applyInArrow(
-        _links_in_block(percent), "u binary, v binary"
-    ).distinct()
+    return answers.unionByName(asks).withColumn("a", F.explode("a")).withColumn("q", F.explode("q"))

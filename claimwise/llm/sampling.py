@@ -46,23 +46,30 @@ def _id_place(id_col: str):
     return F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(ID_BITS))
 
 
-def all_texts_of(labels: DataFrame, documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every row of ``labels`` with the text of its id, stored; for labels that grow with the documents.
+def likely_among(documents: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """Rows of ``documents`` whose id is among ``ids``, and a few others.
 
-    A bitmap of hashed ids first drops nearly all documents without a label, so
-    that their texts are not moved.  The rest is joined by sorting both sides,
-    whatever their size.
+    A bitmap of hashed ids, of fixed size, goes to the documents, so that most
+    rows that a later join would drop are never moved.
     """
-    bitmaps = labels.select(_id_place(id_col).alias("_place")).groupBy(
+    bitmaps = ids.select(_id_place(id_col).alias("_place")).groupBy(
         F.bitmap_bucket_number("_place").alias("_part")
     ).agg(F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_bits"))
     bit = F.bitmap_bit_position(_id_place(id_col))
     byte = F.expr("conv(hex(substring(_bits, int(_bit div 8) + 1, 1)), 16, 10)").cast("long")
-    likely = (
-        documents.select(id_col, text_col)
-        .withColumns({"_part": F.bitmap_bucket_number(_id_place(id_col)), "_bit": bit})
+    return (
+        documents.withColumns({"_part": F.bitmap_bucket_number(_id_place(id_col)), "_bit": bit})
         .join(F.broadcast(bitmaps), "_part")
         .where(F.getbit(byte, (F.col("_bit") % 8).cast("int")) == 1)
-        .select(id_col, text_col)
+        .select(*documents.columns)
     )
+
+
+def all_texts_of(labels: DataFrame, documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every row of ``labels`` with the text of its id, stored; for labels that grow with the documents.
+
+    Nearly all documents without a label are dropped before their texts are
+    moved.  The rest is joined by sorting both sides, whatever their size.
+    """
+    likely = likely_among(documents.select(id_col, text_col), labels, id_col)
     return stored(likely.join(labels.hint("merge"), id_col), "labelled_texts")
