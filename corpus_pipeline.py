@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,15 +22,28 @@ from claimwise.llm.queries import RANKS_FILE
 from claimwise.plans.storage import stored
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for each row, since ids may be missing or repeat.
+
+    The key names a row's file and place in it.  Rows that do not come straight
+    from files are written first.
+    """
+    place = F.concat_ws("-", F.hex(F.xxhash64("_metadata.file_path")), "_metadata.row_index")
+    try:
+        return docs.withColumn("_row", place)
+    except AnalysisException:
+        return _numbered(stored(docs, "numbered_documents"))
+
+
 def _keep(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id is among the ids of ``verdicts``; NULL counts as an id."""
-    ids = verdicts.select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    """Rows of ``docs`` whose key is among the keys of ``verdicts``, without the key."""
+    return docs.join(verdicts.select("_row"), "_row", "left_semi").drop("_row")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without text, or mostly in scripts that no language of the labelled documents is written in."""
-    found = identify_languages(docs, fit_language_model(docs))
+    model, docs = fit_language_model(docs), _numbered(docs)
+    found = identify_languages(docs, model, id_col="_row")
     return _keep(docs, found.where((F.col("lang_pred") != UNDETERMINED) & F.col("known_script")))
 
 
@@ -40,8 +54,9 @@ def keep_good_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return _keep(docs, near_duplicates(docs).where("kept")).dropDuplicates(["doc_id"])
+    """Keep one document of each group of near duplicates, and all that are like no other."""
+    docs = _numbered(docs)
+    return _keep(docs, near_duplicates(docs, id_col="_row").where("kept"))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
