@@ -155,6 +155,7 @@ def fit_toxicity_model(
 
     At most about ``calibration_rows`` texts fit the weights of the score, with
     words counted in the others.  The model then gets the counts of all texts.
+    With so few texts that either part lacks a class, all of them do both.
 
     With rows of one class only, every text gets a score near that class;
     with no labelled rows at all, near 0.
@@ -172,14 +173,18 @@ def fit_toxicity_model(
         F.count_if(~toxic & first).alias("first_ordinary"), F.count_if(toxic & first).alias("first_toxic"),
     ), "word_counts")
     model = ToxicityModel(*word_ratios(counts.select("word", "ordinary", "toxic"), common_words), np.zeros(len(WINDOWS) + 2))
-    share, least, most = rows.agg(F.avg("toxic"), F.min("toxic"), F.max("toxic")).first()
+    share, least, most, kinds = rows.agg(
+        F.avg("toxic"), F.min("toxic"), F.max("toxic"), F.size(F.collect_set(F.struct((part == 0).alias("held"), "toxic")))
+    ).first()
     if least == most:
         model.weights[-1] = -20.0 if not most else 20.0
         return model
-    sample = balanced_sample(rows.where(part == 0), "toxic", calibration_rows)
-    early = counts.select("word", F.col("first_ordinary").alias("ordinary"), F.col("first_toxic").alias("toxic"))
-    early = early.where("ordinary + toxic > 0")
-    seen = _with_ratios(sample, "toxic", ToxicityModel(*word_ratios(early, common_words), model.weights)).toPandas()
+    counted = model
+    if kinds == 4:
+        rows = rows.where(part == 0)
+        early = counts.select("word", F.col("first_ordinary").alias("ordinary"), F.col("first_toxic").alias("toxic"))
+        counted = ToxicityModel(*word_ratios(early.where("ordinary + toxic > 0"), common_words), model.weights)
+    seen = _with_ratios(balanced_sample(rows, "toxic", calibration_rows), "toxic", counted).toPandas()
     toxic = seen["toxic"].to_numpy()
     # Each class weighs as much as its share of all labelled rows.
     balance = np.where(toxic == 1, share / max(1, toxic.sum()), (1 - share) / max(1, (1 - toxic).sum()))

@@ -120,6 +120,17 @@ def test_best_path_equals_brute_force():
         assert value(best_path(scores, 1.5)) == pytest.approx(max(map(value, every)))
 
 
+def test_toxicity_from_few_labels(spark):
+    rng = random.Random(9)
+    texts = [(sentence(rng, n=12) + " rottenfool" * (i % 2), i % 2) for i in range(6)]
+    docs = spark.createDataFrame([(1, "the wide river"), (2, "the rottenfool river")], "doc_id long, text string")
+    for count in (0, 1, 2, 3, 6):
+        model = fit_toxicity_model(spark.createDataFrame(texts[:count], "text string, toxic int"))
+        clean, toxic = (r.score for r in score_toxicity(docs, model).orderBy("doc_id").collect())
+        # A word seen once tells nothing yet.
+        assert 0 <= clean <= toxic <= 1 and (count < 6 or clean < toxic)
+
+
 def test_toxicity_and_quality_on_held_out_texts(spark):
     rng = random.Random(2)
     rows = []
