@@ -899,3 +899,76 @@ SELECT DISTINCT 'specialty' AS filter_name, specialty_category AS option FROM b
 UNION
 SELECT DISTINCT 'payer_category', payer_category FROM s WHERE payer_category IS NOT NULL
 """
+
+# Payments of each claim split over its lines: cut shares first, then one cent each for the lines that lost most.
+PROCEDURE_REIMBURSEMENT_SQL = f"""WITH {CURRENT_CTES},
+paid AS (SELECT claim_id, CAST(sum(coalesce(paid_amount, 0)) * 100 AS HUGEINT) AS cents FROM pays GROUP BY claim_id),
+billing AS (
+  SELECT claim_id, CAST(sum(greatest(coalesce(billed_amount, 0), 0)) * 100 AS HUGEINT) AS total, count(*) AS n
+  FROM lines GROUP BY claim_id),
+weighed AS (
+  SELECT l.*, p.cents, CASE WHEN total > 0 THEN total ELSE n END AS weights,
+         CASE WHEN total > 0 THEN CAST(greatest(coalesce(billed_amount, 0), 0) * 100 AS HUGEINT) ELSE 1 END AS weight
+  FROM lines l JOIN billing USING (claim_id) LEFT JOIN paid p USING (claim_id)),
+cut AS (
+  SELECT *, abs(coalesce(cents, 0)) * weight // weights AS share, abs(coalesce(cents, 0)) * weight % weights AS lost
+  FROM weighed),
+settled AS (
+  SELECT *, sign(coalesce(cents, 0)) * (share + CASE WHEN
+    row_number() OVER (PARTITION BY claim_id ORDER BY lost DESC, claim_line_id ASC NULLS LAST)
+      <= abs(coalesce(cents, 0)) - sum(share) OVER (PARTITION BY claim_id) THEN 1 ELSE 0 END) AS got
+  FROM cut),
+totals AS (
+  SELECT procedure_code, payer_id, count(*) AS line_count, count(cents) AS paid_lines,
+         sum(coalesce(billed_amount, 0))::DECIMAL(18,2) AS billed,
+         (CAST(sum(got) AS DECIMAL(30,0)) * 0.01::DECIMAL(3,2))::DECIMAL(18,2) AS collected
+  FROM settled GROUP BY procedure_code, payer_id)
+SELECT *, {pct_sql("collected", "billed")} AS collection_rate_pct FROM totals
+"""
+
+# Claims with an open patient share and a second insurer that neither was billed nor paid.
+SECONDARY_BILLING_WORKLIST_SQL = f"""WITH {CURRENT_CTES},
+insured AS (
+  SELECT patient_id, secondary_payer_id FROM patients WHERE patient_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY _loaded_at DESC) = 1)
+SELECT l.claim_id, l.patient_id, i.secondary_payer_id,
+       (SELECT min(payment_date) FROM pays p WHERE p.claim_id = l.claim_id) AS first_payment_date,
+       (SELECT sum(patient_responsibility) FROM pays p WHERE p.claim_id = l.claim_id)::DECIMAL(18,2) AS open_amount
+FROM (SELECT DISTINCT claim_id, patient_id FROM lines) l JOIN insured i USING (patient_id)
+WHERE i.secondary_payer_id IS NOT NULL AND open_amount > 0
+  AND NOT EXISTS (SELECT 1 FROM lines o WHERE o.claim_id = l.claim_id AND o.payer_id = i.secondary_payer_id)
+  AND NOT EXISTS (SELECT 1 FROM pays p WHERE p.claim_id = l.claim_id AND p.payer_id = i.secondary_payer_id)
+"""
+
+
+def _known_at_close_sql(table: str, key: str, date: str, amount: str, measure: str) -> str:
+    """Sums per month from the versions that were current at each close, chosen anew for every close."""
+    return f"""
+SELECT date_trunc('month', {date})::DATE AS report_month, close_month, '{measure}' AS measure,
+       sum(coalesce(round({amount}, 2), 0)) AS amount
+FROM (SELECT * FROM {table}, closes WHERE _loaded_at < close_month + INTERVAL 1 MONTH AND {key.split(",")[0]} IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY close_month, {key} ORDER BY _loaded_at DESC) = 1)
+GROUP BY ALL"""
+
+
+# Every month's figures at each close, with each close's current versions chosen from all rows loaded before it.
+MONTH_CLOSE_RESTATEMENT_SQL = f"""WITH months AS (
+  SELECT DISTINCT date_trunc('month', d)::DATE AS report_month FROM (
+    SELECT submission_date AS d FROM claims WHERE claim_id IS NOT NULL
+    UNION ALL SELECT payment_date FROM payments WHERE payment_id IS NOT NULL
+    UNION ALL SELECT denial_date FROM denials WHERE denial_id IS NOT NULL) WHERE d IS NOT NULL),
+closes AS (
+  SELECT unnest(generate_series((SELECT min(report_month) FROM months), {AS_OF} - INTERVAL 1 MONTH, INTERVAL 1 MONTH))::DATE
+    AS close_month),
+known AS ({" UNION ALL ".join(_known_at_close_sql(*feed) for feed in (
+    ("claims", "claim_id, claim_line_id", "submission_date", "billed_amount", "charges"),
+    ("payments", "payment_id", "payment_date", "paid_amount", "collections"),
+    ("denials", "denial_id", "denial_date", "denied_amount", "denied")))}),
+figures AS (
+  SELECT m.report_month, c.close_month,
+         {", ".join(f"coalesce(sum(amount) FILTER (measure = '{m}'), 0)::DECIMAL(18,2) AS {m}" for m in ("charges", "collections", "denied"))}
+  FROM months m JOIN closes c ON c.close_month >= m.report_month
+  LEFT JOIN known k ON k.report_month = m.report_month AND k.close_month = c.close_month GROUP BY ALL)
+SELECT f.*, {", ".join(f"(f.{m} - o.{m})::DECIMAL(18,2) AS {m}_change" for m in ("charges", "collections", "denied"))}
+FROM figures f JOIN figures o ON o.report_month = f.report_month AND o.close_month = f.report_month
+"""

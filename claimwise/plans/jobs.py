@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from claimwise.config import DEFAULT_AGING_EDGES, DEFAULT_AS_OF
 from claimwise.functions.denial_codes import map_denial_category
-from claimwise.operators import extracts, facts, history, quality, receivables, reports, versions
+from claimwise.operators import extracts, facts, history, quality, receivables, reports, settlement, versions
 from claimwise.operators.keys import OWN_KEYS, key_audit, with_own_key
 from claimwise.operators.staging import stg_patient_payments
 from claimwise.plans.storage import TableStore, fresh_root, new_run_id, warehouse_root
@@ -599,6 +599,24 @@ def claim_lifecycle_sla(spark, location):
     return receivables.claim_lifecycle_sla(wh.claim_lines, wh.claim_payment_rollup, wh.claim_denial_rollup)
 
 
+def procedure_reimbursement(spark, location):
+    """What each payer really pays per procedure, with every claim's payments split over its lines."""
+    wh = _wh(spark, location)
+    return settlement.procedure_reimbursement(wh.claim_lines, wh.payments)
+
+
+def secondary_billing_worklist(spark, location):
+    """Claims whose open patient share can still be billed to the patient's second insurer."""
+    wh = _wh(spark, location)
+    return settlement.secondary_billing_worklist(wh.claim_lines, wh.payments, wh.dim_patients)
+
+
+def month_close_restatement(spark, location, as_of: dt.date = DEFAULT_AS_OF):
+    """How each month's charges, collections and denials moved after its close."""
+    wh = _wh(spark, location, as_of)
+    return settlement.month_close_restatement(wh.stg_claims, wh.stg_payments, wh.stg_denials, as_of)
+
+
 def master_record_history(spark, location, as_of: dt.date = DEFAULT_AS_OF, root: str | None = None):
     """Publish every version of patients, providers and payers with its values; one row per version."""
     wh, store, run_id = _wh(spark, location, as_of), TableStore(spark, root or warehouse_root(spark, location)), new_run_id()

@@ -89,6 +89,9 @@ def duck(medium):
     ("filter_segments", R.FILTER_SEGMENTS_SQL),
     ("payer_score_bands", R.PAYER_SCORE_BANDS_SQL),
     ("filter_options", R.FILTER_OPTIONS_SQL),
+    ("procedure_reimbursement", R.PROCEDURE_REIMBURSEMENT_SQL),
+    ("secondary_billing_worklist", R.SECONDARY_BILLING_WORKLIST_SQL),
+    ("month_close_restatement", R.MONTH_CLOSE_RESTATEMENT_SQL),
 ])
 def test_job_matches_reference_sql(spark, medium, duck, job, sql):
     got = getattr(jobs, job)(spark, medium)
