@@ -14,6 +14,13 @@ def test_long_chain_loops_and_missing_ends(spark):
     assert got == {**{i: 0 for i in range(301)}, 900: 900, 901: 900}
 
 
+def test_hub_with_most_edges_joins_both_sides(spark):
+    hub = 700
+    edges = [(hub, i) for i in range(1, 2500) if i != hub] + [(2499, 0), (5000, 5001), (5001, 5002)]
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "u long, v long")).collect()}
+    assert got == {**{i: 0 for i in range(2500)}, **{i: 5000 for i in range(5000, 5003)}}
+
+
 def test_provider_without_patient_is_its_own_network(spark):
     lines = [("B", "x"), ("A", "x"), ("A", "y"), ("C", None), (None, "y"), ("x", "z")]
     got = provider_shared_patient_components(spark.createDataFrame(lines, "provider_id string, patient_id string"))
