@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from claimwise.config import validate_aging_edges
 from claimwise.functions import (
-    aging_bucket_label, aging_bucket_sort, bucket_labels, calendar_diff, map_denial_category, money, pct,
-    safe_currency, surrogate_key,
+    aging_bucket_label, aging_bucket_sort, bucket_labels, calculate_collection_rate, calendar_diff, map_denial_category,
+    money, pct, safe_currency, surrogate_key,
 )
 from claimwise.functions.columns import decimal_mean
 
@@ -29,6 +29,13 @@ def test_pct_zero_and_null_denominators(spark):
     assert strict[2] is None and strict[0] == Decimal("0.00")
 
 
+def test_collection_rate_of_odd_amounts(spark):
+    rows = [(Decimal(a), Decimal(b)) for a, b in [("1", "3"), ("-1", "8"), ("5", "0"), ("5", "-1"), ("9", "3")]]
+    got = one(spark, calculate_collection_rate("a", "b"), rows, "a decimal(18,2), b decimal(18,2)")
+    assert got == [Decimal("33.33"), Decimal("-12.50"), 0, 0, 300]
+    assert one(spark, calculate_collection_rate("a", "b", 1), rows[:1], "a decimal(18,2), b decimal(18,2)") == [Decimal("33.3")]
+
+
 def test_money_rounds_half_away_from_zero(spark):
     rows = [(Decimal("1.005"),), (Decimal("-1.005"),), (Decimal("1.004"),), (None,)]
     assert one(spark, money("a"), rows, "a decimal(28,6)") == [Decimal("1.01"), Decimal("-1.01"), Decimal("1.00"), None]
