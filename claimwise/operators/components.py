@@ -8,8 +8,7 @@ geometrically, so a long chain needs a logarithmic number of rounds, and no
 round limit is needed.
 
 Each step is a grouped minimum (combined map-side) joined back to the edges.
-Edges of hubs, nodes with a great many neighbours, are not gathered for that:
-hubs are few, so their minima go to where the edges are.
+That join reads all edges of one node in one task.
 """
 
 from __future__ import annotations
@@ -20,26 +19,15 @@ from pyspark.sql import functions as F
 from claimwise.plans.storage import stored
 
 
-# A hub has more than this many edges, and more than one in this many of all edges.
-HUB_EDGES = 1000
-
-
-def _smallest_known(edges: DataFrame) -> DataFrame:
-    """Per node ``u`` of ``edges(u, v)``: its number of edges and the smallest of itself and its neighbours."""
-    return edges.groupBy("u").agg(F.min("v").alias("_least"), F.count(F.lit(1)).alias("_degree")).select(
-        "u", F.least("u", "_least").alias("_least"), "_degree"
+def _link_to_smallest(edges: DataFrame, include_self: bool) -> DataFrame:
+    """Edges ``(u, v)`` become ``(v, smallest)`` with the smallest of u and its neighbours in ``edges``."""
+    smallest = edges.groupBy("u").agg(F.min("v").alias("_least")).select(
+        "u", F.least("u", "_least").alias("_least")
     )
-
-
-def _relinked(edges: DataFrame, smallest: DataFrame, total: int) -> DataFrame:
-    """Every edge ``(u, v)`` as ``(v, smallest node known to u)``, for a graph of ``total`` edges.
-
-    With both directions of every edge counted there are fewer than
-    ``2 * HUB_EDGES`` hubs, which bounds what is broadcast.
-    """
-    hubs = F.broadcast(smallest.where(F.col("_degree") > max(HUB_EDGES, total // HUB_EDGES)))
-    found = edges.join(hubs, "u").unionByName(edges.join(hubs, "u", "left_anti").join(smallest, "u"))
-    return found.select(F.col("v").alias("u"), F.col("_least").alias("v"))
+    linked = edges.join(smallest, "u").select(F.col("v").alias("u"), F.col("_least").alias("v"))
+    if include_self:
+        linked = linked.unionByName(smallest.select("u", F.col("_least").alias("v")))
+    return linked.where(F.col("u") != F.col("v")).distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -53,18 +41,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(),
         "components",
     )
-    total, seen = edges.count(), None
+    seen = None
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        starred = _relinked(both.where(F.col("v") > F.col("u")), _smallest_known(both), total).distinct()
-        smallest = _smallest_known(starred)
-        linked = _relinked(starred, smallest, total).unionByName(smallest.select("u", F.col("_least").alias("v")))
-        edges = stored(linked.where(F.col("u") != F.col("v")).distinct(), "components")
+        larger = both.where(F.col("v") > F.col("u"))
+        smallest = both.groupBy("u").agg(F.min("v").alias("_least")).select(
+            "u", F.least("u", "_least").alias("_least")
+        )
+        starred = larger.join(smallest, "u").select(F.col("v").alias("u"), F.col("_least").alias("v")).distinct()
+        edges = stored(_link_to_smallest(starred, include_self=True), "components")
         state = edges.agg(
             F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.bit_xor(F.xxhash64("v", "u"))
         ).first()
         if state == seen:
             break
-        seen, total = state, state[0]
+        seen = state
     roots = edges.select(F.col("v").alias("node")).distinct().select("node", F.col("node").alias("component"))
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
