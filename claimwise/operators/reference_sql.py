@@ -972,3 +972,16 @@ figures AS (
 SELECT f.*, {", ".join(f"(f.{m} - o.{m})::DECIMAL(18,2) AS {m}_change" for m in ("charges", "collections", "denied"))}
 FROM figures f JOIN figures o ON o.report_month = f.report_month AND o.close_month = f.report_month
 """
+
+# Claims without an answer within 30 days, from the current lines, payments and denials.
+UNANSWERED_CLAIMS_SQL = f"""WITH {CURRENT_CTES},
+sent AS (
+  SELECT claim_id, min(submission_date) AS submission_date, bool_or(coalesce(claim_status IN ('paid', 'denied'), false)) AS closed
+  FROM lines GROUP BY claim_id HAVING min(submission_date) IS NOT NULL),
+answers AS (
+  SELECT claim_id, min(day) AS answer_date FROM (
+    SELECT claim_id, payment_date AS day FROM pays UNION ALL SELECT claim_id, denial_date FROM dens) GROUP BY claim_id)
+SELECT claim_id, submission_date, submission_date + 30 AS due_date, answer_date
+FROM sent LEFT JOIN answers USING (claim_id)
+WHERE submission_date + 30 < {AS_OF} AND (answer_date > submission_date + 30 OR (answer_date IS NULL AND NOT closed))
+"""

@@ -7,15 +7,19 @@ stateful step keeps the version with the greatest ``_loaded_at``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimwise.config import DEFAULT_AS_OF
 from claimwise.functions.columns import MONEY
 from claimwise.operators import staging
 from claimwise.operators.facts import claim_payment_rollup
 from claimwise.operators.versions import latest_versions
 from claimwise.plans.storage import TableStore, fresh_root
 from claimwise.streaming.feeds import UpsertSink, read_feed_stream, run_to_completion
+from claimwise.streaming.grouped import GroupTotals
 
 
 def _store(spark, root, job):
@@ -53,37 +57,88 @@ def _newer(keys: list[str]):
     return lambda target, batch: latest_versions(target.unionByName(batch), keys)
 
 
-def _current_payments(spark, location, store: TableStore, file_glob, max_files_per_trigger) -> DataFrame:
-    """The newest version of every payment, upserted by payment id from each micro-batch.
+def _payment_totals(spark, location, store, file_glob, max_files_per_trigger, group_keys, totals) -> DataFrame:
+    """Totals per group over the newest version of every payment, brought up to date by each micro-batch.
 
     A re-sent payment replaces its earlier version even if it now names
     another claim, payer or date, and a double load changes nothing.
     """
-    staged = staging.stg_payments(read_feed_stream(spark, location, "payments", file_glob, max_files_per_trigger))
-    upsert = UpsertSink(store, "payments", ["payment_id"], combine=_newer(["payment_id"]))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert(latest_versions(batch, ["payment_id"]), batch_id)
-
-    run_to_completion(staged.writeStream.foreachBatch(apply), f"{store.root}/_checkpoints/payments")
-    return store.read("payments")
+    staged = staging.stg_payments(read_feed_stream(spark, location, "payments", file_glob, max_files_per_trigger)).select(
+        "payment_id", "claim_id", "payer_id", "payment_date", "paid_amount", "allowed_amount", "adjustment_amount",
+        "patient_responsibility", "_loaded_at",
+    )
+    sink = GroupTotals(store, ["payment_id"], group_keys, totals)
+    run_to_completion(staged.writeStream.foreachBatch(sink), f"{store.root}/_checkpoints/payments")
+    return sink.result(staged)
 
 
 def streaming_payment_rollup(spark: SparkSession, location: str, root: str | None = None,
                              file_glob=None, max_files_per_trigger=None) -> DataFrame:
-    """Per-claim payment totals over the newest version of each payment, which a stream maintains."""
+    """Per-claim payment totals, true after every micro-batch."""
     store = _store(spark, root, "payment_rollup_stream")
-    return claim_payment_rollup(_current_payments(spark, location, store, file_glob, max_files_per_trigger))
+    return _payment_totals(spark, location, store, file_glob, max_files_per_trigger, ["claim_id"], claim_payment_rollup)
+
+
+def daily_cash(payments: DataFrame) -> DataFrame:
+    """Payments and posted amount per payment date and payer; refunds subtract."""
+    return payments.groupBy("payment_date", "payer_id").agg(
+        F.count(F.lit(1)).alias("payment_count"), F.sum("paid_amount").cast(MONEY).alias("posted_amount"),
+    )
 
 
 def streaming_daily_cash_posting(spark: SparkSession, location: str, root: str | None = None,
                                  file_glob=None, max_files_per_trigger=None) -> DataFrame:
-    """Daily posted cash per payer over the newest version of each payment, late arrivals included."""
+    """Daily posted cash per payer, late arrivals included, true after every micro-batch."""
     store = _store(spark, root, "cash_posting_stream")
-    current = _current_payments(spark, location, store, file_glob, max_files_per_trigger)
-    return current.groupBy("payment_date", "payer_id").agg(
-        F.count(F.lit(1)).alias("payment_count"), F.sum("paid_amount").cast(MONEY).alias("posted_amount"),
+    return _payment_totals(
+        spark, location, store, file_glob, max_files_per_trigger, ["payment_date", "payer_id"], daily_cash
+    )
+
+
+# ------------------------------------------------------- unanswered claims
+def _answers(records: DataFrame) -> DataFrame:
+    """Per claim: when it was sent, when its payer first answered, and whether a line says that it did."""
+    line = F.col("feed") == "claims"
+    return records.groupBy("claim_id").agg(
+        F.min(F.when(line, F.col("day"))).alias("submission_date"), F.min(F.when(~line, F.col("day"))).alias("answer_date"),
+        F.coalesce(F.bool_or("closed"), F.lit(False)).alias("closed"),
+    )
+
+
+def streaming_unanswered_claims(
+    spark: SparkSession, location: str, root: str | None = None, days: int = 30, as_of: dt.date = DEFAULT_AS_OF,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Claims that their payer left without an answer for ``days`` days, for the billing office to chase.
+
+    A payment or a denial is an answer.  Each micro-batch of the three feeds
+    brings the dates of the claims it touches up to date, so an answer that was
+    loaded late withdraws an alert and a correction may bring it back.  Claims
+    without a submission date are left out, and so are claims with a paid or
+    denied line whose answer has no date.
+    """
+    store = _store(spark, root, "unanswered_claims_stream")
+    feeds = {n: read_feed_stream(spark, location, n, max_files_per_trigger=max_files_per_trigger)
+             for n in ("claims", "payments", "denials")}
+
+    # A claim line is known by its claim and number, a payment or denial by its own id.
+    rows = staging.stg_claims(feeds["claims"]).selectExpr(
+        "'claims' AS feed", "claim_id AS line_claim", "claim_line_id AS record_id", "claim_id", "submission_date AS day",
+        "coalesce(claim_status IN ('paid', 'denied'), false) AS closed", "_loaded_at",
     )
+    for name, staged, record in (
+        ("payments", staging.stg_payments(feeds["payments"]), "payment"), ("denials", staging.stg_denials(feeds["denials"]), "denial"),
+    ):
+        rows = rows.unionByName(staged.selectExpr(
+            f"'{name}' AS feed", "CAST(NULL AS string) AS line_claim", f"{record}_id AS record_id", "claim_id",
+            f"{record}_date AS day", "false AS closed", "_loaded_at",
+        ))
+    sink = GroupTotals(store, ["feed", "line_claim", "record_id"], ["claim_id"], _answers)
+    run_to_completion(rows.writeStream.foreachBatch(sink), f"{store.root}/_checkpoints/answers")
+    due = F.date_add("submission_date", days)
+    return sink.result(rows).withColumn("due_date", due).where(
+        (F.col("due_date") < F.lit(as_of)) & F.coalesce(F.col("answer_date") > F.col("due_date"), ~F.col("closed"))
+    ).select("claim_id", "submission_date", "due_date", "answer_date")
 
 
 # ------------------------------------------------------- denial quarantine

@@ -4,9 +4,11 @@ import datetime as dt
 import tempfile
 from decimal import Decimal
 
+import duckdb
 from pyspark.sql import functions as F
 
 from claimwise.operators.facts import claim_payment_rollup, current_payments
+from claimwise.operators.reference_sql import UNANSWERED_CLAIMS_SQL
 from claimwise.operators.staging import stg_claims, stg_payments
 from claimwise.operators.versions import latest_versions
 from claimwise.sources.raw import read_source
@@ -107,3 +109,68 @@ def test_streams_read_a_folder_of_part_files_and_move_a_payment_between_claims(s
     got = {r.claim_id: (r.total_paid_amount, r.payment_count)
            for r in jobs.streaming_payment_rollup(spark, feed, max_files_per_trigger=1).collect()}
     assert got == {"A": (Decimal("5.00"), 1), "B": (Decimal("11.00"), 1)}
+
+
+def add_rows(spark, feed, name, rows):
+    """One more file for a feed's folder; the rows are made up for the tests."""
+    raw(spark, name, rows).coalesce(1).write.mode("append").parquet(f"{feed}/{name}.parquet")
+
+
+def test_totals_follow_each_batch_and_a_restart(spark):
+    feed, root = tempfile.mkdtemp(prefix="feeds-"), tempfile.mkdtemp(prefix="totals-")
+    day = dt.date(2024, 1, 5)
+
+    def pay(key, claim, amount, loaded, date=day):
+        return {"payment_id": key, "claim_id": claim, "payer_id": "Y", "payment_date": date, "paid_amount": amount, "_loaded_at": T(2024, 2, loaded)}
+
+    def totals():
+        found = jobs.streaming_payment_rollup(spark, feed, root=f"{root}/claims").collect()
+        cash = jobs.streaming_daily_cash_posting(spark, feed, root=f"{root}/cash").collect()
+        return ({r.claim_id: (int(r.total_paid_amount), r.first_payment_date, r.payment_count) for r in found},
+                {r.payment_date: (int(r.posted_amount), r.payment_count) for r in cash})
+
+    early = dt.date(2024, 1, 2)
+    add_rows(spark, feed, "payments", [pay("P1", "A", 10, 5, early), pay("P2", "A", 5, 1), pay("P3", None, 1, 1), pay("P4", "C", 2, 1)])
+    assert totals() == ({"A": (15, early, 2), None: (1, day, 1), "C": (2, day, 1)}, {early: (10, 1), day: (8, 3)})
+    # P1 moves to claim B, so A's first date changes; P2 comes again as an exact copy; an old version of P4 arrives late.
+    add_rows(spark, feed, "payments", [pay("P1", "B", 11, 6), pay("P2", "A", 5, 1), pay("P4", "D", 9, 1, early) | {"_loaded_at": T(2024, 1, 1)}])
+    want = ({"A": (5, day, 1), "B": (11, day, 1), None: (1, day, 1), "C": (2, day, 1)}, {day: (19, 4)})
+    assert totals() == want
+    assert totals() == want
+
+
+def test_late_answers_withdraw_alerts(spark):
+    feed, root = tempfile.mkdtemp(prefix="feeds-"), tempfile.mkdtemp(prefix="alerts-")
+    sent, loaded = dt.date(2025, 1, 1), T(2025, 1, 2)
+
+    def line(claim, **values):
+        return {"claim_id": claim, "claim_line_id": f"{claim}-1", "submission_date": sent, "claim_status": "submitted", "_loaded_at": loaded} | values
+
+    def alerts():
+        return {r.claim_id: r.answer_date for r in jobs.streaming_unanswered_claims(spark, feed, root=root).collect()}
+
+    add_rows(spark, feed, "claims", [
+        line("A"), line("B"), line("C", claim_status=" Paid"), line("D", submission_date=None), line("E", submission_date=dt.date(2025, 12, 2)),
+        line("F"), line("G", submission_date=dt.date(2025, 12, 1)),
+    ])
+    late, due = dt.date(2025, 2, 1), dt.date(2025, 1, 31)
+    add_rows(spark, feed, "payments", [{"payment_id": "P1", "claim_id": "F", "payment_date": late, "_loaded_at": loaded}])
+    add_rows(spark, feed, "denials", [])
+    assert alerts() == {"A": None, "B": None, "F": late, "G": None}
+    add_rows(spark, feed, "denials", [
+        {"denial_id": "D1", "claim_id": "A", "denial_date": due, "_loaded_at": T(2025, 3, 1)},
+        {"denial_id": "D2", "claim_id": "C", "denial_date": late, "_loaded_at": T(2025, 3, 1)},
+    ])
+    assert alerts() == {"B": None, "C": late, "F": late, "G": None}
+    # The denial belonged to another claim.
+    add_rows(spark, feed, "denials", [{"denial_id": "D1", "claim_id": "B", "denial_date": due, "_loaded_at": T(2025, 4, 1)}])
+    assert alerts() == {"A": None, "C": late, "F": late, "G": None}
+
+
+def test_unanswered_claims_match_reference_sql(spark, medium):
+    con = duckdb.connect()
+    for name in ("claims", "payments", "denials"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{medium}/{name}.parquet')")
+    want = con.execute(UNANSWERED_CLAIMS_SQL).fetchall()
+    got = [tuple(r) for r in jobs.streaming_unanswered_claims(spark, medium).collect()]
+    assert len(got) == len(want) > 100 and set(got) == set(want)
