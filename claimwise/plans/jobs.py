@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwise.config import DEFAULT_AGING_EDGES, DEFAULT_AS_OF
+from claimwise.functions.columns import MONEY
 from claimwise.functions.denial_codes import map_denial_category
 from claimwise.operators import extracts, facts, history, quality, receivables, reports, settlement, versions
 from claimwise.operators.keys import OWN_KEYS, key_audit, with_own_key
 from claimwise.operators.staging import stg_patient_payments
-from claimwise.plans.storage import TableStore, fresh_root, new_run_id, warehouse_root
+from claimwise.plans.storage import TableStore, fresh_root, new_run_id, stored, warehouse_root
 from claimwise.plans.warehouse import Warehouse
 from claimwise.sources import raw as raw_sources
+from claimwise.sources.remittance import read_remittances
 
 # Payer categories the payer filter is demonstrated with.
 DEMO_PAYER_CATEGORIES = ("government",)
@@ -677,3 +679,29 @@ def warehouse_from_own_sources(spark, layout: raw_sources.SourceLayout, lookups:
     wh = Warehouse(spark, raw_sources.load_layout(spark, layout), as_of, seeds=seeds)
     store, _ = runs.full_build(spark, layout.location, root, as_of, wh=wh)
     return reports.provider_leaderboard(store.read("mart_revenue_kpis"))
+
+
+def remittance_file_load(spark, location: str, root: str | None = None):
+    """Add the payments in the electronic remittance files of ``location`` to a payments feed; returns that feed's new rows.
+
+    Two tables are published together under ``root``: ``payments``, with the
+    columns of the raw feed, and ``rejected_remittances``, the sets kept out and
+    why.  A file delivered again changes nothing, since payments go by their id
+    and rejected sets by payer, date, trace number and reason.
+    """
+    sets = stored(read_remittances(spark, location), "remittances")
+    paid = sets.where("reason IS NULL").select("payer_id", "payment_date", "payment_method", "trace_number", "loaded_at", F.inline("claims"))
+    feed = stored(versions.latest_versions(raw_sources.conform_source(paid.withColumns({
+        "allowed_amount": F.col("paid_amount") + F.col("patient_responsibility"), "check_eft_number": F.col("trace_number"),
+        "_loaded_at": F.col("loaded_at"),
+    }), "payments"), ["payment_id"]), "remitted_payments")
+    place = ["payer_id", "payment_date", "trace_number", "reason"]
+    rejected = versions.latest_versions(sets.where("reason IS NOT NULL"), place, order_col="loaded_at")
+
+    store, run_id = TableStore(spark, root or fresh_root(spark, "remittances")), new_run_id()
+    names = store.upsert(feed, "payments", run_id, ["payment_id"])
+    names += store.upsert(stored(rejected.drop("claims"), "rejected_remittances"), "rejected_remittances", run_id, place)
+    store.commit(run_id, names)
+    return feed.select("payment_id", "claim_id", "payer_id", "payment_date", *[
+        F.col(c).cast(MONEY).alias(c) for c in ("paid_amount", "adjustment_amount", "patient_responsibility")
+    ])
