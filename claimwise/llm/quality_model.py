@@ -18,10 +18,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.classification import FMClassifier
-from pyspark.ml.feature import StandardScaler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,9 +31,11 @@ from claimwise.plans.storage import stored
 
 # Labelled texts on which the machine is fitted.
 TRAINING_ROWS = 10_000
-WORD_FEATURES = 128
+# Buckets for hashed words: a vocabulary of common words rarely shares them.
+WORD_FEATURES = 1 << 15
 FACTORS = 4
-ITERATIONS = 120
+TRAINING_TASKS = 3
+ITERATIONS = 60
 
 _SEPARATORS = separators(SPACES)
 # Byte classes whose share of a text is a feature.
@@ -50,9 +52,19 @@ BYTE_CLASSES = {
 STRUCTURE = len(BYTE_CLASSES) + 5
 
 
+@dataclass
+class Features:
+    """Texts as sparse rows: hashed words by row and bucket, and dense ``structure``."""
+
+    row: np.ndarray
+    bucket: np.ndarray
+    value: np.ndarray
+    structure: np.ndarray
+
+
 @dataclass
 class QualityModel:
-    """Scaling of the features and the parameters of the machine."""
+    """Scaling of the structure features and the parameters of the machine, those of words first."""
 
     mean: np.ndarray
     scale: np.ndarray
@@ -60,23 +72,32 @@ class QualityModel:
     linear: np.ndarray
     factors: np.ndarray
 
-    def score(self, x: np.ndarray) -> np.ndarray:
-        """Probability of good quality for each row of features, linear in their number."""
-        x = (x - self.mean) / self.scale
-        pairs = 0.5 * ((x @ self.factors) ** 2 - (x * x) @ (self.factors**2)).sum(1)
-        return 1 / (1 + np.exp(-np.clip(self.bias + x @ self.linear + pairs, -40, 40)))
+    def score(self, found: Features) -> np.ndarray:
+        """Probability of good quality for each text, in time linear in its features."""
+        dense = (found.structure - self.mean) / self.scale
+        rows = len(dense)
 
+        def total(values: np.ndarray) -> np.ndarray:
+            return np.bincount(found.row, found.value * values, minlength=rows)
 
-def _features(texts: Texts) -> np.ndarray:
-    """Rows of hashed word frequencies, structure statistics and metadata; all 0 for an empty text."""
+        words, structure = self.factors[:WORD_FEATURES], self.factors[WORD_FEATURES:]
+        linear = total(self.linear[found.bucket]) + dense @ self.linear[WORD_FEATURES:]
+        squares = total(found.value * (words**2).sum(1)[found.bucket]) + (dense * dense) @ (structure**2).sum(1)
+        sums = [total(words[found.bucket, f]) + dense @ structure[:, f] for f in range(words.shape[1])]
+        pairs = 0.5 * (sum(s**2 for s in sums) - squares)
+        return 1 / (1 + np.exp(-np.clip(self.bias + linear + pairs, -40, 40)))
+
+
+def text_features(texts: Texts) -> Features:
+    """Hashed word frequencies, structure statistics and metadata; all 0 for an empty text."""
     words = find_words(texts, _SEPARATORS)
     bounds = words.bounds(len(texts))
     count = np.diff(bounds).astype(np.float64)
     codes = hash_words(texts, words)
-    rows, some = len(texts), np.maximum(count, 1)
+    some = np.maximum(count, 1)
     size = np.maximum(np.diff(texts.offsets), 1).astype(np.float64)
-    buckets = words.row * WORD_FEATURES + (codes % np.uint64(WORD_FEATURES)).astype(np.int64)
-    hashed = np.bincount(buckets, minlength=rows * WORD_FEATURES).reshape(rows, WORD_FEATURES)
+    places, times = np.unique(words.row * WORD_FEATURES + (codes % np.uint64(WORD_FEATURES)).astype(np.int64), return_counts=True)
+    row, bucket = places // WORD_FEATURES, places % WORD_FEATURES
     follows = np.zeros(len(codes))
     follows[1:] = (codes[1:] == codes[:-1]) & (words.row[1:] == words.row[:-1])
     lines = per_row(texts.data == 10, texts.offsets) + 1
@@ -93,18 +114,18 @@ def _features(texts: Texts) -> np.ndarray:
         np.log1p(size * (count > 0)),
         np.log1p(count / lines),
     ]
-    return np.column_stack([np.sqrt(hashed / some[:, None]), *shares, *stats])
-
-
-def _text_features(column: pa.Array) -> np.ndarray:
-    parts = [_features(texts) for texts in text_slices(pc.fill_null(column, ""))]
-    return np.concatenate([np.zeros((0, WORD_FEATURES + STRUCTURE)), *parts])
+    return Features(row, bucket, np.sqrt(times / some[row]), np.column_stack([*shares, *stats]))
 
 
 def _featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = list(_text_features(batch.column(0)))
-        yield pa.record_batch([batch.column(1), pa.array(found, pa.list_(pa.float64()))], ["label", "x"])
+        for texts in text_slices(batch.column(0)):
+            found = text_features(texts)
+            ends = np.searchsorted(found.row, np.arange(len(texts) + 1)).astype(np.int32)
+            yield pa.record_batch([
+                batch.column(1).slice(texts.first_row, len(texts)), pa.ListArray.from_arrays(ends, found.bucket.astype(np.int32)),
+                pa.ListArray.from_arrays(ends, found.value), pa.array(list(found.structure), pa.list_(pa.float64())),
+            ], ["label", "buckets", "frequencies", "structure"])
 
 
 def fit_quality_model(
@@ -118,19 +139,25 @@ def fit_quality_model(
     rows = labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isin(0, 1)).select(
         F.col(text_col).alias("text"), F.col(label_col).cast("double").alias("label")
     )
-    width = WORD_FEATURES + STRUCTURE
+    sparse = F.udf(lambda buckets, values: Vectors.sparse(WORD_FEATURES, buckets, values), VectorUDT())
     sample = stored(
-        bounded_sample(rows, training_rows).mapInArrow(_featurise, "label double, x array<double>"), "quality_features"
-    ).select("label", array_to_vector("x").alias("raw"))
+        bounded_sample(rows, training_rows).mapInArrow(
+            _featurise, "label double, buckets array<int>, frequencies array<double>, structure array<double>"
+        ), "quality_features",
+    ).select("label", sparse("buckets", "frequencies").alias("words"), array_to_vector("structure").alias("raw"))
     least, most = sample.agg(F.min("label"), F.max("label")).first()
     if least == most:
+        width = WORD_FEATURES + STRUCTURE
         return QualityModel(
-            np.zeros(width), np.ones(width), 20.0 if most else -20.0, np.zeros(width), np.zeros((width, FACTORS))
+            np.zeros(STRUCTURE), np.ones(STRUCTURE), 20.0 if most else -20.0, np.zeros(width), np.zeros((width, FACTORS))
         )
-    scaler = StandardScaler(withMean=True, inputCol="raw", outputCol="features").fit(sample)
+    scaler = StandardScaler(withMean=True, inputCol="raw", outputCol="structure").fit(sample)
+    together = VectorAssembler(inputCols=["words", "structure"], outputCol="features")
+    # The sample is small and read once an iteration, so few tasks suffice.
+    training = together.transform(scaler.transform(sample)).select("label", "features").coalesce(TRAINING_TASKS)
     machine = FMClassifier(
-        factorSize=FACTORS, maxIter=ITERATIONS, stepSize=0.03, regParam=1e-3, initStd=0.01, seed=5
-    ).fit(scaler.transform(sample).select("label", "features"))
+        factorSize=FACTORS, maxIter=ITERATIONS, stepSize=0.05, regParam=1e-3, initStd=0.01, seed=5
+    ).fit(training)
     spread = scaler.std.toArray()
     return QualityModel(
         scaler.mean.toArray(), np.where(spread > 0, spread, np.inf),
@@ -147,7 +174,7 @@ def score_quality(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = shared.value.score(_text_features(batch.column(1)))
-            yield pa.record_batch([batch.column(0), pa.array(found)], [id_col, "score"])
+            found = [shared.value.score(text_features(texts)) for texts in text_slices(batch.column(1))]
+            yield pa.record_batch([batch.column(0), pa.array(np.concatenate([np.zeros(0), *found]))], [id_col, "score"])
 
     return documents.select(id_col, text_col).mapInArrow(score, f"`{id_col}` {kind}, score double")
