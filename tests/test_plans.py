@@ -59,3 +59,48 @@ def test_fact_without_broadcast_matches_broadcast_plan(spark, small):
     assert "_salt" in plan
     assert shuffled.count() == plain.count()
     assert shuffled.exceptAll(plain).count() == 0
+
+
+def test_packed_keys_are_shorter_and_come_back_whole(spark):
+    from pyspark.sql import functions as F
+
+    from claimwise.functions.columns import packed_key, unpacked_key
+
+    keys = ["0123456789abcdef" * 2, "0123456789ABCDEF" * 2, "null", "", "sixteen letters.", None]
+    got = spark.createDataFrame([(k,) for k in keys], "k string").select("k", packed_key("k").alias("p"))
+    rows = got.select("k", unpacked_key("p").alias("back"), F.length("p").alias("size")).collect()
+    assert [r.back for r in rows] == keys
+    assert rows[0].size == 17
+
+
+def test_lines_stay_in_place_when_a_large_lookup_lacks_few_ids(spark):
+    from claimwise.functions.columns import surrogate_key
+    from claimwise.operators.facts import attach_dimension_keys
+
+    def dim(column, key, ids):
+        return spark.createDataFrame([(i,) for i in ids], f"{column} string").select(column, surrogate_key(column).alias(key))
+
+    ids = ["a", "b", "c", "d"]
+    dims = (dim("patient_id", "patient_key", ids), dim("provider_id", "provider_key", ids), dim("payer_id", "payer_key", ids),
+            dim("procedure_code", "procedure_key", ids))
+    lines = spark.createDataFrame(
+        [("1", "1", "a", "b", "c", "d"), ("2", "1", "x", "a", None, "y"), ("3", "1", None, "x", "b", None)],
+        "claim_id string, claim_line_id string, patient_id string, provider_id string, payer_id string, procedure_code string")
+    quick = attach_dimension_keys(lines, *dims, broadcast_rows=2, all_lines=lines)
+    plain = attach_dimension_keys(lines, *dims, broadcast_rows=2)
+    assert quick.count() == 3 and quick.exceptAll(plain.select(*quick.columns)).count() == 0
+    # Only the lookups' ids are compared by shuffle; each of the four joins with the lines sends the few unknown ids to them.
+    assert quick._jdf.queryExecution().optimizedPlan().toString().count("LeftOuter") == 4
+    assert quick._jdf.queryExecution().optimizedPlan().toString().count("rightHint=(strategy=broadcast)") == 4
+
+
+def test_facts_written_in_parts_move_packed_keys(spark, tmp_path):
+    from claimwise.functions.columns import surrogate_key
+    from claimwise.plans.storage import TableStore
+
+    rows = spark.range(50).selectExpr("cast(id as string) AS claim_id").withColumn("claim_key", surrogate_key("claim_id"))
+    store = TableStore(spark, str(tmp_path))
+    plan = store.gathered(rows, ["claim_id"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "unhex" in plan[plan.index("RebalancePartitions"):]
+    store.commit("1", store.replace_parts(rows, "fct_claims", "1", ["claim_id"]))
+    assert store.read("fct_claims").exceptAll(rows).count() == 0
