@@ -104,3 +104,12 @@ def test_facts_written_in_parts_move_packed_keys(spark, tmp_path):
     assert "unhex" in plan[plan.index("RebalancePartitions"):]
     store.commit("1", store.replace_parts(rows, "fct_claims", "1", ["claim_id"]))
     assert store.read("fct_claims").exceptAll(rows).count() == 0
+
+
+def test_key_audit_counts_each_column_on_its_own(spark):
+    from claimwise.operators.keys import key_audit
+
+    rows = spark.createDataFrame([("a", "p"), ("b", "p"), ("c", None)], "claim_key string, payer_key string")
+    audit = key_audit({"fct_claims": rows})
+    assert "Generate" not in audit._jdf.queryExecution().optimizedPlan().toString()
+    assert {tuple(r) for r in audit.collect()} == {("fct_claims", "claim_key", 3, 0, 3), ("fct_claims", "payer_key", 3, 1, 1)}
