@@ -94,6 +94,22 @@ def test_lines_stay_in_place_when_a_large_lookup_lacks_few_ids(spark):
     assert quick._jdf.queryExecution().optimizedPlan().toString().count("rightHint=(strategy=broadcast)") == 4
 
 
+def test_dimension_keys_are_looked_up_for_denied_lines_alone(spark, small):
+    from claimwise.operators import facts
+
+    wh = Warehouse.from_location(spark, small)
+    seen = []
+
+    def add_keys(lines):
+        seen.append(lines)
+        return wh.add_dimension_keys(lines)
+
+    got = facts.fct_denials(wh.denials, wh.claim_lines, wh.denial_reason_codes, add_keys=add_keys)
+    assert seen[0].count() == got.count() < wh.claim_lines.count()
+    before = facts.fct_denials(wh.denials, wh.keyed_lines, wh.denial_reason_codes)
+    assert got.exceptAll(before).count() == before.exceptAll(got).count() == 0
+
+
 def test_facts_written_in_parts_move_packed_keys(spark, tmp_path):
     from claimwise.functions.columns import surrogate_key
     from claimwise.plans.storage import TableStore
