@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from claimwise.operators import modeling
 from claimwise.operators.modeling import claim_features, provider_billing_anomaly_scores
 from claimwise.operators.quality import run_status
 from claimwise.plans import jobs
@@ -59,3 +60,25 @@ def test_a_quality_run_with_failing_rules_is_stored_as_failed(spark, small, tmp_
     assert [(r.rules, r.failed_rules, r.status) for r in status] == [(results.count(), failed, "fail")]
     assert failed > 0
     assert run_status(results.where("status = 'pass'")).select(F.col("status")).first()[0] == "pass"
+
+
+class _Fitted(Exception):
+    """Raised in place of fitting a model, with the rows it would be fitted on."""
+
+
+def _training_plan(monkeypatch, train):
+    def fit(self, rows):
+        raise _Fitted(rows)
+
+    monkeypatch.setattr(modeling.Pipeline, "fit", fit)
+    with pytest.raises(_Fitted) as found:
+        train()
+    rows = found.value.args[0]
+    assert rows.count() > 0
+    return rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_the_delay_model_is_fitted_on_stored_rows(spark, small, tmp_path, monkeypatch):
+    """Fitting reads its rows many times, so they must not be joined anew each time."""
+    plan = _training_plan(monkeypatch, lambda: jobs.payment_delay_regression(spark, small, root=str(tmp_path)))
+    assert "Join" not in plan and "Aggregate" not in plan
