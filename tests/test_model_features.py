@@ -82,3 +82,8 @@ def test_the_delay_model_is_fitted_on_stored_rows(spark, small, tmp_path, monkey
     """Fitting reads its rows many times, so they must not be joined anew each time."""
     plan = _training_plan(monkeypatch, lambda: jobs.payment_delay_regression(spark, small, root=str(tmp_path)))
     assert "Join" not in plan and "Aggregate" not in plan
+
+
+def test_the_denial_model_is_fitted_on_stored_rows(spark, small, tmp_path, monkeypatch):
+    plan = _training_plan(monkeypatch, lambda: jobs.denial_risk_classifier(spark, small, root=str(tmp_path)))
+    assert "Join" not in plan and "Aggregate" not in plan
