@@ -242,3 +242,22 @@ def test_marts_reconcile_with_facts(spark, small):
     ds = wh.mart_denial_summary.agg(F.sum("total_denials"), F.sum("total_denied_amount")).first()
     fd = wh.fct_denials.agg(F.count(F.lit(1)), F.sum("denied_amount")).first()
     assert tuple(ds) == tuple(fd)
+
+
+def _repeated_ids(spark):
+    """Two claims of one month that share a line id, one claim with two lines, and a line without any key or id."""
+    line = {"service_date": D(2023, 5, 2), "submission_date": D(2023, 5, 4), "billed_amount": 10, "claim_status": "denied",
+            "payer_id": "Y1", "provider_id": "R1", "_loaded_at": T0}
+    return build(spark, payers=[{"payer_id": "Y1", "_loaded_at": T0}], providers=[{"provider_id": "R1", "_loaded_at": T0}], claims=[
+        {**line, "claim_id": "C1", "claim_line_id": "1"}, {**line, "claim_id": "C2", "claim_line_id": "1"},
+        {**line, "claim_id": "C2", "claim_line_id": "2"},
+        {**line, "claim_id": "C3", "claim_line_id": None, "payer_id": None, "provider_id": None, "service_date": None},
+    ])
+
+
+def test_provider_revenue_counts_ids_apart_from_sums(spark):
+    """Sums must not travel with every id: Spark would expand each line for two distinct counts."""
+    revenue = _repeated_ids(spark).provider_monthly_revenue
+    assert "Expand" not in revenue._jdf.queryExecution().optimizedPlan().toString()
+    found = {(r.claim_volume, r.line_item_volume, r.gross_charges, r.revenue_month) for r in revenue.collect()}
+    assert found == {(2, 2, Decimal("30.00"), D(2023, 5, 1)), (1, 0, Decimal("10.00"), None)}
