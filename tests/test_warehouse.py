@@ -261,3 +261,10 @@ def test_provider_revenue_counts_ids_apart_from_sums(spark):
     assert "Expand" not in revenue._jdf.queryExecution().optimizedPlan().toString()
     found = {(r.claim_volume, r.line_item_volume, r.gross_charges, r.revenue_month) for r in revenue.collect()}
     assert found == {(2, 2, Decimal("30.00"), D(2023, 5, 1)), (1, 0, Decimal("10.00"), None)}
+
+
+def test_payer_metrics_count_ids_apart_from_sums(spark):
+    metrics = _repeated_ids(spark).payer_monthly_metrics
+    assert "Expand" not in metrics._jdf.queryExecution().optimizedPlan().toString()
+    found = {(r.total_claims, r.total_claim_lines, r.total_billed, r.denied_claims) for r in metrics.collect()}
+    assert found == {(2, 2, Decimal("30.00"), 3), (1, 0, Decimal("10.00"), 1)}
