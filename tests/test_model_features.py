@@ -66,6 +66,15 @@ class _Fitted(Exception):
     """Raised in place of fitting a model, with the rows it would be fitted on."""
 
 
+def _claim_features(spark):
+    """Two claims to train on and one to score."""
+    text = modeling.ENCODED
+    days = [D(2025, 1, 5), D(2025, 2, 5), D(2025, 7, 5)]
+    rows = [(f"CLM{i}", day, *["A"] * len(text), *[1.0] * len(modeling.NUMERIC)) for i, day in enumerate(days)]
+    columns = [f"{c} string" for c in text] + [f"{c} double" for c in modeling.NUMERIC]
+    return spark.createDataFrame(rows, ", ".join(["claim_id string", "submission_date date", *columns]))
+
+
 def _training_plan(monkeypatch, train):
     def fit(self, rows):
         raise _Fitted(rows)
@@ -74,16 +83,18 @@ def _training_plan(monkeypatch, train):
     with pytest.raises(_Fitted) as found:
         train()
     rows = found.value.args[0]
-    assert rows.count() > 0
+    assert rows.count() == 2
     return rows._jdf.queryExecution().optimizedPlan().toString()
 
 
-def test_the_delay_model_is_fitted_on_stored_rows(spark, small, tmp_path, monkeypatch):
+def test_the_delay_model_is_fitted_on_stored_rows(spark, monkeypatch):
     """Fitting reads its rows many times, so they must not be joined anew each time."""
-    plan = _training_plan(monkeypatch, lambda: jobs.payment_delay_regression(spark, small, root=str(tmp_path)))
+    paid = spark.createDataFrame([(f"CLM{i}", D(2025, 8, 1)) for i in range(3)], "claim_id string, first_payment_date date")
+    plan = _training_plan(monkeypatch, lambda: modeling.payment_delay_model(_claim_features(spark), paid))
     assert "Join" not in plan and "Aggregate" not in plan
 
 
-def test_the_denial_model_is_fitted_on_stored_rows(spark, small, tmp_path, monkeypatch):
-    plan = _training_plan(monkeypatch, lambda: jobs.denial_risk_classifier(spark, small, root=str(tmp_path)))
+def test_the_denial_model_is_fitted_on_stored_rows(spark, monkeypatch):
+    denied = spark.createDataFrame([("CLM0",)], "claim_id string")
+    plan = _training_plan(monkeypatch, lambda: modeling.denial_risk_model(_claim_features(spark), denied))
     assert "Join" not in plan and "Aggregate" not in plan
