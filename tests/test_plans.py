@@ -122,6 +122,29 @@ def test_facts_written_in_parts_move_packed_keys(spark, tmp_path):
     assert store.read("fct_claims").exceptAll(rows).count() == 0
 
 
+def test_a_merge_moves_a_table_once(spark, tmp_path):
+    from claimwise.plans.storage import TableStore
+
+    target = spark.createDataFrame([("a", None, 1), ("a", "x", 1), ("b", "x", 1)], "k string, line string, v int")
+    batch = spark.createDataFrame([("a", None, 2), ("c", "x", 2), ("c", "x", 3)], "k string, line string, v int")
+    merged = TableStore(spark, str(tmp_path)).merged(target, batch, ["k", "line"], ["k"])
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(tuple(r) for r in merged.fillna("").collect()) == [
+        ("a", "", 2), ("a", "x", 1), ("b", "x", 1), ("c", "x", 2), ("c", "x", 3)]
+
+
+def test_a_first_merge_writes_its_rows_once(spark, small, tmp_path, monkeypatch):
+    from claimwise.plans import runs
+
+    copies = []
+    monkeypatch.setattr(runs, "stored", lambda df, job: copies.append(job) or df)
+    got = runs.incremental_fact_merge(spark, small, "fct_claims", (None,), root=str(tmp_path))
+    assert copies == []
+    assert got.exceptAll(Warehouse.from_location(spark, small).fct_claims).count() == 0
+    # Tables are packed tighter than by Parquet's default.
+    assert all(p.name.endswith(".zstd.parquet") for p in (tmp_path / "fct_claims").rglob("part-*"))
+
+
 def test_key_audit_counts_each_column_on_its_own(spark):
     from claimwise.operators.keys import key_audit
 
