@@ -145,6 +145,14 @@ def test_a_first_merge_writes_its_rows_once(spark, small, tmp_path, monkeypatch)
     assert all(p.name.endswith(".zstd.parquet") for p in (tmp_path / "fct_claims").rglob("part-*"))
 
 
+def test_new_payments_look_up_versions_of_their_own_claims_alone(spark, small):
+    from claimwise.plans import runs
+
+    wh = Warehouse.from_location(spark, small)
+    plan = runs._lines_of(wh, wh.payments.limit(5))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("row_number") < plan.index("LeftSemi")
+
+
 def test_key_audit_counts_each_column_on_its_own(spark):
     from claimwise.operators.keys import key_audit
 
