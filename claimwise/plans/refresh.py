@@ -75,7 +75,7 @@ def _write_mark(store: TableStore, run_id: str, at: dt.datetime | None) -> str:
 def publish_claim_fact(store: TableStore, wh: Warehouse) -> None:
     """Publish the whole claim fact, with the load time up to which it is true."""
     run_id = new_run_id()
-    names = store.replace_parts(_stamped(with_own_key(wh.fct_claims, FACT)), FACT, run_id, ["claim_id"])
+    names = store.replace_parts(_stamped(with_own_key(wh.fct_claims, FACT)), FACT, run_id, ["claim_id"], gather=False)
     store.commit(run_id, [*names, _write_mark(store, run_id, newest_load(wh))])
 
 
@@ -91,7 +91,7 @@ def refresh_claim_fact(store: TableStore, wh: Warehouse) -> DataFrame:
     mark = known.first()[0] if known is not None else high_water_mark(published)
     newest = newest_load(wh)
     claims = stored(touched_claims(wh, mark), "touched_claims")
-    rows = stored(with_own_key(_claim_rows(wh, claims), FACT), "refreshed_claims")
+    rows = with_own_key(_claim_rows(wh, claims), FACT)
 
     before = store.read(FACT, store.parts_of(claims, ["claim_id"])).select(*rows.columns)
     before = before.join(claims, "claim_id", "left_semi").select(
