@@ -153,6 +153,23 @@ def test_new_payments_look_up_versions_of_their_own_claims_alone(spark, small):
     assert plan.index("row_number") < plan.index("LeftSemi")
 
 
+def test_full_build_brings_only_denied_lines_to_denials(spark, small, tmp_path, monkeypatch):
+    from claimwise.operators import facts
+    from claimwise.plans import runs
+
+    class Seen(Exception):
+        pass
+
+    def fct_denials(denials, lines, *_, **__):
+        raise Seen(lines.where("denial_count = 0").count(), lines.count())
+
+    monkeypatch.setattr(facts, "fct_denials", fct_denials)
+    with pytest.raises(Seen) as seen:
+        runs.full_build(spark, small, str(tmp_path))
+    others, lines = seen.value.args
+    assert others == 0 < lines
+
+
 def test_key_audit_counts_each_column_on_its_own(spark):
     from claimwise.operators.keys import key_audit
 
