@@ -177,3 +177,35 @@ def test_key_audit_counts_each_column_on_its_own(spark):
     audit = key_audit({"fct_claims": rows})
     assert "Generate" not in audit._jdf.queryExecution().optimizedPlan().toString()
     assert {tuple(r) for r in audit.collect()} == {("fct_claims", "claim_key", 3, 0, 3), ("fct_claims", "payer_key", 3, 1, 1)}
+
+
+def _moves(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_current_lines_meet_by_claim_in_one_move(spark, small):
+    wh = Warehouse.from_location(spark, small)
+    for lines in (wh.claim_lines, wh.first_claim_lines):
+        assert _moves(lines.groupBy("claim_id").count()) == 1
+
+
+def test_copies_of_one_line_collapse_before_they_meet(spark):
+    from claimwise.operators.joins import crowded_values
+    from claimwise.operators.versions import first_versions, latest_versions
+
+    rows = spark.range(6000).selectExpr("if(id < 3000, 'many', cast(id % 2000 as string)) AS claim", "id % 2 AS line", "id AS at")
+    assert crowded_values(rows, "claim") == ["many"]
+    for versions in (latest_versions, first_versions):
+        want = versions(rows, ["claim", "line"], "at")
+        got = versions(rows, ["claim", "line"], "at", together="claim")
+        assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+
+
+def test_a_merge_leaves_rows_that_it_keeps_where_they_are(spark, tmp_path):
+    from claimwise.plans.storage import TableStore
+
+    target = spark.createDataFrame([("a", 1), (None, 1), ("b", 1)], "k string, v int")
+    batch = spark.createDataFrame([("a", 2), (None, 2), ("c", 2)], "k string, v int")
+    merged = TableStore(spark, str(tmp_path)).merged(target, batch, ["k"], ["k"])
+    assert _moves(merged) == 0
+    assert sorted((r.k or "", r.v) for r in merged.collect()) == [("", 2), ("a", 2), ("b", 1), ("c", 2)]
