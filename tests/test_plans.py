@@ -209,3 +209,19 @@ def test_a_merge_leaves_rows_that_it_keeps_where_they_are(spark, tmp_path):
     merged = TableStore(spark, str(tmp_path)).merged(target, batch, ["k"], ["k"])
     assert _moves(merged) == 0
     assert sorted((r.k or "", r.v) for r in merged.collect()) == [("", 2), ("a", 2), ("b", 1), ("c", 2)]
+
+
+def test_monthly_figures_move_lines_or_ids_once(spark):
+    from claimwise.operators import marts
+
+    amounts = ("billed_amount", "paid_amount", "allowed_amount", "adjustment_amount", "denied_amount", "patient_responsibility",
+               "outstanding_balance")
+    lines = spark.range(12).selectExpr(
+        "if(id < 8, 'p', null) AS provider_key", "if(id < 8, 'p', null) AS payer_key", "if(id = 0, null, cast(id div 4 as string)) AS claim_id",
+        "cast(id % 3 as string) AS claim_line_id", "date_add(date'2025-01-05', cast(id % 9 as int)) AS service_date", *[f"cast(1 as decimal(18,2)) AS {a}" for a in amounts],
+        "true AS is_denied", "false AS has_denial_history", "false AS is_paid", "false AS is_pending", "3 AS days_to_first_payment",
+        "2 AS days_service_to_submission")
+    revenue = marts.provider_monthly_revenue(lines)
+    assert _moves(revenue) == 1
+    assert {tuple(r) for r in revenue.select("provider_key", "claim_volume", "line_item_volume", "gross_charges").collect()} == {
+        ("p", 2, 3, 8), (None, 1, 3, 4)}
