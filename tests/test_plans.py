@@ -225,3 +225,7 @@ def test_monthly_figures_move_lines_or_ids_once(spark):
     assert _moves(revenue) == 1
     assert {tuple(r) for r in revenue.select("provider_key", "claim_volume", "line_item_volume", "gross_charges").collect()} == {
         ("p", 2, 3, 8), (None, 1, 3, 4)}
+    metrics = marts.payer_monthly_metrics(lines)
+    assert _moves(metrics) == 2
+    assert {tuple(r) for r in metrics.select("payer_key", "total_claims", "total_claim_lines", "total_billed").collect()} == {
+        ("p", 2, 3, 8), (None, 1, 3, 4)}
