@@ -229,3 +229,12 @@ def test_monthly_figures_move_lines_or_ids_once(spark):
     assert _moves(metrics) == 2
     assert {tuple(r) for r in metrics.select("payer_key", "total_claims", "total_claim_lines", "total_billed").collect()} == {
         ("p", 2, 3, 8), (None, 1, 3, 4)}
+
+
+def test_versions_without_a_common_key_are_left_as_they_are(spark, small):
+    from claimwise.operators import facts
+
+    wh = Warehouse.from_location(spark, small)
+    plain = facts.current_claim_lines(wh.stg_claims)
+    assert _moves(plain.groupBy("claim_id").count()) == 2
+    assert plain.exceptAll(wh.claim_lines).count() == wh.claim_lines.exceptAll(plain).count() == 0
