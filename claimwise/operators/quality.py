@@ -16,7 +16,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimwise.functions.columns import MONEY
+from claimwise.functions.columns import MONEY, packed_key
 
 # Accepted values of the normalised status and method columns.
 CLAIM_STATUSES = ("submitted", "accepted", "denied", "paid", "appealed")
@@ -308,7 +308,7 @@ def run_rules(
                 )
             elif r.check == "unique":
                 parts.append(
-                    df.where(c.isNotNull()).groupBy(c).count().where("count > 1")
+                    df.where(c.isNotNull()).groupBy(packed_key(c) if r.column.endswith("_key") else c).count().where("count > 1")
                     .agg(F.count(F.lit(1)).alias("failures"))
                     .select(F.lit(table).alias("table_name"), F.lit(r.name).alias("rule"), "failures")
                 )

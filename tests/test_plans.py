@@ -238,3 +238,16 @@ def test_versions_without_a_common_key_are_left_as_they_are(spark, small):
     plain = facts.current_claim_lines(wh.stg_claims)
     assert _moves(plain.groupBy("claim_id").count()) == 2
     assert plain.exceptAll(wh.claim_lines).count() == wh.claim_lines.exceptAll(plain).count() == 0
+
+
+def test_unique_keys_are_compared_packed(spark):
+    from pyspark.sql import functions as F
+
+    from claimwise.functions.columns import surrogate_key
+    from claimwise.operators.quality import Rule, run_rules
+
+    rows = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "id string").select(
+        F.when(F.col("id").isNotNull(), surrogate_key("id")).alias("claim_key"))
+    found = run_rules({"fct_claims": rows}, [Rule("fct_claims", "unique", "claim_key")])
+    assert "unhex" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [("fct_claims", "unique(claim_key)", 1, "fail")]
