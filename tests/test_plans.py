@@ -251,3 +251,11 @@ def test_unique_keys_are_compared_packed(spark):
     found = run_rules({"fct_claims": rows}, [Rule("fct_claims", "unique", "claim_key")])
     assert "unhex" in found._jdf.queryExecution().optimizedPlan().toString()
     assert [tuple(r) for r in found.collect()] == [("fct_claims", "unique(claim_key)", 1, "fail")]
+
+
+def test_claim_features_move_lines_once(spark, small):
+    from claimwise.operators.modeling import claim_features
+
+    wh = Warehouse.from_location(spark, small)
+    features = claim_features(wh.first_claim_lines, wh.dim_providers, wh.dim_procedures)
+    assert _moves(features) == 1 + _moves(wh.dim_providers) + _moves(wh.dim_procedures)
